@@ -29,10 +29,10 @@ def previous_day(run_date: dt.date | str) -> dt.date:
 
 
 def ts_literal(ts: dt.datetime | str) -> Column:
-    """A timestamp literal that does not depend on the session time zone."""
-    value = as_timestamp(ts).astimezone(dt.timezone.utc)
-    return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")) + F.lit("Z"),
-                          "yyyy-MM-dd HH:mm:ss.SSSSSSX")
+    """A timestamp literal for an absolute instant, independent of the session time zone."""
+    value = as_timestamp(ts)
+    micros = (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def upper_is(col: Column, text: str) -> Column:
