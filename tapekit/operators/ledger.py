@@ -25,7 +25,7 @@ from tapekit.functions.joins import broadcast_if_small
 from tapekit.policy import LedgerRules
 from tapekit.session import work_root
 from tapekit.sources.dataset import read_table, read_tables
-from tapekit.sources.warehouse import replace_table
+from tapekit.sources.warehouse import ensure_table, replace_table
 
 MONEY = "decimal(18,2)"
 
@@ -258,9 +258,7 @@ def orphan_audit(transactions: DataFrame, codes: DataFrame, batches: DataFrame,
 def _fact_table(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None) -> DataFrame:
     """Replace the rows of fact table ``name`` with ``df``; create it on first use."""
     location = f"{warehouse or work_root(spark) + '/tapekit/warehouse'}/{name}"
-    if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({df.schema.toDDL()}) "
-                  f"USING parquet LOCATION '{location}'")
+    ensure_table(spark, name, df.schema, location)
     replace_table(spark, df, name)
     return spark.table(name)
 

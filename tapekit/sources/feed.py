@@ -115,10 +115,14 @@ def newest_per_contract(versions: DataFrame) -> DataFrame:
 
 # Publishing rows on a feed and reading them back ------------------------------
 
+# JSON options for published records: timestamps keep microseconds and their offset.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def to_records(df: DataFrame, key: str, topic: str) -> DataFrame:
     """Rows as feed records: key text and a JSON object of all fields."""
     return df.select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("value"))
 
 
 def publish(df: DataFrame, key: str, feed_dir: str, topic: str) -> None:
@@ -130,7 +134,7 @@ def read_feed(spark: SparkSession, feed_dir: str, topic: str, schema: StructType
     """Read a topic back, parsing each value with ``schema``; one row per record."""
     raw = spark.read.parquet(f"{feed_dir.rstrip('/')}/{topic}")
     return raw.select(F.col("key").alias("record_key"),
-                      F.from_json("value", schema).alias("v")).select("record_key", "v.*")
+                      F.from_json("value", schema, JSON_OPTIONS).alias("v")).select("record_key", "v.*")
 
 
 def subscribe(spark: SparkSession, feed_dir: str, topic: str, schema: StructType) -> DataFrame:
@@ -138,6 +142,6 @@ def subscribe(spark: SparkSession, feed_dir: str, topic: str, schema: StructType
     raw = (spark.readStream.schema("topic string, key string, value string")
            .parquet(f"{feed_dir.rstrip('/')}/{topic}"))
     return raw.select(F.col("key").alias("record_key"),
-                      F.from_json("value", schema).alias("v")).select("record_key", "v.*")
+                      F.from_json("value", schema, JSON_OPTIONS).alias("v")).select("record_key", "v.*")
 
 

@@ -18,6 +18,7 @@ back a day up before changing it.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,48 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, location: str,
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a runtime SQL setting for the duration of a block, then restore it."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
+def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,
+                 partition_by: tuple[str, ...] = ()) -> None:
+    """Create an external Parquet table unless the catalog already has ``name``.
+
+    Existing files at ``location`` are attached (with their partitions).
+    """
+    if spark.catalog.tableExists(name):
+        return
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({schema.toDDL()}) USING parquet"
+              f"{parts} LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+
+
+def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replace exactly the partitions of ``table`` that ``df`` has rows for.
+
+    A dynamic partition overwrite: other partitions stay, and ``df`` may read
+    ``table`` itself (the new files are committed after the old are read).
+    """
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        align_to_table(spark, df, table).write.insertInto(table, overwrite=True)
+
+
+def create_table(spark: SparkSession, name: str, schema: StructType | str, location: str,
                  partition_by: tuple[str, ...] = ()) -> None:
-    """Create an empty external Parquet table with ``schema`` at ``location``."""
+    """Create an empty external Parquet table with ``schema`` (or DDL text) at ``location``."""
     empty = spark.createDataFrame([], schema)
     writer = empty.write.format("parquet").option("path", location).mode("errorifexists")
     if partition_by:
