@@ -7,6 +7,7 @@ split skewed keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,17 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def pin(df: DataFrame) -> tuple[DataFrame, int]:
+    """Keep ``df`` in executor memory (spilling to disk) for reuse; return it and its rows.
+
+    For results that are read more than once, such as a lookup side that is
+    counted and then joined. A lost executor recomputes its share from the
+    lineage. Call ``unpersist()`` when done.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import as_date, previous_day
-from tapekit.functions.joins import broadcast_if_small
 from tapekit.policy import TAPE_REPORT_COLUMNS
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
@@ -27,8 +26,13 @@ DEFAULT_RUN_DATE = dt.date(2026, 10, 9)
 
 
 def one_copy(tape: DataFrame) -> DataFrame:
-    """Each (as_of_date, orderid) once; copies are exact, so any copy will do."""
-    return tape.dropDuplicates(list(KEY))
+    """Each stored row once.
+
+    Repeated (as_of_date, orderid) rows are exact copies, so dropping equal
+    rows keeps one row per contract-day. Grouping on the row itself is a hash
+    aggregate (a key-only de-duplication would need a sort-based ``first``).
+    """
+    return tape.distinct()
 
 
 def day_slice(tape: DataFrame, day: dt.date | str) -> DataFrame:
@@ -69,41 +73,61 @@ def monthly_snapshot(tape: DataFrame) -> DataFrame:
     return one_copy(tape.where(F.col("as_of_date").isin(month_end_days(tape))))
 
 
-def previous_day_map(tape: DataFrame) -> DataFrame:
-    """(as_of_date, prev_as_of_date): each day after the first and the latest earlier day."""
+def day_map(tape: DataFrame) -> DataFrame:
+    """(as_of_date, prev_day, next_day) for every snapshot day of the tape.
+
+    The previous and next days are the neighbouring days present anywhere on
+    the tape. The map has one row per day, so it is broadcast.
+    """
     days = snapshot_days(tape)
-    spark = tape.sparkSession
-    pairs = list(zip(days[1:], days[:-1]))
-    frame = spark.createDataFrame(pairs, "as_of_date date, prev_as_of_date date")
-    return broadcast_if_small(frame)[0]
+    rows = [(d, days[i - 1] if i else None, days[i + 1] if i + 1 < len(days) else None)
+            for i, d in enumerate(days)]
+    frame = tape.sparkSession.createDataFrame(rows, "as_of_date date, prev_day date, next_day date")
+    return F.broadcast(frame)
 
 
 def day_pairs(tape: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Each contract's row on day t beside its row on t's previous day (full outer).
-
-    Rows are one copy per (day, orderid). The previous day's rows are shifted
-    onto the day that follows them, so one equi-join on (as_of_date, orderid)
-    pairs the two days; the small day map is broadcast.
+    """Each contract's row on day t beside its row on t's previous snapshot day.
+
+    Output rows: (as_of_date = t, prev_as_of_date, orderid, on_day, on_prev,
+    columns at t, ``prev_`` columns at the previous day). A contract missing on
+    one of the two days appears with the other side NULL; the first day has
+    no pairs.
+
+    Plan: one shuffle by orderid. Copies collapse inside that partitioning,
+    and a window over each contract's days (at most one row per day, so no
+    contract is a hot key) gives its previous and next rows. A row emits its
+    own pairing at t and, when the contract is missing on the next snapshot
+    day, a "removed" pairing there.
     """
-    days = previous_day_map(tape)
-    rows = one_copy(tape.select(*KEY, *columns))
-    cur = rows.join(days, "as_of_date")
-    shifted = (rows.withColumnRenamed("as_of_date", "prev_as_of_date")
-               .join(days, "prev_as_of_date")
-               .select("as_of_date", "orderid", *[F.col(c).alias(f"prev_{c}") for c in columns],
-                       F.col("prev_as_of_date").alias("_prev_day")))
-    c, p = cur.alias("c"), shifted.alias("p")
-    joined = c.join(p, (F.col("c.as_of_date") == F.col("p.as_of_date"))
-                    & (F.col("c.orderid") == F.col("p.orderid")), "full_outer")
-    return joined.select(
-        F.coalesce(F.col("c.as_of_date"), F.col("p.as_of_date")).alias("as_of_date"),
-        F.coalesce(F.col("c.prev_as_of_date"), F.col("p._prev_day")).alias("prev_as_of_date"),
-        F.coalesce(F.col("c.orderid"), F.col("p.orderid")).alias("orderid"),
-        F.col("c.orderid").isNotNull().alias("on_day"),
-        F.col("p.orderid").isNotNull().alias("on_prev"),
-        *[F.col(f"c.{col}").alias(col) for col in columns],
-        *[F.col(f"p.prev_{col}").alias(f"prev_{col}") for col in columns],
-    )
+    days = day_map(tape)
+    rows = (tape.select(*KEY, *columns).repartition("orderid").distinct()
+            .join(days, "as_of_date"))
+    w = Window.partitionBy("orderid").orderBy("as_of_date")
+    timed = rows.select(
+        "*", F.lag("as_of_date").over(w).alias("_lag_day"), F.lead("as_of_date").over(w).alias("_lead_day"),
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns])
+    paired = F.col("_lag_day") == F.col("prev_day")
+    null_cols = {c: F.lit(None).cast(dict(rows.dtypes)[c]) for c in columns}
+    here = F.struct(
+        F.col("as_of_date").alias("as_of_date"), F.col("prev_day").alias("prev_as_of_date"),
+        F.lit(True).alias("on_day"), F.coalesce(paired, F.lit(False)).alias("on_prev"),
+        *[F.col(c).alias(c) for c in columns],
+        *[F.when(paired, F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in columns])
+    gone = F.struct(
+        F.col("next_day").alias("as_of_date"), F.col("as_of_date").alias("prev_as_of_date"),
+        F.lit(False).alias("on_day"), F.lit(True).alias("on_prev"),
+        *[null_cols[c].alias(c) for c in columns],
+        *[F.col(c).alias(f"prev_{c}") for c in columns])
+    events = F.array(
+        F.when(F.col("prev_day").isNotNull(), here),
+        F.when(F.col("next_day").isNotNull()
+               & (F.col("_lead_day").isNull() | (F.col("_lead_day") != F.col("next_day"))), gone))
+    exploded = timed.select("orderid", F.explode(events).alias("e")).where(F.col("e").isNotNull())
+    return exploded.select(
+        F.col("e.as_of_date").alias("as_of_date"), F.col("e.prev_as_of_date").alias("prev_as_of_date"),
+        "orderid", F.col("e.on_day").alias("on_day"), F.col("e.on_prev").alias("on_prev"),
+        *[F.col(f"e.{c}").alias(c) for c in columns], *[F.col(f"e.prev_{c}").alias(f"prev_{c}") for c in columns])
 
 
 def tape_day_diff(tape: DataFrame) -> DataFrame:

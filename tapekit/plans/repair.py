@@ -74,14 +74,14 @@ def delete_keys(spark: SparkSession, table: str, day: dt.date | str, keys: DataF
     return replace_partition(spark, table, DAY, as_date(day), kept)
 
 
-def dedupe_day(spark: SparkSession, table: str, day: dt.date | str, key: str = "orderid",
+def dedupe_day(spark: SparkSession, table: str, day: dt.date | str,
                backup: Backup | None = None) -> int:
     """Put back exactly one row per contract for one day; returns the rows kept.
 
     Repeated rows of a contract-day are exact copies, so the kept row is fixed.
     """
     saved = backup_day(spark, table, day, backup)
-    return replace_partition(spark, table, DAY, as_date(day), saved.dropDuplicates([key]))
+    return replace_partition(spark, table, DAY, as_date(day), saved.distinct())
 
 
 def fresh_rows(day_rows: DataFrame, source: DataFrame, keys: DataFrame, key: str = "orderid",

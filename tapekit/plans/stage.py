@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.functions.joins import materialize
+from tapekit.functions.joins import pin
 from tapekit.sources.feed import newest_per_contract
 from tapekit.sources.warehouse import create_table, overwrite_partitions
 
@@ -47,17 +47,18 @@ def upsert_stage(spark: SparkSession, table: str, versions: DataFrame, buckets:
     ``versions`` are parsed feed records with an order id (any number per
     contract, any order, repeats allowed).
     """
-    batch = with_bucket(newest_per_contract(versions.select(*STAGE_COLUMNS)), buckets)
-    batch = materialize(spark, batch, "stage-batch")
-    contracts = batch.count()
-    if contracts == 0:
-        return 0
-    # At most ``buckets`` rows: a proven bound for the broadcast.
-    touched = F.broadcast(batch.select(BUCKET).distinct())
-    current = spark.table(table).join(touched, BUCKET, "left_semi")
-    merged = newest_per_contract(current.unionByName(batch))
-    overwrite_partitions(spark, merged, table)
-    return contracts
+    batch, contracts = pin(with_bucket(newest_per_contract(versions.select(*STAGE_COLUMNS)), buckets))
+    try:
+        if contracts == 0:
+            return 0
+        # At most ``buckets`` rows: a proven bound for the broadcast.
+        touched = F.broadcast(batch.select(BUCKET).distinct())
+        current = spark.table(table).join(touched, BUCKET, "left_semi")
+        merged = newest_per_contract(current.unionByName(batch))
+        overwrite_partitions(spark, merged, table)
+        return contracts
+    finally:
+        batch.unpersist()
 
 
 def read_stage(spark: SparkSession, table: str) -> DataFrame:

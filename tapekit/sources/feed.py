@@ -49,8 +49,12 @@ def millis_to_date(col: Column) -> Column:
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """Each record once: redelivered copies share topic, partition and offset."""
-    return feed.dropDuplicates(list(RECORD_ID))
+    """Each record once: redelivered copies are exact copies of the original.
+
+    Dropping equal rows is a hash aggregate on the record itself; records with
+    the same identity are the same record.
+    """
+    return feed.distinct()
 
 
 def parse_payloads(feed: DataFrame) -> DataFrame:
