@@ -147,6 +147,23 @@ def recent_arrivals(feed: DataFrame, expected: int, now: dt.datetime | str,
                           (F.col("arrivals") >= F.lit(int(expected))).alias("matches"))
 
 
+def arrivals_from_windows(window_counts: DataFrame, expected: int, now: dt.datetime | str,
+                          span_minutes: int = 15) -> DataFrame:
+    """The recent-arrivals check read from a streaming per-window count table.
+
+    ``now`` must fall on a window boundary and the span equal the window
+    length; the window ending at ``now`` then holds exactly the arrivals of
+    [now - span, now). A window without records means no arrivals.
+    """
+    end = ts_literal(now)
+    start = end - F.expr(f"INTERVAL {int(span_minutes)} MINUTES")
+    hit = window_counts.where(F.col("window_start") == start).agg(
+        F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("arrivals"))
+    return hit.select(start.alias("window_start"), end.alias("window_end"), "arrivals",
+                      F.lit(int(expected)).cast("bigint").alias("expected"),
+                      (F.col("arrivals") >= F.lit(int(expected))).alias("matches"))
+
+
 # Jobs over a data-set folder -------------------------------------------------
 
 def snapshot_readiness_job(spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -138,6 +138,48 @@ def publish_eligibility_view(spark: SparkSession, tape: DataFrame, view_name: st
     return spark.table(view_name)
 
 
+def eligibility_view_sql(tape: str, policy: EligibilityPolicy = EligibilityPolicy()) -> str:
+    """Spark SQL for the tape with its eligibility flag, over the table or view ``tape``.
+
+    The same rules as :func:`with_eligibility`, as view text that stays live:
+    every read re-aggregates the current tape (the join strategy is then left
+    to adaptive execution instead of a checked broadcast).
+    """
+    excluded = ", ".join("'" + c.replace("'", "''") + "'" for c in policy.excluded_clients)
+    status = f"'{policy.deceased_status}'"
+    clean = f"upper(empstatus) <> {status} AND bankrupttype IS NULL"
+    return f"""
+      WITH sums AS (
+        SELECT as_of_date, contracthostid,
+          coalesce(sum(CASE WHEN pcpddays > {policy.dq_days} AND pcpddays <= {policy.default_days}
+                             AND {clean} THEN spv END), 0) AS dq,
+          coalesce(sum(CASE WHEN pcpddays > {policy.default_days} OR upper(empstatus) = {status}
+                             OR bankrupttype IS NOT NULL THEN spv END), 0) AS dflt,
+          coalesce(sum(CASE WHEN pcpddays <= {policy.default_days} AND {clean} THEN spv END), 0) AS dq_total,
+          coalesce(sum(spv), 0) AS total
+        FROM {tape} GROUP BY as_of_date, contracthostid),
+      ratios AS (
+        SELECT as_of_date, contracthostid,
+          CASE WHEN dq = 0 THEN 0D ELSE CAST(dq AS DOUBLE) / CAST(dq_total AS DOUBLE) END AS spv_dq,
+          CASE WHEN dflt = 0 THEN 0D ELSE CAST(dflt AS DOUBLE) / CAST(total AS DOUBLE) END AS spv_default
+        FROM sums),
+      flags AS (
+        SELECT as_of_date, contracthostid,
+          CASE WHEN contracthostid IN ({excluded}) THEN 'No'
+               WHEN spv_dq > {policy.dq_limit} OR spv_default > {policy.default_limit} THEN 'No'
+               ELSE 'Yes' END AS spv_eligible
+        FROM ratios)
+      SELECT t.*, f.spv_eligible FROM {tape} t
+      LEFT JOIN flags f ON t.as_of_date = f.as_of_date AND t.contracthostid = f.contracthostid"""
+
+
+def create_eligibility_view(spark: SparkSession, tape: str, view_name: str,
+                            policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+    """Define a live SQL view of the tape table ``tape`` with each row's eligibility flag."""
+    from tapekit.sources.views import create_view
+    return create_view(spark, view_name, eligibility_view_sql(tape, policy))
+
+
 # Jobs over a data-set folder -------------------------------------------------
 
 def client_exposure_buckets_job(spark: SparkSession, root: str) -> DataFrame:
