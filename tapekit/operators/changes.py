@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tapekit.functions.columns import change_time, ts_literal
 from tapekit.functions.joins import broadcast_if_small
 from tapekit.functions.schema import best_fit_type
+from tapekit.functions.sequences import HOT_KEY_ROWS, with_neighbours, with_prior_max
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table, read_tables
 from tapekit.sources.feed import PARSED_COLUMNS, VERSION_ORDER, contract_versions, split_records
@@ -121,40 +122,37 @@ def with_first_deduction(extract: DataFrame, feed: DataFrame) -> DataFrame:
     return extract.join(first_deduction_dates(feed), "ORDERID", "left")
 
 
-def sale_field_history(versions: DataFrame) -> DataFrame:
+def sale_field_history(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Validity intervals of each contract's sale fields.
 
     Versions are ordered by (cdc_field, feed_partition, feed_offset); runs of
     consecutive versions with equal (soldto, soldpool, soldamt), NULL equal to
     NULL, become one interval from the run's first change time to the next
-    run's. Both windows share the orderid partitioning: one shuffle.
+    run's. A contract with more than ``hot_rows`` versions is split into
+    ordered chunks instead of being sorted in one task.
     """
-    w = Window.partitionBy("orderid").orderBy(*VERSION_ORDER)
-    sale = F.struct("soldto", "soldpool", "soldamt")
-    prev = F.lag(sale).over(w)
-    starts = (versions.withColumn("_first", F.row_number().over(w) == 1)
-              .withColumn("_prev", prev)
-              .where(F.col("_first") | ~F.col("_prev").eqNullSafe(sale))
-              .select("orderid", F.col("cdc_field").alias("valid_from"), "soldto", "soldpool",
-                      "soldamt", *VERSION_ORDER))
-    w2 = Window.partitionBy("orderid").orderBy(*VERSION_ORDER)
-    return starts.select("orderid", "valid_from", F.lead("valid_from").over(w2).alias("valid_to"),
-                         "soldto", "soldpool", "soldamt")
-
-
-def out_of_order_records(versions: DataFrame) -> DataFrame:
+    sale = ("soldto", "soldpool", "soldamt")
+    cols = versions.select("orderid", *VERSION_ORDER, *sale)
+    steps = with_neighbours(cols, ["orderid"], list(VERSION_ORDER), prev_cols=list(sale), hot_rows=hot_rows)
+    same = F.struct(*[F.col(f"prev_{c}") for c in sale]).eqNullSafe(F.struct(*[F.col(c) for c in sale]))
+    starts = steps.where(~F.col("has_prev") | ~same).select("orderid", *VERSION_ORDER, *sale)
+    runs = with_neighbours(starts, ["orderid"], list(VERSION_ORDER), next_cols=["cdc_field"], hot_rows=hot_rows)
+    return runs.select("orderid", F.col("cdc_field").alias("valid_from"),
+                       F.col("next_cdc_field").alias("valid_to"), *sale)
+
+
+def out_of_order_records(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per feed partition: usable records and those that arrived after a newer version.
 
     A record is late when an earlier offset in its partition carries the same
     contract with a strictly greater change time.
     """
-    w = (Window.partitionBy("feed_partition", "orderid").orderBy("feed_offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    late = F.max("cdc_field").over(w) > F.col("cdc_field")
-    flagged = versions.withColumn("_late", F.coalesce(late, F.lit(False)))
-    return flagged.groupBy("feed_partition").agg(
+    keyed = versions.select("feed_partition", "orderid", "feed_offset", "cdc_field")
+    prior = with_prior_max(keyed, ["feed_partition", "orderid"], ["feed_offset"], "cdc_field", hot_rows)
+    late = F.coalesce(F.col("prior_max_cdc_field") > F.col("cdc_field"), F.lit(False))
+    return prior.groupBy("feed_partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.col("_late").cast("long")).cast("bigint").alias("late_records"))
+        F.sum(late.cast("long")).cast("bigint").alias("late_records"))
 
 
 def parse_feed(spark: SparkSession, feed: DataFrame, quarantine_path: str) -> DataFrame:

@@ -94,15 +94,15 @@ def day_pairs(tape: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     one of the two days appears with the other side NULL; the first day has
     no pairs.
 
-    Plan: one shuffle by orderid. Copies collapse inside that partitioning,
-    and a window over each contract's days (at most one row per day, so no
-    contract is a hot key) gives its previous and next rows. A row emits its
-    own pairing at t and, when the contract is missing on the next snapshot
-    day, a "removed" pairing there.
+    Plan: copies collapse first (a hash aggregate with map-side partial
+    aggregation, so even a huge group of copies reaches one task as a few
+    rows); then a window over each contract's days (at most one row per day,
+    so no contract is a hot key) gives its previous and next rows. A row
+    emits its own pairing at t and, when the contract is missing on the next
+    snapshot day, a "removed" pairing there.
     """
     days = day_map(tape)
-    rows = (tape.select(*KEY, *columns).repartition("orderid").distinct()
-            .join(days, "as_of_date"))
+    rows = tape.select(*KEY, *columns).distinct().join(days, "as_of_date")
     w = Window.partitionBy("orderid").orderBy("as_of_date")
     timed = rows.select(
         "*", F.lag("as_of_date").over(w).alias("_lag_day"), F.lead("as_of_date").over(w).alias("_lead_day"),

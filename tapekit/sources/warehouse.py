@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapekit.functions.joins import pin
 from tapekit.session import unique_name
 
 
@@ -208,11 +209,14 @@ def export_csv(df: DataFrame, path: str, max_rows: int = 5_000_000) -> int:
     such as key lists; more than ``max_rows`` rows is refused. Returns the rows
     written.
     """
-    rows = df.count()
-    if rows > max_rows:
-        raise ValueError(f"{rows} rows is too many for a single CSV file (limit {max_rows})")
-    (df.repartition(1).sortWithinPartitions(*df.columns)
-       .write.mode("overwrite").option("header", "true").csv(path))
+    kept, rows = pin(df)
+    try:
+        if rows > max_rows:
+            raise ValueError(f"{rows} rows is too many for a single CSV file (limit {max_rows})")
+        (kept.repartition(1).sortWithinPartitions(*kept.columns)
+             .write.mode("overwrite").option("header", "true").csv(path))
+    finally:
+        kept.unpersist()
     return rows
 
 

@@ -86,3 +86,16 @@ def test_incremental_extracts_lose_nothing(spark, small, scratch):
     assert second.count() >= 1
     assert {r.ORDERID for r in second.collect()} <= {r.ORDERID for r in first.collect()}
     assert first.count() == source.count()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_split_hot_keys_give_the_same_results(spark, request, folder):
+    """Forcing every contract with more than two versions onto the chunked path changes nothing."""
+    from tapekit.sources.dataset import read_table
+    from tapekit.sources.feed import contract_versions
+    root = request.getfixturevalue(folder)
+    versions = contract_versions(read_table(spark, root, "contract_feed"))
+    for fn in (ch.sale_field_history, ch.out_of_order_records):
+        plain, split = fn(versions), fn(versions, hot_rows=2)
+        assert plain.count() == split.count()
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
