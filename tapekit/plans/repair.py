@@ -58,8 +58,14 @@ def delete_day(spark: SparkSession, table: str, day: dt.date | str) -> None:
 
 
 def _key_frame(keys: DataFrame | list[str], column: str) -> DataFrame:
+    """The distinct keys as a written, broadcast-if-small frame.
+
+    Writing them first means a key list derived from the table being repaired
+    is fixed before the table changes.
+    """
     if isinstance(keys, DataFrame):
-        frame = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
+        spark = keys.sparkSession
+        frame = materialize(spark, keys.select(F.col(keys.columns[0]).alias(column)).distinct(), "repair-keys")
     else:
         spark = SparkSession.getActiveSession()
         frame = spark.createDataFrame([(k,) for k in dict.fromkeys(keys)], f"{column} string")
@@ -110,7 +116,7 @@ def repair_keys(spark: SparkSession, table: str, day: dt.date | str, source: Dat
     Each listed row keeps its place and count; only its sale fields change.
     """
     saved = backup_day(spark, table, day, backup)
-    listed = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
+    listed = _key_frame(keys, key)
     replaced = saved.join(listed, key, "left_semi").count()
     replace_partition(spark, table, DAY, as_date(day), fresh_rows(saved, source, listed, key))
     return replaced
@@ -127,7 +133,9 @@ def reconcile_and_repair(spark: SparkSession, table: str, source: DataFrame, day
     """
     base = work_dir or new_work_dir(spark, "reconcile-repair")
     day = as_date(day)
-    keys = mismatch_keys(reconcile_tape(spark.table(table), source, day)).select("orderid")
+    # Written out: the keys must not be recomputed from the table once it changes.
+    keys = materialize(spark, mismatch_keys(reconcile_tape(spark.table(table), source, day))
+                       .select("orderid"), "mismatch-keys")
     n_keys = keys.count()
     export_csv(keys, f"{base}/mismatch_keys_csv")
     replaced = 0
