@@ -22,8 +22,16 @@ from tapekit.functions.joins import pin
 HOT_KEY_ROWS = 2_000_000
 
 
-def _split_hot(df: DataFrame, keys: list[str], hot_rows: int) -> tuple[DataFrame, DataFrame | None, int]:
-    """(rows of ordinary keys, rows of hot keys or None, number of hot-key rows)."""
+def _split_hot(df: DataFrame, keys: list[str], hot_rows: int,
+               row_bound: int | None) -> tuple[DataFrame, DataFrame | None, int]:
+    """(rows of ordinary keys, rows of hot keys or None, number of hot-key rows).
+
+    ``row_bound``, a known upper bound on the rows of ``df`` (such as the
+    stored row count of its source table), skips the per-key count when no
+    key could reach ``hot_rows``.
+    """
+    if row_bound is not None and row_bound <= hot_rows:
+        return df, None, 0
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
     # At most (all rows / hot_rows) keys: a proven bound for the broadcast.
     hot, n_hot = pin(counts)
@@ -42,14 +50,15 @@ def _chunked(hot: DataFrame, keys: list[str], order: list[str], hot_total: int,
 
 
 def with_neighbours(df: DataFrame, keys: list[str], order: list[str], prev_cols: list[str] = (),
-                    next_cols: list[str] = (), hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    next_cols: list[str] = (), hot_rows: int = HOT_KEY_ROWS,
+                    row_bound: int | None = None) -> DataFrame:
     """Add each row's previous and next row values within its key, in ``order``.
 
     Adds ``has_prev``, ``prev_<c>`` for ``prev_cols``, ``has_next`` and
     ``next_<c>`` for ``next_cols``. ``order`` must be unique within a key.
     """
     keys, order = list(keys), list(order)
-    cold, hot, hot_total = _split_hot(df, keys, hot_rows)
+    cold, hot, hot_total = _split_hot(df, keys, hot_rows, row_bound)
     w = Window.partitionBy(*keys).orderBy(*order)
     plain = cold.select("*", *_neighbour_cols(w, prev_cols, next_cols))
     if hot is None:
@@ -86,11 +95,11 @@ def _neighbour_cols(w, prev_cols, next_cols) -> list[Column]:
 
 
 def with_prior_max(df: DataFrame, keys: list[str], order: list[str], value: str,
-                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   hot_rows: int = HOT_KEY_ROWS, row_bound: int | None = None) -> DataFrame:
     """Add ``prior_max_<value>``: the greatest ``value`` among earlier rows of the key."""
     keys, order = list(keys), list(order)
     name = f"prior_max_{value}"
-    cold, hot, hot_total = _split_hot(df, keys, hot_rows)
+    cold, hot, hot_total = _split_hot(df, keys, hot_rows, row_bound)
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     plain = cold.withColumn(name, F.max(value).over(earlier))
     if hot is None:

@@ -122,33 +122,40 @@ def with_first_deduction(extract: DataFrame, feed: DataFrame) -> DataFrame:
     return extract.join(first_deduction_dates(feed), "ORDERID", "left")
 
 
-def sale_field_history(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def sale_field_history(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS,
+                       row_bound: int | None = None) -> DataFrame:
     """Validity intervals of each contract's sale fields.
 
     Versions are ordered by (cdc_field, feed_partition, feed_offset); runs of
     consecutive versions with equal (soldto, soldpool, soldamt), NULL equal to
     NULL, become one interval from the run's first change time to the next
     run's. A contract with more than ``hot_rows`` versions is split into
-    ordered chunks instead of being sorted in one task.
+    ordered chunks instead of being sorted in one task; ``row_bound`` (an
+    upper bound on the number of versions) skips that check when no contract
+    could be that large.
     """
     sale = ("soldto", "soldpool", "soldamt")
     cols = versions.select("orderid", *VERSION_ORDER, *sale)
-    steps = with_neighbours(cols, ["orderid"], list(VERSION_ORDER), prev_cols=list(sale), hot_rows=hot_rows)
+    steps = with_neighbours(cols, ["orderid"], list(VERSION_ORDER), prev_cols=list(sale), hot_rows=hot_rows,
+                            row_bound=row_bound)
     same = F.struct(*[F.col(f"prev_{c}") for c in sale]).eqNullSafe(F.struct(*[F.col(c) for c in sale]))
     starts = steps.where(~F.col("has_prev") | ~same).select("orderid", *VERSION_ORDER, *sale)
-    runs = with_neighbours(starts, ["orderid"], list(VERSION_ORDER), next_cols=["cdc_field"], hot_rows=hot_rows)
+    runs = with_neighbours(starts, ["orderid"], list(VERSION_ORDER), next_cols=["cdc_field"], hot_rows=hot_rows,
+                           row_bound=row_bound)
     return runs.select("orderid", F.col("cdc_field").alias("valid_from"),
                        F.col("next_cdc_field").alias("valid_to"), *sale)
 
 
-def out_of_order_records(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def out_of_order_records(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS,
+                         row_bound: int | None = None) -> DataFrame:
     """Per feed partition: usable records and those that arrived after a newer version.
 
     A record is late when an earlier offset in its partition carries the same
     contract with a strictly greater change time.
     """
     keyed = versions.select("feed_partition", "orderid", "feed_offset", "cdc_field")
-    prior = with_prior_max(keyed, ["feed_partition", "orderid"], ["feed_offset"], "cdc_field", hot_rows)
+    prior = with_prior_max(keyed, ["feed_partition", "orderid"], ["feed_offset"], "cdc_field", hot_rows,
+                           row_bound)
     late = F.coalesce(F.col("prior_max_cdc_field") > F.col("cdc_field"), F.lit(False))
     return prior.groupBy("feed_partition").agg(
         F.count(F.lit(1)).alias("records"),
@@ -202,12 +209,15 @@ def first_deduction_date_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sale_field_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Sale-field validity intervals per contract from the change feed."""
-    return sale_field_history(contract_versions(read_table(spark, root, "contract_feed")))
+    feed = read_table(spark, root, "contract_feed")
+    # The stored record count (from file footers) bounds the versions of any contract.
+    return sale_field_history(contract_versions(feed), row_bound=feed.count())
 
 
 def out_of_order_feed_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Late-arriving change records per feed partition."""
-    return out_of_order_records(contract_versions(read_table(spark, root, "contract_feed")))
+    feed = read_table(spark, root, "contract_feed")
+    return out_of_order_records(contract_versions(feed), row_bound=feed.count())
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) ----------
