@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from tapekit.functions.columns import as_date, previous_day
 from tapekit.functions.schema import lowercase_columns
 from tapekit.operators.checks import readiness
-from tapekit.sources.warehouse import (append_rows, ensure_table, insert_by_name,
-                                       replace_partition, replace_table)
+from tapekit.operators.mirror import CREATION_RANGES
+from tapekit.policy import TAPE_REPORT_COLUMNS
+from tapekit.session import new_work_dir, unique_name, work_root
+from tapekit.sources.dataset import read_table
+from tapekit.sources.source import ParquetSource
+from tapekit.sources.warehouse import (append_rows, create_table, create_table_from, ensure_table,
+                                       insert_by_name, replace_partition, replace_table)
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -96,16 +101,12 @@ def refresh_mirror(spark: SparkSession, rows: DataFrame, table: str, location: s
 # Jobs over a data-set folder -------------------------------------------------
 
 def _tape_report(df: DataFrame) -> DataFrame:
-    from tapekit.policy import TAPE_REPORT_COLUMNS
     return df.select(*TAPE_REPORT_COLUMNS)
 
 
 def guarded_insert_job(spark: SparkSession, root: str, guard_day: dt.date | str = "2026-10-09",
                        tape_day: dt.date | str = "2026-10-08") -> DataFrame:
     """Insert a tape day into a new published tape only if that run day's preloads arrived."""
-    from tapekit.session import new_work_dir, unique_name
-    from tapekit.sources.dataset import read_table
-    from tapekit.sources.warehouse import create_table
     tape = read_table(spark, root, "loan_tape")
     table = unique_name("published_tape")
     create_table(spark, table, tape.schema, new_work_dir(spark, table), partition_by=("as_of_date",))
@@ -116,9 +117,6 @@ def guarded_insert_job(spark: SparkSession, root: str, guard_day: dt.date | str
 
 def append_load_job(spark: SparkSession, root: str, imp_date: dt.date | str = "2026-09-16") -> DataFrame:
     """Append one import date's preloads to a new staging table; report rows written."""
-    from tapekit.session import new_work_dir, unique_name
-    from tapekit.sources.dataset import read_table
-    from tapekit.sources.warehouse import create_table
     preloads = read_table(spark, root, "payment_preloads")
     table = unique_name("staged_preloads")
     create_table(spark, table, preloads.schema, new_work_dir(spark, table))
@@ -129,9 +127,6 @@ def append_load_job(spark: SparkSession, root: str, imp_date: dt.date | str = "2
 
 def snapshot_backup_job(spark: SparkSession, root: str, as_of_date: dt.date | str = "2026-09-15") -> DataFrame:
     """Copy one tape day into a new backup table (refused if it exists) and read it back."""
-    from tapekit.session import new_work_dir, unique_name
-    from tapekit.sources.dataset import read_table
-    from tapekit.sources.warehouse import create_table_from
     day = as_date(as_of_date)
     name = unique_name(f"tape_backup_{day:%Y%m%d}")
     rows = read_table(spark, root, "loan_tape").where(F.col("as_of_date") == F.lit(day))
@@ -142,9 +137,6 @@ def snapshot_backup_job(spark: SparkSession, root: str, as_of_date: dt.date | st
 def contract_table_refresh_job(spark: SparkSession, root: str, table: str = "contract_source_mirror",
                                location: str | None = None) -> DataFrame:
     """Mirror the contract table, read in creation-time ranges, into the warehouse."""
-    from tapekit.operators.mirror import CREATION_RANGES
-    from tapekit.session import work_root
-    from tapekit.sources.source import ParquetSource
     rows = ParquetSource(spark, root).partitioned("contract_source", *CREATION_RANGES)
     refresh_mirror(spark, rows, table, location or f"{work_root(spark)}/tapekit/warehouse/{table}")
     return spark.table(table)
