@@ -149,7 +149,9 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str) -> int:
     view = unique_name("replace_rows")
     align_to_table(spark, observed, table).createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} SELECT * FROM {view}")
+        # Static mode: every partition goes, not only those the new rows touch.
+        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
     return int(obs.get["rows"])

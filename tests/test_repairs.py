@@ -108,3 +108,12 @@ def test_daily_load_publishes_only_with_preloads(spark, scratch):
             (2, Decimal("5.00"), True, 1, True)
     assert spark.table("staged_daily").count() == 2
     assert len(_rows(spark, t)) == 7
+
+
+def test_replace_table_empties_every_partition(spark, scratch):
+    from tapekit.sources.warehouse import replace_table, session_setting
+    t = _tape(spark, scratch, "tape_replace_all")
+    new = spark.createDataFrame([(D1, "z", "X", "P", Decimal("1.00"), Decimal("1"))], SCHEMA)
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        assert replace_table(spark, new, t) == 1
+    assert _rows(spark, t) == [(D1, "z", "X", "P", Decimal("1.00"))]
