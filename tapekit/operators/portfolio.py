@@ -113,6 +113,45 @@ def sale_pools(tape: DataFrame) -> DataFrame:
         _sum0(F.col("balance")).alias("balance_total"), _sum0(F.col("spv")).alias("spv_total"))
 
 
+def _risk_sums(tape: DataFrame, groups: list[str], policy: EligibilityPolicy) -> DataFrame:
+    """Contracts, spv, balance and delinquent / defaulted spv per day and group, copies once."""
+    days, status = F.col("pcpddays"), F.upper(F.col("empstatus"))
+    bankrupt = F.col("bankrupttype").isNotNull()
+    dq = (days > policy.dq_days) & (days <= policy.default_days) & (status != policy.deceased_status) & ~bankrupt
+    default = (days > policy.default_days) | (status == policy.deceased_status) | bankrupt
+    rows = tape.select("as_of_date", "orderid", *groups, "spv", "balance", "soldto",
+                       F.when(dq, F.col("spv")).alias("dq_spv"), F.when(default, F.col("spv")).alias("default_spv"))
+    return rows.distinct().groupBy("as_of_date", *groups).agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.count(F.col("soldto")).alias("sold_contracts"),
+        _sum0(F.col("spv")).alias("total_spv"), _sum0(F.col("balance")).alias("total_balance"),
+        _sum0(F.col("dq_spv")).alias("delinquent_spv"), _sum0(F.col("default_spv")).alias("defaulted_spv"))
+
+
+def _share(part: str, whole: str) -> Column:
+    return F.when(F.col(whole) != 0, F.col(part).cast("double") / F.col(whole).cast("double"))
+
+
+def vintage_delinquency(tape: DataFrame, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+    """Per snapshot day and origination month: exposure and its delinquent and defaulted shares.
+
+    Cohorts compare how loans originated in different months perform at the
+    same point in time. A NULL origination date forms its own cohort.
+    """
+    cohort = tape.withColumn("cohort_month", F.trunc("originationdate", "month"))
+    sums = _risk_sums(cohort, ["cohort_month"], policy)
+    return sums.select("as_of_date", "cohort_month", "contracts", "total_spv", "delinquent_spv", "defaulted_spv",
+                       _share("delinquent_spv", "total_spv").alias("delinquent_share"),
+                       _share("defaulted_spv", "total_spv").alias("defaulted_share"))
+
+
+def client_daily_metrics(tape: DataFrame, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+    """Per snapshot day and client: contracts, sold contracts, exposure, balance and risk spv."""
+    return _risk_sums(tape, ["contracthostid"], policy).select(
+        "as_of_date", "contracthostid", "contracts", "sold_contracts", "total_spv", "total_balance",
+        "delinquent_spv", "defaulted_spv")
+
+
 # Jobs over a data-set folder -------------------------------------------------
 
 def portfolio_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -140,6 +179,16 @@ def approx_distinct_contracts_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_contracts(read_table(spark, root, "loan_tape"))
 
 
+def vintage_delinquency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delinquency and default shares by origination cohort and day."""
+    return vintage_delinquency(read_table(spark, root, "loan_tape"))
+
+
+def client_daily_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-client portfolio metrics."""
+    return client_daily_metrics(read_table(spark, root, "loan_tape"))
+
+
 def sale_pool_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Sold contracts and amounts per day, buyer and pool."""
     return sale_pools(read_table(spark, root, "loan_tape"))
@@ -188,3 +237,28 @@ SALE_POOL_SUMMARY_SQL = """
   FROM (SELECT DISTINCT as_of_date, orderid, soldto, soldpool, soldamt, balance, spv FROM loan_tape
         WHERE soldto IS NOT NULL) x
   GROUP BY 1, 2, 3"""
+
+_RISK_ROWS_SQL = """
+  SELECT DISTINCT as_of_date, orderid, contracthostid, date_trunc('month', originationdate) AS cohort_month,
+    spv, balance, soldto,
+    CASE WHEN pcpddays > 30 AND pcpddays <= 150 AND upper(empstatus) <> 'DECEASED' AND bankrupttype IS NULL
+         THEN spv END AS dq_spv,
+    CASE WHEN pcpddays > 150 OR upper(empstatus) = 'DECEASED' OR bankrupttype IS NOT NULL THEN spv END AS default_spv
+  FROM loan_tape"""
+
+VINTAGE_DELINQUENCY_SQL = f"""
+  SELECT as_of_date, CAST(cohort_month AS DATE) AS cohort_month, CAST(COUNT(*) AS BIGINT) AS contracts,
+    COALESCE(SUM(spv), 0) AS total_spv, COALESCE(SUM(dq_spv), 0) AS delinquent_spv,
+    COALESCE(SUM(default_spv), 0) AS defaulted_spv,
+    CASE WHEN COALESCE(SUM(spv), 0) <> 0 THEN CAST(COALESCE(SUM(dq_spv), 0) AS DOUBLE) / CAST(SUM(spv) AS DOUBLE) END
+      AS delinquent_share,
+    CASE WHEN COALESCE(SUM(spv), 0) <> 0 THEN CAST(COALESCE(SUM(default_spv), 0) AS DOUBLE) / CAST(SUM(spv) AS DOUBLE) END
+      AS defaulted_share
+  FROM ({_RISK_ROWS_SQL}) r GROUP BY 1, 2"""
+
+CLIENT_DAILY_METRICS_SQL = f"""
+  SELECT as_of_date, contracthostid, CAST(COUNT(*) AS BIGINT) AS contracts,
+    CAST(COUNT(soldto) AS BIGINT) AS sold_contracts, COALESCE(SUM(spv), 0) AS total_spv,
+    COALESCE(SUM(balance), 0) AS total_balance, COALESCE(SUM(dq_spv), 0) AS delinquent_spv,
+    COALESCE(SUM(default_spv), 0) AS defaulted_spv
+  FROM ({_RISK_ROWS_SQL}) r GROUP BY 1, 2"""

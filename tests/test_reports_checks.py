@@ -16,6 +16,8 @@ from tapekit.sources.dataset import read_table
     (pf.roll_rate_matrix_job, pf.ROLL_RATE_MATRIX_SQL),
     (pf.top_clients_by_spv_job, pf.TOP_CLIENTS_BY_SPV_SQL),
     (pf.sale_pool_summary_job, pf.SALE_POOL_SUMMARY_SQL),
+    (pf.vintage_delinquency_job, pf.VINTAGE_DELINQUENCY_SQL),
+    (pf.client_daily_metrics_job, pf.CLIENT_DAILY_METRICS_SQL),
     (ck.snapshot_readiness_job, ck.SNAPSHOT_READINESS_SQL),
     (ck.freshness_sla_job, ck.FRESHNESS_SLA_SQL),
     (ck.table_row_counts_job, ck.TABLE_ROW_COUNTS_SQL),
