@@ -292,6 +292,11 @@ OUT_OF_ORDER_FEED_RECORDS_SQL = f"""
                                 AND e.cdc_field > v.cdc_field) THEN 1 ELSE 0 END) AS BIGINT) AS late_records
   FROM v GROUP BY feed_partition"""
 
+FIRST_DEDUCTION_DATE_SQL = f"""
+  SELECT x.*, d.FIRST_DED_DATE FROM ({CONTRACT_CHANGE_EXTRACT_SQL}) x
+  LEFT JOIN (SELECT orderid AS ORDERID, min(first_ded_date) AS FIRST_DED_DATE
+             FROM ({PARSED_FEED_SQL}) p WHERE orderid IS NOT NULL GROUP BY 1) d ON d.ORDERID = x.ORDERID"""
+
 INCREMENTAL_CONTRACT_EXTRACT_SQL = f"""
   WITH e AS (SELECT ORDERID, CONTRACTID, SOLDTO, SOLDAMT, SOLDPOOL, {_CDC_SQL} AS CDC_FIELD
              FROM contract_source)

@@ -165,10 +165,13 @@ def forecast_preloads(preloads: DataFrame, days_ahead: int = 5) -> DataFrame:
               .orderBy("imp_date").limit(days_ahead))
     joined = future.withColumn("weekday", F.dayofweek("imp_date")).join(F.broadcast(fits), "weekday", "left")
     t = F.unix_date("imp_date").cast("double")
+    fitted = F.col("a_payments").isNotNull()  # a weekday without history has no forecast
     return joined.select(
         "imp_date", F.date_format("imp_date", "EEEE").alias("day_name"),
-        F.greatest(F.lit(0.0), F.col("a_payments") + F.col("b_payments") * t).alias("forecast_payments"),
-        F.greatest(F.lit(0.0), F.col("a_amount") + F.col("b_amount") * t).alias("forecast_amount"))
+        F.when(fitted, F.greatest(F.lit(0.0), F.col("a_payments") + F.col("b_payments") * t))
+        .alias("forecast_payments"),
+        F.when(fitted, F.greatest(F.lit(0.0), F.col("a_amount") + F.col("b_amount") * t))
+        .alias("forecast_amount"))
 
 
 # Jobs over a data-set folder -------------------------------------------------
@@ -183,3 +186,28 @@ def default_propensity_model_job(spark: SparkSession, root: str) -> DataFrame:
 def preload_volume_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the next five run days' preload payments and amount."""
     return forecast_preloads(read_table(spark, root, "payment_preloads"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+
+PRELOAD_VOLUME_FORECAST_SQL = """
+  WITH daily AS (
+    SELECT imp_date, CAST(COUNT(*) AS DOUBLE) AS payments, CAST(COALESCE(SUM(preloads), 0) AS DOUBLE) AS amount,
+      CAST(imp_date - DATE '1970-01-01' AS DOUBLE) AS t, dayofweek(imp_date) AS wd
+    FROM (SELECT DISTINCT ON (imp_date, payment_ref) imp_date, payment_ref, preloads FROM payment_preloads) p
+    GROUP BY imp_date),
+  fit AS (
+    SELECT wd, COALESCE(regr_slope(payments, t), 0) AS bp, COALESCE(regr_slope(amount, t), 0) AS ba,
+      avg(payments) AS mp, avg(amount) AS ma, avg(t) AS mt
+    FROM daily GROUP BY wd),
+  future AS (
+    SELECT CAST(d AS DATE) AS imp_date
+    FROM (SELECT max(imp_date) AS last FROM daily) l, generate_series(l.last + 1, l.last + 15, INTERVAL 1 DAY) g(d)
+    WHERE dayofweek(CAST(d AS DATE)) BETWEEN 1 AND 5
+    ORDER BY 1 LIMIT 5)
+  SELECT f.imp_date, dayname(f.imp_date) AS day_name,
+    CASE WHEN fit.wd IS NOT NULL THEN greatest(0.0, fit.mp + fit.bp * (CAST(f.imp_date - DATE '1970-01-01' AS DOUBLE)
+                                                                     - fit.mt)) END AS forecast_payments,
+    CASE WHEN fit.wd IS NOT NULL THEN greatest(0.0, fit.ma + fit.ba * (CAST(f.imp_date - DATE '1970-01-01' AS DOUBLE)
+                                                                     - fit.mt)) END AS forecast_amount
+  FROM future f LEFT JOIN fit ON fit.wd = dayofweek(f.imp_date)"""

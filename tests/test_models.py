@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from support import assert_same_rows, duck
+
 from tapekit.operators import models as md
 from tapekit.sources.dataset import read_table
 
@@ -44,3 +46,9 @@ def test_auc_matches_pairwise_count(spark):
     neg = [s for label, s in rows if label == 0.0]
     want = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
     assert md.binary_auc(df) == pytest.approx(want)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_forecast_matches_reference_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(md.preload_volume_forecast_job(spark, root), duck(root), md.PRELOAD_VOLUME_FORECAST_SQL)

@@ -66,3 +66,14 @@ def test_stream_restart_with_new_files_equals_batch(spark, small, scratch):
         st.start_stage_stream(spark, stream, "stage_restart", f"{scratch}/ckpt", buckets=4).awaitTermination()
     got = stage.read_stage(spark, "stage_restart")
     assert_same_rows(got, duck(small), STAGE_SQL)
+
+
+def test_csv_export_keeps_one_file_when_written_again(spark, small, scratch):
+    import os
+    target = f"{scratch}/keys_csv"
+    first = exports.csv_export_job(spark, small, target).count()
+    again = exports.csv_export_job(spark, small, target)
+    data_files = [f for f in os.listdir(target) if f.endswith(".csv")]
+    assert len(data_files) == 1 and again.count() == first
+    with open(os.path.join(target, data_files[0])) as fh:
+        assert fh.readline().strip() == "orderid"

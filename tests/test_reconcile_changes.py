@@ -19,6 +19,7 @@ from tapekit.operators import reconcile as rc
     (ch.feed_record_parse_job, ch.FEED_RECORD_PARSE_SQL),
     (ch.sale_field_history_job, ch.SALE_FIELD_HISTORY_SQL),
     (ch.out_of_order_feed_records_job, ch.OUT_OF_ORDER_FEED_RECORDS_SQL),
+    (ch.first_deduction_date_job, ch.FIRST_DEDUCTION_DATE_SQL),
 ])
 def test_matches_reference_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
