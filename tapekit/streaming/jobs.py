@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapekit.functions.joins import pin
 from tapekit.plans.stage import create_stage, read_stage, upsert_stage
 from tapekit.session import new_work_dir, unique_name
 from tapekit.sources.dataset import stream_table
@@ -37,13 +38,22 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def _merge_by_day(spark: SparkSession, table: str, batch: DataFrame, day_col: str, keys: list[str]) -> None:
-    """Replace the batch's groups in ``table``, rewriting only the days it touches."""
-    if batch.isEmpty():
-        return
-    days = F.broadcast(batch.select(day_col).distinct())
-    current = spark.table(table).join(days, day_col, "left_semi")
-    kept = current.join(batch.select(*keys), keys, "left_anti")
-    overwrite_partitions(spark, kept.unionByName(batch), table)
+    """Replace the batch's groups in ``table``, rewriting only the days it touches.
+
+    The micro-batch is kept while it is used three times, so its stateful
+    aggregation runs once. Replaying a batch writes the same rows again.
+    """
+    kept_batch, rows = pin(batch)
+    try:
+        if rows == 0:
+            return
+        # One row per touched day: bounded by the days in a micro-batch.
+        days = F.broadcast(kept_batch.select(day_col).distinct())
+        current = spark.table(table).join(days, day_col, "left_semi")
+        kept = current.join(kept_batch.select(*keys), keys, "left_anti")
+        overwrite_partitions(spark, kept.unionByName(kept_batch), table)
+    finally:
+        kept_batch.unpersist()
 
 
 # Contract staging -------------------------------------------------------------
