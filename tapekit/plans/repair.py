@@ -52,6 +52,15 @@ def backup_day(spark: SparkSession, table: str, day: dt.date | str,
     return backup_partition(spark, table, DAY, as_date(day), target.table, target.location)
 
 
+def restore_day(spark: SparkSession, table: str, day: dt.date | str, backup_table: str) -> int:
+    """Put a backed-up day back into ``table`` exactly as it was; returns its rows.
+
+    The way back when a repair failed half way or its result is rejected.
+    """
+    rows = spark.table(backup_table).where(F.col(DAY) == F.lit(as_date(day)))
+    return replace_partition(spark, table, DAY, as_date(day), rows)
+
+
 def delete_day(spark: SparkSession, table: str, day: dt.date | str) -> None:
     """Remove one snapshot day; a day that is absent changes nothing."""
     drop_partition(spark, table, DAY, as_date(day))

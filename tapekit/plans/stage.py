@@ -8,8 +8,9 @@ older version late never changes the result.
 The table is partitioned into key-hash buckets. An upsert rewrites only the
 buckets its batch touches: it reads their current rows, keeps the newest
 version per contract among those rows and the batch, and overwrites the
-buckets in place. The batch is first cut to one row per contract, so a
-contract with many versions in one batch costs one row in the merge.
+buckets in place, one file per bucket. The batch is first cut to one row per
+contract, so a contract with many versions in one batch costs one row in the
+merge. Size ``buckets`` so one bucket of the stage fits a task comfortably.
 """
 
 from __future__ import annotations
@@ -54,7 +55,9 @@ def upsert_stage(spark: SparkSession, table: str, versions: DataFrame, buckets:
         # At most ``buckets`` rows: a proven bound for the broadcast.
         touched = F.broadcast(batch.select(BUCKET).distinct())
         current = spark.table(table).join(touched, BUCKET, "left_semi")
-        merged = newest_per_contract(current.unionByName(batch))
+        # One shuffle by bucket serves the window and writes one file per bucket.
+        both = current.unionByName(batch).repartition(buckets, BUCKET)
+        merged = newest_per_contract(both, outer_keys=(BUCKET,))
         overwrite_partitions(spark, merged, table)
         return contracts
     finally:

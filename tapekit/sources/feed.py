@@ -106,13 +106,16 @@ def contract_versions(feed: DataFrame) -> DataFrame:
     return good.where(F.col("orderid").isNotNull())
 
 
-def newest_per_contract(versions: DataFrame) -> DataFrame:
+def newest_per_contract(versions: DataFrame, outer_keys: tuple[str, ...] = ()) -> DataFrame:
     """The newest version of each contract (greatest cdc_field, partition, offset).
 
     ``row_number() == 1`` lets Spark cut each key to one row per task before
     the shuffle (a window group limit), so a hot contract does not pile up.
+    ``outer_keys`` are columns determined by the contract (such as its hash
+    bucket) to partition by as well, so an existing partitioning on them is
+    reused instead of shuffling again.
     """
-    w = Window.partitionBy("orderid").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
+    w = Window.partitionBy(*outer_keys, "orderid").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
     return (versions.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 

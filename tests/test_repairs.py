@@ -117,3 +117,13 @@ def test_replace_table_empties_every_partition(spark, scratch):
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         assert replace_table(spark, new, t) == 1
     assert _rows(spark, t) == [(D1, "z", "X", "P", Decimal("1.00"))]
+
+
+def test_restore_day_undoes_a_repair(spark, scratch):
+    t = _tape(spark, scratch, "tape_restore")
+    before = _rows(spark, t)
+    target = repair.Backup("tape_restore_copy", f"{scratch}/restore_copy")
+    repair.delete_keys(spark, t, D2, ["a", "c"], backup=target)
+    assert _rows(spark, t) != before
+    assert repair.restore_day(spark, t, D2, target.table) == 4
+    assert _rows(spark, t) == before
