@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapekit.functions.joins import pin
+from tapekit.functions.joins import materialize
 
 # Rows of one key that a single task may sort; above this a key is split.
 HOT_KEY_ROWS = 2_000_000
@@ -34,9 +34,9 @@ def _split_hot(df: DataFrame, keys: list[str], hot_rows: int,
         return df, None, 0
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
     # At most (all rows / hot_rows) keys: a proven bound for the broadcast.
-    hot, n_hot = pin(counts)
+    hot = materialize(df.sparkSession, counts, "hot-keys")
+    n_hot = hot.count()
     if n_hot == 0:
-        hot.unpersist()
         return df, None, 0
     hot_total = hot.agg(F.sum("_n")).first()[0]
     hot_keys = F.broadcast(hot.select(*keys))

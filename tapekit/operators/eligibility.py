@@ -17,9 +17,10 @@ default ratio defaulted / total, each 0 when its numerator is 0. A client is
 ineligible ('No') when excluded or when a ratio exceeds its limit.
 
 Plan: scan -> partial aggregate -> shuffle of one row per task and group ->
-final aggregate. The per-client flags are computed once, kept, counted, and
-joined back to the tape by broadcast when their row count is within the limit,
-so the tape itself is never shuffled; beyond the limit it is a shuffle join.
+final aggregate. The per-client flags are written once to the work folder,
+counted, and joined back to the tape by broadcast when their row count is
+within the limit, so the tape itself is never shuffled; beyond the limit it is
+a shuffle join.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import guarded_ratio
-from tapekit.functions.joins import BROADCAST_MAX_ROWS, pin
+from tapekit.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 from tapekit.policy import TAPE_REPORT_COLUMNS, EligibilityPolicy
 from tapekit.sources.dataset import read_table
 from tapekit.sources.views import create_view
@@ -101,12 +102,11 @@ def with_eligibility(spark: SparkSession, tape: DataFrame,
     """Every tape row, repeats kept, plus its client's ``spv_eligible`` for that day.
 
     Rows with a NULL client get a NULL flag. The flags (one row per client and
-    day) are computed once and broadcast after a size check.
+    day) are written once and broadcast after a size check.
     """
     flags = client_eligibility(tape, policy).where(F.col("contracthostid").isNotNull())
-    flags, rows = pin(flags.select(*KEYS, "spv_eligible"))
-    if rows <= broadcast_max_rows:
-        flags = F.broadcast(flags)
+    flags = materialize(spark, flags.select(*KEYS, "spv_eligible"), "client-flags")
+    flags, _ = broadcast_if_small(flags, broadcast_max_rows)
     t, c = tape.alias("t"), flags.alias("c")
     joined = t.join(c, (F.col("t.as_of_date") == F.col("c.as_of_date"))
                     & (F.col("t.contracthostid") == F.col("c.contracthostid")), "left")

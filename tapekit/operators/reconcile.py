@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import as_date, previous_day
-from tapekit.functions.joins import pin
+from tapekit.functions.joins import materialize
 from tapekit.operators.changes import PARSED_FEED_SQL
 from tapekit.sources.dataset import read_table
 from tapekit.sources.feed import contract_versions, newest_per_contract
@@ -77,10 +77,11 @@ def reconcile_tape(tape: DataFrame, source: DataFrame, day: dt.date | str,
 def mismatch_keys(differences: DataFrame) -> DataFrame:
     """Distinct orderids of a difference set, with the total number of difference rows.
 
-    Rows are counted per key first (kept for reuse); the total is one scalar
-    from those counts, so no step gathers all rows in one task.
+    Rows are counted per key first (written to the work folder); the total is
+    one scalar from those counts, so no step gathers all rows in one task.
     """
-    per_key, _ = pin(differences.groupBy("orderid").agg(F.count(F.lit(1)).alias("_n")))
+    per_key = materialize(differences.sparkSession,
+                          differences.groupBy("orderid").agg(F.count(F.lit(1)).alias("_n")), "mismatch-keys")
     total = per_key.agg(F.sum("_n")).first()[0] or 0
     return per_key.select("orderid", F.lit(int(total)).cast("bigint").alias("mismatch_rows"))
 
