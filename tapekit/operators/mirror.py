@@ -19,7 +19,8 @@ from tapekit.sources.source import ParquetSource
 EXCLUDED_LAUNCH_TYPES = ("X", "U", "V", "T")
 # Fields the change connector patches to double precision.
 CONTRACT_CAST_SPEC = "SOLDAMT:float64,ORIGINAL:float64,BALANCE:float64,INTRATE:float64,FEESPDCNT:float64"
-CONTRACT_SALE_QUERY = "SELECT ORDERID, SOLDTO, SOLDAMT, SOLDDATE, SOLDPOOL FROM contract_source"
+# Sale fields of every contract, as a query run at the source ({table} names a source table).
+CONTRACT_SALE_QUERY = "SELECT ORDERID, SOLDTO, SOLDAMT, SOLDDATE, SOLDPOOL FROM {contract_source}"
 # Range split of the contract table by creation time.
 CREATION_RANGES = ("CREATIONDATE", dt.datetime(2005, 1, 1), dt.datetime(2026, 1, 1), 50)
 
@@ -75,7 +76,7 @@ def not_in_filter_job(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables as views under their names) ----------
 
 SOURCE_TABLE_SCAN_SQL = "SELECT * FROM payment_preloads"
-SOURCE_QUERY_SCAN_SQL = CONTRACT_SALE_QUERY
+SOURCE_QUERY_SCAN_SQL = "SELECT ORDERID, SOLDTO, SOLDAMT, SOLDDATE, SOLDPOOL FROM contract_source"
 SOURCE_PARTITIONED_SCAN_SQL = "SELECT * FROM contract_source"
 NOT_IN_FILTER_SQL = "SELECT * FROM contract_source WHERE LAUNCH_TYPE NOT IN ('X', 'U', 'V', 'T')"
 LOWERCASE_COLUMNS_SQL = """

@@ -67,9 +67,11 @@ def _as_utc(value: str | dt.datetime) -> dt.datetime:
 class ParquetSource:
     """A source whose tables are Parquet folders under ``root``.
 
-    Queries run in Spark SQL over views of the tables. A partitioned read
-    needs no ranges: Spark already splits Parquet files across tasks, so the
-    whole table is read once in parallel.
+    Queries run in Spark SQL; tables are named as ``{table}`` placeholders,
+    which Spark binds to the table's DataFrame under a private view name (no
+    session view is created or replaced). A partitioned read needs no ranges:
+    Spark already splits Parquet files across tasks, so the whole table is
+    read once in parallel.
     """
 
     spark: SparkSession
@@ -79,10 +81,8 @@ class ParquetSource:
         return read_table(self.spark, self.root, name)
 
     def query(self, sql: str, tables: tuple[str, ...] = DATASET_TABLES) -> DataFrame:
-        for name in tables:
-            if name in sql:
-                self.table(name).createOrReplaceTempView(name)
-        return self.spark.sql(sql)
+        frames = {name: self.table(name) for name in tables if "{" + name + "}" in sql}
+        return self.spark.sql(sql, **frames)
 
     def partitioned(self, table: str, column: str, lower, upper, num_partitions: int) -> DataFrame:
         df = self.table(table)
@@ -103,8 +103,11 @@ class JdbcSource:
     def table(self, name: str) -> DataFrame:
         return jdbc.read_table(self.spark, self.connection, name, self.fetch_size)
 
-    def query(self, sql: str, tables: tuple[str, ...] = ()) -> DataFrame:
-        return jdbc.read_query(self.spark, self.connection, sql, self.fetch_size)
+    def query(self, sql: str, tables: tuple[str, ...] = DATASET_TABLES) -> DataFrame:
+        text = sql
+        for name in tables:
+            text = text.replace("{" + name + "}", name)
+        return jdbc.read_query(self.spark, self.connection, text, self.fetch_size)
 
     def partitioned(self, table: str, column: str, lower, upper, num_partitions: int) -> DataFrame:
         return jdbc.read_partitioned(self.spark, self.connection, table, column, lower, upper,

@@ -57,3 +57,12 @@ def test_range_predicates_cover_each_row_once(spark, request, folder):
 
 def test_numeric_range_predicates():
     assert range_predicates("id", 0, 100, 2) == ["(id < 50 OR id IS NULL)", "id >= 50"]
+
+
+def test_source_query_leaves_session_views_alone(spark, small):
+    from tapekit.sources.source import ParquetSource
+    spark.range(1).createOrReplaceTempView("contract_source")
+    rows = ParquetSource(spark, small).query("SELECT COUNT(*) AS n FROM {contract_source}").first().n
+    assert rows == read_table(spark, small, "contract_source").count()
+    assert spark.table("contract_source").count() == 1
+    spark.catalog.dropTempView("contract_source")
