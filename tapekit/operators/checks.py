@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import as_date, date_key, elapsed_minutes, previous_day, ts_literal
-from tapekit.operators.reconcile import mismatch_keys, reconcile_tape
+from tapekit.operators.reconcile import mismatch_keys, yesterdays_differences
 from tapekit.policy import VolumeLimits
 from tapekit.sources.dataset import DATASET_TABLES, read_table
 
@@ -219,9 +219,7 @@ def preload_duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_arrivals_job(spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW) -> DataFrame:
     """Feed arrivals in the last 15 minutes against yesterday's mismatched contracts."""
-    diff = reconcile_tape(read_table(spark, root, "loan_tape"), read_table(spark, root, "contract_source"),
-                          previous_day(as_date(str(now)[:10])))
-    expected = mismatch_keys(diff).count()
+    expected = mismatch_keys(yesterdays_differences(spark, root, as_date(str(now)[:10]))).count()
     return recent_arrivals(read_table(spark, root, "contract_feed"), expected, now)
 
 

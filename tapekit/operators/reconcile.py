@@ -14,6 +14,7 @@ side is projected to four columns before the join.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 from tapekit.functions.columns import as_date, previous_day
 from tapekit.functions.joins import materialize
 from tapekit.operators.changes import PARSED_FEED_SQL
+from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
 from tapekit.sources.feed import contract_versions, newest_per_contract
+from tapekit.sources.warehouse import export_csv
+
+log = logging.getLogger(__name__)
 
 SALE = ("soldto", "soldamt", "soldpool")
 DEFAULT_RUN_DATE = dt.date(2026, 10, 9)
@@ -117,16 +122,33 @@ def reconcile_three_way(tape: DataFrame, source: DataFrame, feed: DataFrame,
 
 def reconcile_sale_fields_job(spark: SparkSession, root: str,
                               run_date: dt.date | str = DEFAULT_RUN_DATE,
-                              null_safe: bool = False) -> DataFrame:
-    """Yesterday's tape against the source: differing sale fields."""
-    return reconcile_tape(read_table(spark, root, "loan_tape"),
+                              null_safe: bool = False, keys_csv: str | None = None) -> DataFrame:
+    """Yesterday's tape against the source: differing sale fields.
+
+    The differences are written once; their distinct orderids are exported as
+    one CSV file with a header (``keys_csv``, by default a new work folder)
+    for the people and systems that re-extract those contracts.
+    """
+    diff = reconcile_tape(read_table(spark, root, "loan_tape"),
                           read_table(spark, root, "contract_source"),
                           previous_day(run_date), null_safe)
+    written = materialize(spark, diff, "sale-differences")
+    target = keys_csv or new_work_dir(spark, "mismatch-keys-csv")
+    keys = export_csv(written.select("orderid").distinct(), target)
+    log.info("%d contracts with differing sale fields; keys written to %s", keys, target)
+    return written
+
+
+def yesterdays_differences(spark: SparkSession, root: str,
+                           run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Sale-field differences between the run's snapshot day and the source (no export)."""
+    return reconcile_tape(read_table(spark, root, "loan_tape"), read_table(spark, root, "contract_source"),
+                          previous_day(run_date))
 
 
 def mismatch_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct mismatched contracts of yesterday's reconciliation."""
-    return mismatch_keys(reconcile_sale_fields_job(spark, root))
+    return mismatch_keys(yesterdays_differences(spark, root))
 
 
 def reconcile_three_way_job(spark: SparkSession, root: str,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tapekit.operators.changes import select_keys
-from tapekit.operators.reconcile import DEFAULT_RUN_DATE, reconcile_sale_fields_job
+from tapekit.operators.reconcile import DEFAULT_RUN_DATE, yesterdays_differences
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
 from tapekit.sources.warehouse import export_csv, read_csv_text
@@ -16,7 +16,7 @@ from tapekit.sources.warehouse import export_csv, read_csv_text
 def mismatched_orderids(spark: SparkSession, root: str,
                         run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
     """Distinct orderids whose sale fields differ between yesterday's tape and the source."""
-    return reconcile_sale_fields_job(spark, root, run_date).select("orderid").distinct()
+    return yesterdays_differences(spark, root, run_date).select("orderid").distinct()
 
 
 def csv_export_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from the writes themselves (observed metrics), so inputs are read once.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tapekit.sources.source import ParquetSource
 from tapekit.sources.warehouse import (append_rows, create_table, create_table_from, ensure_table,
                                        insert_by_name, replace_partition, replace_table)
 
+log = logging.getLogger(__name__)
+
 MONEY_SUM = "decimal(28,2)"
 
 
@@ -111,7 +114,8 @@ def guarded_insert_job(spark: SparkSession, root: str, guard_day: dt.date | str
     table = unique_name("published_tape")
     create_table(spark, table, tape.schema, new_work_dir(spark, table), partition_by=("as_of_date",))
     guard = read_table(spark, root, "payment_preloads").where(F.col("imp_date") == F.lit(as_date(guard_day)))
-    publish_if(spark, guard, tape.where(F.col("as_of_date") == F.lit(as_date(tape_day))), table)
+    inserted = publish_if(spark, guard, tape.where(F.col("as_of_date") == F.lit(as_date(tape_day))), table)
+    log.info("tape day %s %s into %s", tape_day, "inserted" if inserted else "not inserted (no preloads)", table)
     return _tape_report(spark.table(table))
 
 
@@ -138,7 +142,8 @@ def contract_table_refresh_job(spark: SparkSession, root: str, table: str = "con
                                location: str | None = None) -> DataFrame:
     """Mirror the contract table, read in creation-time ranges, into the warehouse."""
     rows = ParquetSource(spark, root).partitioned("contract_source", *CREATION_RANGES)
-    refresh_mirror(spark, rows, table, location or f"{work_root(spark)}/tapekit/warehouse/{table}")
+    written = refresh_mirror(spark, rows, table, location or f"{work_root(spark)}/tapekit/warehouse/{table}")
+    log.info("mirrored %d contract rows into %s", written, table)
     return spark.table(table)
 
 

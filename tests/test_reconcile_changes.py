@@ -100,3 +100,13 @@ def test_split_hot_keys_give_the_same_results(spark, request, folder):
         plain, split = fn(versions), fn(versions, hot_rows=2)
         assert plain.count() == split.count()
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_reconcile_job_exports_distinct_keys_as_one_csv(spark, small, scratch):
+    import os
+    diff = rc.reconcile_sale_fields_job(spark, small, keys_csv=f"{scratch}/keys")
+    files = [f for f in os.listdir(f"{scratch}/keys") if f.endswith(".csv")]
+    assert len(files) == 1
+    exported = spark.read.option("header", "true").csv(f"{scratch}/keys")
+    assert exported.columns == ["orderid"]
+    assert sorted(r.orderid for r in exported.collect()) == sorted({r.orderid for r in diff.collect()})
