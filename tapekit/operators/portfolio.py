@@ -74,11 +74,13 @@ def top_clients(tape: DataFrame, n: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select("as_of_date", "rank", "contracthostid", "total_spv")
 
 
-def delinquency_quantiles(tape: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def delinquency_quantiles(tape: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p90 and p99 of days past due per day and named client.
 
     ``percentile_approx`` returns values that occur in the group with a rank
-    error of at most n / ``accuracy``; n is exact.
+    error of at most n / ``accuracy`` (0.1% by default, well inside a 1%
+    tolerance); its summary per group stays small, and summaries merge
+    across tasks, so a large client is aggregated map-side. n is exact.
     """
     per_contract = (tape.where(F.col("pcpddays").isNotNull() & F.col("contracthostid").isNotNull())
                     .groupBy("as_of_date", "contracthostid", "orderid").agg(F.first("pcpddays").alias("d")))
