@@ -29,8 +29,14 @@ FEATURES = ("days_past_due", "days_missing", "spv", "balance_ratio", "tenure", "
 
 
 def contract_features(tape: DataFrame, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
-    """One row per contract-day (copies once) with numeric features and its state."""
-    rows = tape.dropDuplicates(["as_of_date", "orderid"])
+    """One row per contract-day (copies once) with numeric features and its state.
+
+    Only the columns the features use are read; copies collapse with a hash
+    aggregate over those columns.
+    """
+    rows = tape.select("as_of_date", "orderid", "contracthostid", "pcpddays", "empstatus", "bankrupttype",
+                       "spv", "balance", "original", "tenure", "numpmts", "remainingpayments",
+                       "modification_flg").distinct()
     def num(c: str):
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
     return rows.select(
