@@ -15,7 +15,7 @@ READ_ONLY_JOBS = [
     eligibility.client_eligibility_job, eligibility.eligibility_reasons_job, eligibility.eligibility_changes_job,
     ledger.account_transactions_job, ledger.collateral_transactions_job, ledger.offset_match_job,
     ledger.enrich_transactions_job, ledger.batch_deposit_totals_job, ledger.ledger_orphan_audit_job,
-    reconcile.reconcile_sale_fields_job, reconcile.reconcile_three_way_job,
+    reconcile.yesterdays_differences, reconcile.reconcile_three_way_job,
     changes.modification_flag_job, changes.contract_change_extract_job, changes.sale_field_history_job,
     changes.out_of_order_feed_records_job, changes.first_deduction_date_job,
     snapshots.latest_per_key_job, snapshots.snapshot_slice_job, snapshots.preview_limit_job,
@@ -45,7 +45,7 @@ def test_no_cartesian_products_or_python(spark, small, job):
 
 
 def test_day_filters_reach_the_scan(spark, small):
-    text = plan_text(reconcile.reconcile_sale_fields_job(spark, small))
+    text = plan_text(reconcile.yesterdays_differences(spark, small))
     assert "PushedFilters: [IsNotNull(as_of_date), EqualTo(as_of_date,2026-10-08)" in text
 
 
