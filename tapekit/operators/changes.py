@@ -220,7 +220,7 @@ def out_of_order_feed_records_job(spark: SparkSession, root: str) -> DataFrame:
     return out_of_order_records(contract_versions(feed), row_bound=feed.count())
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 # Each distinct feed record with a parsable object payload, typed like the parser's output.
 PARSED_FEED_SQL = """

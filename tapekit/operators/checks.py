@@ -223,7 +223,7 @@ def recent_arrivals_job(spark: SparkSession, root: str, now: dt.datetime | str =
     return recent_arrivals(read_table(spark, root, "contract_feed"), expected, now)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 SNAPSHOT_READINESS_SQL = """
   SELECT DATE '2026-10-09' AS run_date, max(as_of_date) AS latest_as_of_date,

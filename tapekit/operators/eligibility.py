@@ -216,7 +216,7 @@ def tape_with_eligibility_job(spark: SparkSession, root: str,
     return view.select(*TAPE_REPORT_COLUMNS, "spv_eligible")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 _BUCKET_SUMS_SQL = """
   SELECT as_of_date, contracthostid,

@@ -314,7 +314,7 @@ def ledger_orphan_audit_job(spark: SparkSession, root: str) -> DataFrame:
                                      "payment_preloads", "loan_accounts"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 ACCOUNT_TRANSACTIONS_SQL = """
   SELECT t.transrefno, t.acctrefno, a.loan_number, t.transaction_code, t.transaction_amount,

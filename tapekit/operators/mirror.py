@@ -73,7 +73,7 @@ def not_in_filter_job(spark: SparkSession, root: str) -> DataFrame:
                        EXCLUDED_LAUNCH_TYPES)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 SOURCE_TABLE_SCAN_SQL = "SELECT * FROM payment_preloads"
 SOURCE_QUERY_SCAN_SQL = "SELECT ORDERID, SOLDTO, SOLDAMT, SOLDDATE, SOLDPOOL FROM contract_source"

@@ -194,7 +194,7 @@ def preload_volume_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return forecast_preloads(read_table(spark, root, "payment_preloads"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 PRELOAD_VOLUME_FORECAST_SQL = """
   WITH daily AS (

@@ -196,7 +196,7 @@ def sale_pool_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return sale_pools(read_table(spark, root, "loan_tape"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 PORTFOLIO_DAILY_SUMMARY_SQL = """
   WITH d AS (SELECT DISTINCT * FROM loan_tape)

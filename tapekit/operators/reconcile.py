@@ -159,7 +159,7 @@ def reconcile_three_way_job(spark: SparkSession, root: str,
                                read_table(spark, root, "contract_feed"), day)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 RECONCILE_SALE_FIELDS_SQL = """
   SELECT t.orderid, t.soldto AS tape_soldto, s.SOLDTO AS source_soldto, t.soldamt AS tape_soldamt,

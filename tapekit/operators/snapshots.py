@@ -202,7 +202,7 @@ def tape_row_validation_job(spark: SparkSession, root: str, work_dir: str | None
     return spark.read.parquet(f"{base}/quarantine")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 _REPORT = ("as_of_date, orderid, contracthostid, accountid, account_name, soldto, soldpool, soldamt, "
            "original, balance, spv, pcpddays, empstatus, bankrupttype, status, contractversion")

@@ -31,7 +31,7 @@ def keyed_extract_job(spark: SparkSession, root: str, column: str = "CONTRACTID"
     return select_keys(read_table(spark, root, "contract_source"), mismatched_orderids(spark, root), column)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 _MISMATCHED = """
   SELECT DISTINCT t.orderid FROM loan_tape t JOIN contract_source s ON t.orderid = s.ORDERID

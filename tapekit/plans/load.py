@@ -147,7 +147,7 @@ def contract_table_refresh_job(spark: SparkSession, root: str, table: str = "con
     return spark.table(table)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 _REPORT = ("as_of_date, orderid, contracthostid, accountid, account_name, soldto, soldpool, soldamt, "
            "original, balance, spv, pcpddays, empstatus, bankrupttype, status, contractversion")

@@ -47,7 +47,7 @@ def stage_batch_upsert_job(spark: SparkSession, root: str, cut: dt.datetime | st
     return read_stage(spark, table)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 STAGE_SQL = (f"SELECT feed_partition, feed_offset, orderid, contractid, contracthostid, soldto, soldamt, "
              f"soldpool, solddate, creationdate, nightlyupdate, cdc_field, modification_flg "

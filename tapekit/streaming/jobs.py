@@ -141,7 +141,7 @@ def preload_stream_totals_job(spark: SparkSession, root: str, work_dir: str | No
     return spark.table(table).select("imp_date", "payments", "amount")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) ----------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 FEED_WINDOW_COUNTS_SQL = """
   SELECT time_bucket(INTERVAL 15 MINUTE, record_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,

@@ -18,13 +18,13 @@ from tapekit.policy import TAPE_COLUMNS
     (el.eligibility_changes_job, el.ELIGIBILITY_CHANGES_SQL),
     (el.tape_with_eligibility_job, el.TAPE_WITH_ELIGIBILITY_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
 def _edge_tape(spark):
-    """One day of hand-built rows, one client per rule."""
+    """One day of rows made up for the test, one client per rule."""
     rows = [  # client, days, spv, empstatus, bankrupttype
         ("a", 30.0, "100", "Active", None),
         ("b", 31.0, "25", "Active", None), ("b", 0.0, "75", "Active", None),

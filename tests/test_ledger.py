@@ -18,7 +18,7 @@ from tapekit.operators import ledger as lg
     (lg.batch_deposit_totals_job, lg.BATCH_DEPOSIT_TOTALS_SQL),
     (lg.ledger_orphan_audit_job, lg.LEDGER_ORPHAN_AUDIT_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 
@@ -31,6 +31,7 @@ TXN_SCHEMA = ("transrefno long, acctrefno long, reversal_transrefno long, batch_
 
 
 def _txn(spark, rows):
+    """Ledger rows made up for the test."""
     d = dt.date(2026, 9, 1)
     full = [(r[0], r[1], r[2], None, r[3], 1, 1, Decimal(r[4]), d, d, d, r[5], r[6], None, "Regular", r[7])
             for r in rows]

@@ -20,7 +20,7 @@ from tapekit.sources.source import range_predicates
     (mr.cast_by_spec_job, mr.CAST_BY_SPEC_SQL),
     (mr.best_fit_numerics_job, mr.BEST_FIT_NUMERICS_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 

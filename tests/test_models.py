@@ -49,6 +49,6 @@ def test_auc_matches_pairwise_count(spark):
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_forecast_matches_reference_sql(spark, request, folder):
+def test_forecast_matches_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same_rows(md.preload_volume_forecast_job(spark, root), duck(root), md.PRELOAD_VOLUME_FORECAST_SQL)

@@ -21,7 +21,7 @@ STAGE_SQL = publish.STAGE_SQL
     (exports.csv_export_job, exports.CSV_EXPORT_SQL),
     (exports.keyed_extract_job, exports.KEYED_EXTRACT_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 

@@ -21,12 +21,13 @@ from tapekit.operators import reconcile as rc
     (ch.out_of_order_feed_records_job, ch.OUT_OF_ORDER_FEED_RECORDS_SQL),
     (ch.first_deduction_date_job, ch.FIRST_DEDUCTION_DATE_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
 def _sides(spark):
+    """Tape and source sale fields made up for the test, one case per row."""
     schema = "orderid string, soldto string, soldamt decimal(18,2), soldpool string"
     tape = spark.createDataFrame([
         ("1", "A", Decimal("1.00"), "P"),   # equal

@@ -15,6 +15,7 @@ SCHEMA = ("as_of_date date, orderid string, soldto string, soldpool string, sold
 
 
 def _tape(spark, scratch, name):
+    """A small published tape made up for the test: two days, one contract stored twice."""
     rows = [(D1, "a", "X", "P", Decimal("1.00"), Decimal("5")), (D1, "a", "X", "P", Decimal("1.00"), Decimal("5")),
             (D2, "a", "X", "P", Decimal("1.00"), Decimal("5")), (D2, "a", "X", "P", Decimal("1.00"), Decimal("5")),
             (D2, "b", None, None, None, Decimal("7")), (D2, "c", "Y", "Q", Decimal("2.00"), Decimal("9"))]
@@ -36,7 +37,7 @@ def _rows(spark, table, day=None):
     (load.snapshot_backup_job, load.SNAPSHOT_BACKUP_SQL),
     (load.contract_table_refresh_job, LOWERCASE_COLUMNS_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 

@@ -29,7 +29,7 @@ from tapekit.sources.dataset import read_table
     (ck.preload_duplicate_audit_job, ck.PRELOAD_DUPLICATE_AUDIT_SQL),
     (ck.recent_arrivals_job, ck.RECENT_ARRIVALS_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 

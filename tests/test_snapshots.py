@@ -16,7 +16,7 @@ from tapekit.sources.dataset import read_table
     (sn.tape_day_diff_job, sn.TAPE_DAY_DIFF_SQL),
     (sn.tape_row_validation_job, sn.TAPE_ROW_VALIDATION_SQL),
 ])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 
