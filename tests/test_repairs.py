@@ -128,3 +128,25 @@ def test_restore_day_undoes_a_repair(spark, scratch):
     assert _rows(spark, t) != before
     assert repair.restore_day(spark, t, D2, target.table) == 4
     assert _rows(spark, t) == before
+
+
+def _files_by_day(spark, table):
+    import os
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    root = location.replace("file:", "")
+    out = {}
+    for day_dir in sorted(os.listdir(root)):
+        if day_dir.startswith("as_of_date="):
+            folder = os.path.join(root, day_dir)
+            out[day_dir] = sorted((f, os.stat(os.path.join(folder, f)).st_mtime_ns) for f in os.listdir(folder))
+    return out
+
+
+def test_repairs_leave_other_days_files_untouched(spark, scratch):
+    t = _tape(spark, scratch, "tape_files")
+    before = _files_by_day(spark, t)
+    repair.dedupe_day(spark, t, D2)
+    repair.delete_keys(spark, t, D2, ["c"])
+    after = _files_by_day(spark, t)
+    assert after["as_of_date=2026-10-07"] == before["as_of_date=2026-10-07"]
+    assert after["as_of_date=2026-10-08"] != before["as_of_date=2026-10-08"]
