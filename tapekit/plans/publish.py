@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import ts_literal
-from tapekit.operators.changes import contract_change_extract
+from tapekit.operators.changes import CONTRACT_CHANGE_EXTRACT_SQL, contract_change_extract
 from tapekit.operators.reconcile import STAGE_FROM_FEED_SQL
 from tapekit.plans.stage import create_stage, read_stage, upsert_stage
 from tapekit.session import new_work_dir, unique_name
@@ -52,3 +52,7 @@ def stage_batch_upsert_job(spark: SparkSession, root: str, cut: dt.datetime | st
 STAGE_SQL = (f"SELECT feed_partition, feed_offset, orderid, contractid, contracthostid, soldto, soldamt, "
              f"soldpool, solddate, creationdate, nightlyupdate, cdc_field, modification_flg "
              f"FROM ({STAGE_FROM_FEED_SQL}) s")
+
+CHANGE_FEED_PUBLISH_SQL = f"""
+  SELECT ORDERID AS record_key, ORDERID, SOLDTO, SOLDAMT, SOLDPOOL, CDC_FIELD, MODIFICATION_FLG
+  FROM ({CONTRACT_CHANGE_EXTRACT_SQL}) x"""

@@ -15,6 +15,7 @@ STAGE_SQL = publish.STAGE_SQL
 @pytest.mark.parametrize("folder", ["small", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (publish.stage_batch_upsert_job, STAGE_SQL),
+    (publish.change_feed_publish_job, publish.CHANGE_FEED_PUBLISH_SQL),
     (st.stage_upsert_stream_job, STAGE_SQL),
     (st.feed_window_counts_job, st.FEED_WINDOW_COUNTS_SQL),
     (st.preload_stream_totals_job, st.PRELOAD_STREAM_TOTALS_SQL),
