@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapekit.operators.eligibility import client_eligibility
 from tapekit.operators.snapshots import day_pairs
 from tapekit.policy import EligibilityPolicy
 from tapekit.sources.dataset import read_table
@@ -154,6 +155,28 @@ def client_daily_metrics(tape: DataFrame, policy: EligibilityPolicy = Eligibilit
         "delinquent_spv", "defaulted_spv")
 
 
+def client_scorecard(tape: DataFrame, window_days: int = 30,
+                     policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+    """Each named client's latest snapshot day with its exposure, ratios and flag,
+    and how many of its snapshot days in the trailing ``window_days`` were eligible.
+
+    Works on per-client daily rows (one per day), so every window holds at
+    most one row per snapshot day of one client.
+    """
+    flags = client_eligibility(tape, policy).where(F.col("contracthostid").isNotNull())
+    metrics = client_daily_metrics(tape, policy).where(F.col("contracthostid").isNotNull())
+    daily = flags.join(metrics, ["as_of_date", "contracthostid"])
+    trailing = (Window.partitionBy("contracthostid").orderBy(F.unix_date("as_of_date"))
+                .rangeBetween(-(window_days - 1), 0))
+    scored = daily.select(
+        "*", F.count(F.lit(1)).over(trailing).alias("days_in_window"),
+        F.sum((F.col("spv_eligible") == "Yes").cast("long")).over(trailing).cast("bigint").alias("eligible_days"))
+    latest = Window.partitionBy("contracthostid").orderBy(F.col("as_of_date").desc())
+    return (scored.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+            .select("contracthostid", "as_of_date", "contracts", "total_spv", "spv_dq", "spv_default",
+                    "spv_eligible", "days_in_window", "eligible_days"))
+
+
 # Jobs over a data-set folder -------------------------------------------------
 
 def portfolio_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -191,6 +214,11 @@ def client_daily_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return client_daily_metrics(read_table(spark, root, "loan_tape"))
 
 
+def client_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-day scorecard per client with its 30-day eligibility record."""
+    return client_scorecard(read_table(spark, root, "loan_tape"))
+
+
 def sale_pool_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Sold contracts and amounts per day, buyer and pool."""
     return sale_pools(read_table(spark, root, "loan_tape"))
@@ -264,3 +292,37 @@ CLIENT_DAILY_METRICS_SQL = f"""
     COALESCE(SUM(balance), 0) AS total_balance, COALESCE(SUM(dq_spv), 0) AS delinquent_spv,
     COALESCE(SUM(default_spv), 0) AS defaulted_spv
   FROM ({_RISK_ROWS_SQL}) r GROUP BY 1, 2"""
+
+CLIENT_SCORECARD_SQL = f"""
+  WITH sums AS (
+    SELECT as_of_date, contracthostid,
+      COALESCE(SUM(CASE WHEN pcpddays > 30 AND pcpddays <= 150 AND upper(empstatus) <> 'DECEASED'
+                         AND bankrupttype IS NULL THEN spv END), 0) AS dq,
+      COALESCE(SUM(CASE WHEN pcpddays > 150 OR upper(empstatus) = 'DECEASED' OR bankrupttype IS NOT NULL
+                        THEN spv END), 0) AS dflt,
+      COALESCE(SUM(CASE WHEN pcpddays <= 150 AND upper(empstatus) <> 'DECEASED' AND bankrupttype IS NULL
+                        THEN spv END), 0) AS dq_total,
+      COALESCE(SUM(spv), 0) AS total
+    FROM loan_tape WHERE contracthostid IS NOT NULL GROUP BY 1, 2),
+  flags AS (
+    SELECT as_of_date, contracthostid,
+      CASE WHEN dq = 0 THEN 0.0 ELSE CAST(dq AS DOUBLE) / CAST(dq_total AS DOUBLE) END AS spv_dq,
+      CASE WHEN dflt = 0 THEN 0.0 ELSE CAST(dflt AS DOUBLE) / CAST(total AS DOUBLE) END AS spv_default
+    FROM sums),
+  flagged AS (
+    SELECT *, CASE WHEN contracthostid IN ('1040', '2260') OR spv_dq > 0.25 OR spv_default > 0.20
+                   THEN 'No' ELSE 'Yes' END AS spv_eligible FROM flags),
+  metrics AS (
+    SELECT as_of_date, contracthostid, CAST(COUNT(*) AS BIGINT) AS contracts, COALESCE(SUM(spv), 0) AS total_spv
+    FROM ({_RISK_ROWS_SQL}) r WHERE contracthostid IS NOT NULL GROUP BY 1, 2),
+  daily AS (
+    SELECT f.*, m.contracts, m.total_spv,
+      CAST(COUNT(*) OVER w AS BIGINT) AS days_in_window,
+      CAST(SUM(CASE WHEN f.spv_eligible = 'Yes' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS eligible_days,
+      row_number() OVER (PARTITION BY f.contracthostid ORDER BY f.as_of_date DESC) AS rn
+    FROM flagged f JOIN metrics m USING (as_of_date, contracthostid)
+    WINDOW w AS (PARTITION BY f.contracthostid ORDER BY CAST(f.as_of_date - DATE '1970-01-01' AS BIGINT)
+                 RANGE BETWEEN 29 PRECEDING AND CURRENT ROW))
+  SELECT contracthostid, as_of_date, contracts, total_spv, spv_dq, spv_default, spv_eligible, days_in_window,
+    eligible_days
+  FROM daily WHERE rn = 1"""

@@ -18,6 +18,7 @@ from tapekit.sources.dataset import read_table
     (pf.sale_pool_summary_job, pf.SALE_POOL_SUMMARY_SQL),
     (pf.vintage_delinquency_job, pf.VINTAGE_DELINQUENCY_SQL),
     (pf.client_daily_metrics_job, pf.CLIENT_DAILY_METRICS_SQL),
+    (pf.client_scorecard_job, pf.CLIENT_SCORECARD_SQL),
     (ck.snapshot_readiness_job, ck.SNAPSHOT_READINESS_SQL),
     (ck.freshness_sla_job, ck.FRESHNESS_SLA_SQL),
     (ck.table_row_counts_job, ck.TABLE_ROW_COUNTS_SQL),
