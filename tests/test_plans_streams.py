@@ -78,3 +78,21 @@ def test_csv_export_keeps_one_file_when_written_again(spark, small, scratch):
     assert len(data_files) == 1 and again.count() == first
     with open(os.path.join(target, data_files[0])) as fh:
         assert fh.readline().strip() == "orderid"
+
+
+def test_preload_totals_stream_counts_a_restaged_day_once(spark, small, scratch):
+    """Preloads arrive in two drops; the second stages an earlier day again (exact copies)."""
+    from tapekit.sources.warehouse import create_table
+    preloads = read_table(spark, small, "payment_preloads")
+    first_day = preloads.agg(F.min("imp_date")).first()[0]
+    folder = f"{scratch}/staging"
+    preloads.write.parquet(f"{folder}/drop=1")
+    create_table(spark, "preload_totals_restart", st.PRELOAD_TOTALS_SCHEMA, f"{scratch}/totals",
+                 partition_by=("imp_date",))
+    for drop in (1, 2):
+        if drop == 2:
+            preloads.where(F.col("imp_date") == F.lit(first_day)).write.parquet(f"{folder}/drop=2")
+        stream = spark.readStream.schema(preloads.schema).option("recursiveFileLookup", "true").parquet(folder)
+        st.start_preload_totals(spark, stream, "preload_totals_restart", f"{scratch}/ckpt").awaitTermination()
+    got = spark.table("preload_totals_restart").select("imp_date", "payments", "amount")
+    assert_same_rows(got, duck(small), st.PRELOAD_STREAM_TOTALS_SQL)
