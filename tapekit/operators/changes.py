@@ -276,11 +276,12 @@ SALE_FIELD_HISTORY_SQL = f"""
   WITH v AS (SELECT * FROM ({PARSED_FEED_SQL}) p WHERE orderid IS NOT NULL),
   o AS (SELECT *, lag(soldto) OVER w AS pt, lag(soldpool) OVER w AS pp, lag(soldamt) OVER w AS pa,
                row_number() OVER w AS rn
-        FROM v WINDOW w AS (PARTITION BY orderid ORDER BY cdc_field, feed_partition, feed_offset)),
+        FROM v WINDOW w AS (PARTITION BY orderid ORDER BY cdc_field NULLS FIRST, feed_partition, feed_offset)),
   s AS (SELECT * FROM o WHERE rn = 1 OR pt IS DISTINCT FROM soldto OR pp IS DISTINCT FROM soldpool
                           OR pa IS DISTINCT FROM soldamt)
   SELECT orderid, cdc_field AS valid_from,
-    lead(cdc_field) OVER (PARTITION BY orderid ORDER BY cdc_field, feed_partition, feed_offset) AS valid_to,
+    lead(cdc_field) OVER (PARTITION BY orderid ORDER BY cdc_field NULLS FIRST, feed_partition, feed_offset)
+      AS valid_to,
     soldto, soldpool, soldamt
   FROM s"""
 
