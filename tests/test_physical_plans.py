@@ -75,3 +75,29 @@ def test_flags_are_broadcast_not_the_tape_shuffled(spark, small):
     text = plan_text(eligibility.tape_with_eligibility_job(spark, small))
     assert "BroadcastHashJoin LeftOuter" in text
     assert "SortMergeJoin" not in text
+
+
+def test_broadcast_check_bounds_rows_and_width(spark):
+    from pyspark.sql import functions as F
+
+    from tapekit.functions.joins import broadcast_if_small, estimated_row_bytes
+    from tapekit.sources.warehouse import session_setting
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    narrow = spark.range(0, 50).withColumnRenamed("id", "k")
+    # Fifty text columns make each row about 2.4 kB by the estimate.
+    wide = narrow.select("k", *[F.lit("x").alias(f"c{i}") for i in range(50)])
+    assert estimated_row_bytes(wide.schema) > 50 * 40
+
+    hinted, rows = broadcast_if_small(narrow)
+    assert rows == 50
+    assert "BroadcastHashJoin" in plan_text(big.join(hinted, "k"))
+
+    with_rows_over, rows = broadcast_if_small(narrow, max_rows=49)
+    assert rows == 50
+    with_bytes_over, _ = broadcast_if_small(wide, max_bytes=50 * 1000)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "BroadcastHashJoin" not in plan_text(big.join(with_rows_over, "k"))
+        assert "BroadcastHashJoin" not in plan_text(big.join(with_bytes_over, "k"))
+        assert "BroadcastHashJoin" in plan_text(big.join(broadcast_if_small(wide)[0], "k"))
+
