@@ -69,12 +69,7 @@ def exposure_buckets(tape: DataFrame, policy: EligibilityPolicy = EligibilityPol
 
 def risk_ratios(tape: DataFrame, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
     """Delinquency ratio ``spv_dq`` and default ratio ``spv_default`` per day and client."""
-    buckets = exposure_buckets(tape, policy)
-    return buckets.select(
-        *KEYS,
-        guarded_ratio(F.col("spv_dq_amt"), F.col("spv_dq_total_amt")).alias("spv_dq"),
-        guarded_ratio(F.col("spv_default_amt"), F.col("spv_default_total_amt")).alias("spv_default"),
-    )
+    return risk_ratios_from(exposure_buckets(tape, policy)).drop("client_spv")
 
 
 def _flag_and_reason(policy: EligibilityPolicy) -> tuple[Column, Column]:
@@ -96,6 +91,50 @@ def client_eligibility(tape: DataFrame, policy: EligibilityPolicy = EligibilityP
         *KEYS, "spv_dq", "spv_default", flag.alias("spv_eligible"), reason.alias("reason"))
 
 
+def eligible_pool(tape: DataFrame, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+    """Per snapshot day, how the tape's spv splits between eligible and ineligible clients.
+
+    Columns: ``clients`` and ``eligible_clients`` (named clients), ``total_spv``
+    (every row, NULL client included), ``eligible_spv``, the ineligible spv by
+    reason (``excluded_spv``, ``delinquency_spv``, ``default_spv``,
+    ``both_spv``), ``unassigned_spv`` (rows with no client, which carry no
+    flag) and ``eligible_share`` = eligible / total spv (0 when eligible is 0).
+    Rows count as stored, as in the per-client flags, so the split adds up to
+    the client sums the flags were decided on.
+
+    Plan: the per-client sums (partial aggregate, one shuffle of small
+    partials) are flagged in place and rolled up by day: a second shuffle of
+    one row per client-day. The tape is read once and never shuffled whole.
+    """
+    flag, reason = _flag_and_reason(policy)
+    flagged = risk_ratios_from(exposure_buckets(tape, policy)).select(
+        "as_of_date", "contracthostid", "client_spv", flag.alias("flag"), reason.alias("reason"))
+    named = F.col("contracthostid").isNotNull()
+    spv = F.col("client_spv")
+
+    def spv_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, spv)), F.lit(0)).cast(MONEY_SUM)
+
+    by_day = flagged.groupBy("as_of_date").agg(
+        F.count(F.when(named, True)).alias("clients"),
+        F.count(F.when(named & (F.col("flag") == "Yes"), True)).alias("eligible_clients"),
+        spv_where(F.lit(True)).alias("total_spv"),
+        spv_where(named & (F.col("flag") == "Yes")).alias("eligible_spv"),
+        *[spv_where(named & (F.col("reason") == r)).alias(f"{r}_spv")
+          for r in ("excluded", "delinquency", "default", "both")],
+        spv_where(~named).alias("unassigned_spv"))
+    return by_day.withColumn("eligible_share", guarded_ratio(F.col("eligible_spv"), F.col("total_spv")))
+
+
+def risk_ratios_from(buckets: DataFrame) -> DataFrame:
+    """Ratios over already-summed buckets, keeping the client's total spv as ``client_spv``."""
+    return buckets.select(
+        *KEYS, F.col("spv_default_total_amt").alias("client_spv"),
+        guarded_ratio(F.col("spv_dq_amt"), F.col("spv_dq_total_amt")).alias("spv_dq"),
+        guarded_ratio(F.col("spv_default_amt"), F.col("spv_default_total_amt")).alias("spv_default"),
+    )
+
+
 def with_eligibility(spark: SparkSession, tape: DataFrame,
                      policy: EligibilityPolicy = EligibilityPolicy(),
                      broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -209,6 +248,11 @@ def eligibility_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return eligibility_changes(read_table(spark, root, "loan_tape"))
 
 
+def eligible_pool_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible and ineligible spv per snapshot day over the whole tape."""
+    return eligible_pool(read_table(spark, root, "loan_tape"))
+
+
 def tape_with_eligibility_job(spark: SparkSession, root: str,
                               view_name: str = "tape_with_eligibility") -> DataFrame:
     """Publish the tape with eligibility as a view and show its report columns."""
@@ -250,6 +294,30 @@ _FLAGS_SQL = f"""
 CLIENT_EXPOSURE_BUCKETS_SQL = _BUCKET_SUMS_SQL
 CLIENT_RISK_RATIOS_SQL = _RATIOS_SQL
 CLIENT_ELIGIBILITY_SQL = f"SELECT as_of_date, contracthostid, spv_eligible FROM ({_FLAGS_SQL}) f"
+ELIGIBLE_POOL_DAILY_SQL = f"""
+  SELECT f.as_of_date,
+    COUNT(f.contracthostid) AS clients,
+    COUNT(CASE WHEN f.contracthostid IS NOT NULL AND f.spv_eligible = 'Yes' THEN 1 END) AS eligible_clients,
+    COALESCE(SUM(b.spv_default_total_amt), 0) AS total_spv,
+    COALESCE(SUM(CASE WHEN f.contracthostid IS NOT NULL AND f.spv_eligible = 'Yes'
+                      THEN b.spv_default_total_amt END), 0) AS eligible_spv,
+    COALESCE(SUM(CASE WHEN f.contracthostid IS NOT NULL AND f.reason = 'excluded'
+                      THEN b.spv_default_total_amt END), 0) AS excluded_spv,
+    COALESCE(SUM(CASE WHEN f.contracthostid IS NOT NULL AND f.reason = 'delinquency'
+                      THEN b.spv_default_total_amt END), 0) AS delinquency_spv,
+    COALESCE(SUM(CASE WHEN f.contracthostid IS NOT NULL AND f.reason = 'default'
+                      THEN b.spv_default_total_amt END), 0) AS default_spv,
+    COALESCE(SUM(CASE WHEN f.contracthostid IS NOT NULL AND f.reason = 'both'
+                      THEN b.spv_default_total_amt END), 0) AS both_spv,
+    COALESCE(SUM(CASE WHEN f.contracthostid IS NULL THEN b.spv_default_total_amt END), 0) AS unassigned_spv,
+    CASE WHEN COALESCE(SUM(CASE WHEN f.contracthostid IS NOT NULL AND f.spv_eligible = 'Yes'
+                                THEN b.spv_default_total_amt END), 0) = 0 THEN 0.0
+         ELSE CAST(SUM(CASE WHEN f.contracthostid IS NOT NULL AND f.spv_eligible = 'Yes'
+                            THEN b.spv_default_total_amt END) AS DOUBLE)
+              / CAST(SUM(b.spv_default_total_amt) AS DOUBLE) END AS eligible_share
+  FROM ({_FLAGS_SQL}) f JOIN ({_BUCKET_SUMS_SQL}) b
+    ON f.as_of_date = b.as_of_date AND f.contracthostid IS NOT DISTINCT FROM b.contracthostid
+  GROUP BY f.as_of_date"""
 ELIGIBILITY_REASONS_SQL = (f"SELECT as_of_date, contracthostid, spv_dq, spv_default, spv_eligible, "
                            f"reason FROM ({_FLAGS_SQL}) f WHERE contracthostid IS NOT NULL")
 ELIGIBILITY_CHANGES_SQL = f"""

@@ -14,6 +14,7 @@ from tapekit.policy import TAPE_COLUMNS
     (el.client_exposure_buckets_job, el.CLIENT_EXPOSURE_BUCKETS_SQL),
     (el.client_risk_ratios_job, el.CLIENT_RISK_RATIOS_SQL),
     (el.client_eligibility_job, el.CLIENT_ELIGIBILITY_SQL),
+    (el.eligible_pool_daily_job, el.ELIGIBLE_POOL_DAILY_SQL),
     (el.eligibility_reasons_job, el.ELIGIBILITY_REASONS_SQL),
     (el.eligibility_changes_job, el.ELIGIBILITY_CHANGES_SQL),
     (el.tape_with_eligibility_job, el.TAPE_WITH_ELIGIBILITY_SQL),
@@ -56,6 +57,20 @@ def test_edge_rules(spark):
     }
 
 
+def test_eligible_pool_splits_every_client_once(spark):
+    (day,) = el.eligible_pool(_edge_tape(spark)).collect()
+    assert (day.clients, day.eligible_clients) == (11, 6)
+    assert day.total_spv == Decimal("1100.00")
+    assert day.eligible_spv == Decimal("500.00")
+    assert (day.excluded_spv, day.delinquency_spv, day.default_spv, day.both_spv) == (
+        Decimal("100.00"), Decimal("100.00"), Decimal("300.00"), Decimal("0.00"))
+    assert day.unassigned_spv == Decimal("100.00")
+    parts = (day.eligible_spv + day.excluded_spv + day.delinquency_spv + day.default_spv
+             + day.both_spv + day.unassigned_spv)
+    assert parts == day.total_spv
+    assert day.eligible_share == pytest.approx(500 / 1100)
+
+
 def test_with_eligibility_keeps_rows_and_nulls_null_client(spark):
     tape = _edge_tape(spark)
     out = el.with_eligibility(spark, tape)

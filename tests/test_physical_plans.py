@@ -13,6 +13,7 @@ from tapekit.operators import (changes, checks, eligibility, ledger, mirror, por
 READ_ONLY_JOBS = [
     eligibility.client_exposure_buckets_job, eligibility.client_risk_ratios_job,
     eligibility.client_eligibility_job, eligibility.eligibility_reasons_job, eligibility.eligibility_changes_job,
+    eligibility.eligible_pool_daily_job,
     ledger.account_transactions_job, ledger.collateral_transactions_job, ledger.offset_match_job,
     ledger.enrich_transactions_job, ledger.batch_deposit_totals_job, ledger.ledger_orphan_audit_job,
     reconcile.yesterdays_differences, reconcile.reconcile_three_way_job,
