@@ -91,3 +91,33 @@ def test_day_diff_matches_rules(spark, raw):
     got = {(r.as_of_date, r.prev_as_of_date, r.orderid, r.change_type)
            for r in sn.tape_day_diff(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == _diffs(rows)
+
+
+def _pool(rows):
+    """Per day: (total, eligible, unassigned) spv and the eligible client count, by brute force."""
+    flags = _flags(rows)
+    totals = defaultdict(Decimal)
+    for day, _, client, _, spv, *_ in rows:
+        totals[(day, client)] += spv if spv is not None else Decimal(0)
+    out = defaultdict(lambda: [Decimal(0), Decimal(0), Decimal(0), 0])
+    for (day, client), value in totals.items():
+        o = out[day]
+        o[0] += value
+        if client is None:
+            o[2] += value
+        elif flags[(day, client)] == "Yes":
+            o[1] += value
+            o[3] += 1
+    return {day: tuple(v) for day, v in out.items()}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=25))
+def test_eligible_pool_matches_rules(spark, raw):
+    rows = _tape_rows(raw)
+    result = el.eligible_pool(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = {r.as_of_date: (r.total_spv, r.eligible_spv, r.unassigned_spv, r.eligible_clients) for r in result}
+    assert got == _pool(rows)
+    for r in result:
+        assert (r.eligible_spv + r.excluded_spv + r.delinquency_spv + r.default_spv + r.both_spv
+                + r.unassigned_spv) == r.total_spv
