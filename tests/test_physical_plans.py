@@ -102,3 +102,14 @@ def test_broadcast_check_bounds_rows_and_width(spark):
         assert "BroadcastHashJoin" not in plan_text(big.join(with_bytes_over, "k"))
         assert "BroadcastHashJoin" in plan_text(big.join(broadcast_if_small(wide)[0], "k"))
 
+
+
+def test_eligible_pool_reads_the_tape_once_and_shuffles_only_partials(spark, small):
+    text = plan_text(eligibility.eligible_pool_daily_job(spark, small))
+    steps = [line.split("(")[0].strip(" +-:") for line in text.split("\n\n")[0].splitlines()[1:]]
+    assert steps.count("Scan parquet") == 1
+    assert steps.count("Exchange") == 2
+    # Reading the tree bottom-up, every shuffle comes straight after a partial aggregate.
+    for i, step in enumerate(steps):
+        if step == "Exchange":
+            assert steps[i + 1] == "HashAggregate"
