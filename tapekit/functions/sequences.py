@@ -44,9 +44,15 @@ def _split_hot(df: DataFrame, keys: list[str], hot_rows: int,
 
 
 def _chunked(hot: DataFrame, keys: list[str], order: list[str], hot_total: int, hot_rows: int) -> DataFrame:
-    """Hot-key rows range-partitioned on (key, order) into chunks of bounded size."""
+    """Hot-key rows range-partitioned on (key, order) into chunks of bounded size.
+
+    The chunks are written before anything reads them: range bounds are
+    sampled anew in every evaluation, so rows and chunk edges would otherwise
+    disagree about where a chunk ends.
+    """
     chunks = max(2, math.ceil(hot_total / hot_rows) * 2)
-    return hot.repartitionByRange(chunks, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    dealt = hot.repartitionByRange(chunks, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    return materialize(hot.sparkSession, dealt, "hot-chunks")
 
 
 def with_neighbours(df: DataFrame, keys: list[str], order: list[str], prev_cols: list[str] = (),

@@ -10,17 +10,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.functions.columns import change_time, ts_literal
+from tapekit.functions.columns import CHANGE_TIME_FLOOR, change_time, ts_literal
 from tapekit.functions.joins import broadcast_if_small
 from tapekit.functions.schema import best_fit_type
 from tapekit.functions.sequences import HOT_KEY_ROWS, with_neighbours, with_prior_max
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table, read_tables
 from tapekit.sources.feed import PARSED_COLUMNS, VERSION_ORDER, contract_versions, split_records
+from tapekit.sources.warehouse import written_folders
 
 # Amount fields that the published extract carries as doubles.
 EXTRACT_DOUBLE_FIELDS = (
@@ -92,22 +94,31 @@ def extract_since(source: DataFrame, mark: dt.datetime | str) -> DataFrame:
     return with_change_time(source).where(F.col("CDC_FIELD") >= ts_literal(mark))
 
 
-def incremental_extract(spark: SparkSession, source: DataFrame, mark: dt.datetime | str,
-                        target: str, mark_path: str) -> DataFrame:
-    """Write the contracts changed since ``mark``, then store the next mark.
+def stored_mark(spark: SparkSession, mark_path: str) -> dt.datetime | None:
+    """The greatest mark that earlier runs stored under ``mark_path``, if any."""
+    runs = written_folders(spark, mark_path)
+    micros = spark.read.parquet(*runs).agg(F.unix_micros(F.max("next_mark"))).first()[0] if runs else None
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
-    The next mark (greatest change time written) is stored only after the
-    extract is written, so a failed run re-reads from the old mark. Returns the
-    written extract with ``next_mark`` on every row.
+
+def incremental_extract(spark: SparkSession, source: DataFrame, target: str, mark_path: str,
+                        first_mark: dt.datetime | str = CHANGE_TIME_FLOOR) -> DataFrame:
+    """Write the contracts changed since the stored mark, then store the next one.
+
+    The first run starts from ``first_mark``. The next mark (greatest change
+    time written) is stored only after the extract is written, so a failed run
+    re-reads from the old mark; a run that finds no change keeps it. Every run
+    adds a small file and none is replaced, so a mark is never lost. Returns
+    the written extract with ``next_mark`` on every row.
     """
+    mark = stored_mark(spark, mark_path) or first_mark
     extract = extract_since(source, mark).select(
         "ORDERID", "CONTRACTID", "SOLDTO", "SOLDAMT", "SOLDPOOL", "CDC_FIELD")
     extract.write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target)
-    next_mark = written.agg(F.max("CDC_FIELD").alias("next_mark"))
-    next_mark.write.mode("overwrite").parquet(mark_path)
-    stored = spark.read.parquet(mark_path).first()[0]
-    return written.withColumn("next_mark", F.lit(stored).cast("timestamp"))
+    next_mark = written.agg(F.max("CDC_FIELD").alias("next_mark")).where("next_mark IS NOT NULL")
+    next_mark.write.parquet(f"{mark_path.rstrip('/')}/{uuid.uuid4().hex}")
+    return written.withColumn("next_mark", ts_literal(stored_mark(spark, mark_path) or first_mark))
 
 
 def first_deduction_dates(feed: DataFrame) -> DataFrame:
@@ -197,8 +208,8 @@ def incremental_contract_extract_job(spark: SparkSession, root: str,
                                      work_dir: str | None = None) -> DataFrame:
     """Contracts changed since ``mark``, written, with the next mark stored after."""
     base = work_dir or new_work_dir(spark, "incremental-extract")
-    return incremental_extract(spark, read_table(spark, root, "contract_source"), mark,
-                               f"{base}/extract", f"{base}/mark")
+    return incremental_extract(spark, read_table(spark, root, "contract_source"), f"{base}/extract",
+                               f"{base}/mark", first_mark=mark)
 
 
 def first_deduction_date_job(spark: SparkSession, root: str) -> DataFrame:

@@ -140,16 +140,19 @@ def with_eligibility(spark: SparkSession, tape: DataFrame,
                      broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every tape row, repeats kept, plus its client's ``spv_eligible`` for that day.
 
-    Rows with a NULL client get a NULL flag. The flags (one row per client and
-    day) are written once and broadcast after a size check.
+    Rows with a NULL client get a NULL flag. Only the client-days that are not
+    eligible are written and, after a size check, broadcast: every other named
+    client is eligible.
     """
-    flags = client_eligibility(tape, policy).where(F.col("contracthostid").isNotNull())
+    flags = client_eligibility(tape, policy).where("contracthostid IS NOT NULL AND spv_eligible <> 'Yes'")
     flags = materialize(spark, flags.select(*KEYS, "spv_eligible"), "client-flags")
     flags, _ = broadcast_if_small(flags, broadcast_max_rows)
     t, c = tape.alias("t"), flags.alias("c")
     joined = t.join(c, (F.col("t.as_of_date") == F.col("c.as_of_date"))
                     & (F.col("t.contracthostid") == F.col("c.contracthostid")), "left")
-    return joined.select(*[F.col(f"t.{name}") for name in tape.columns], F.col("c.spv_eligible"))
+    return joined.select(*[F.col(f"t.{name}") for name in tape.columns],
+                         F.when(F.col("t.contracthostid").isNotNull(), F.coalesce("c.spv_eligible", F.lit("Yes")))
+                         .alias("spv_eligible"))
 
 
 def eligibility_changes(tape: DataFrame, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:

@@ -154,9 +154,9 @@ def cash_transactions(accounts: DataFrame, transactions: DataFrame, codes: DataF
     keep = (((F.col("c.financial_classificiation") == rules.payments_class)
              & (F.col("c.tc_balance_affected1") != rules.balance_not_affected))
             | (F.col("t.transaction_code") == rules.always_cash_code))
-    payments = (t.join(a, F.col("t.acctrefno") == F.col("a.acctrefno"))
-                .join(c, F.col("t.transaction_code") == F.col("c.transaction_code"), "left")
-                .where(keep))
+    # The small code table decides which rows stay, before anything is shuffled.
+    payments = (t.join(c, F.col("t.transaction_code") == F.col("c.transaction_code"), "left").where(keep)
+                .join(a, F.col("t.acctrefno") == F.col("a.acctrefno")))
     g = gl_postings.select(F.col("transrefno").alias("gl_transrefno"), "transcode",
                            "gl_credit_string", "gl_debit_string").alias("g")
     b = small_batches.alias("b")

@@ -20,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapekit.functions.joins import materialize
 from tapekit.operators.portfolio import delinquency_state
 from tapekit.policy import EligibilityPolicy
 from tapekit.sources.dataset import read_table
@@ -80,10 +81,14 @@ class PropensityModel:
 
 def train_default_model(tape: DataFrame, horizon_days: int = 7, holdout_days: int = 7,
                         policy: EligibilityPolicy = EligibilityPolicy()) -> PropensityModel:
-    """Train on earlier days, measure the area under ROC on the last labelled days."""
-    data = labelled(contract_features(tape, policy), horizon_days)
+    """Train on earlier days, measure the area under ROC on the last labelled days.
+
+    A label looks ``horizon_days`` ahead, so as many days between the two
+    parts are left out: no training label has seen a held-out day.
+    """
+    data = materialize(tape.sparkSession, labelled(contract_features(tape, policy), horizon_days), "labelled-days")
     split_day = data.agg(F.max("as_of_date")).first()[0] - dt.timedelta(days=holdout_days)
-    train = data.where(F.col("as_of_date") <= F.lit(split_day))
+    train = data.where(F.col("as_of_date") <= F.lit(split_day - dt.timedelta(days=horizon_days)))
     holdout = data.where(F.col("as_of_date") > F.lit(split_day))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),

@@ -185,7 +185,7 @@ def preview_limit_job(spark: SparkSession, root: str, day: dt.date | str = "2026
 
 def monthly_tape_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """Month-end tape, one row per contract and month end."""
-    return monthly_snapshot(read_table(spark, root, "loan_tape")).select(*TAPE_REPORT_COLUMNS)
+    return monthly_snapshot(read_table(spark, root, "loan_tape").select(*TAPE_REPORT_COLUMNS))
 
 
 def tape_day_diff_job(spark: SparkSession, root: str) -> DataFrame:

@@ -39,11 +39,11 @@ def stage_batch_upsert_job(spark: SparkSession, root: str, cut: dt.datetime | st
                            buckets: int = 16) -> DataFrame:
     """Stage the feed before ``cut``, then upsert the later records as one batch."""
     table = unique_name("contract_stage")
-    create_stage(spark, table, new_work_dir(spark, table))
+    create_stage(spark, table, new_work_dir(spark, table), buckets)
     versions = contract_versions(read_table(spark, root, "contract_feed"))
     cut_ts = ts_literal(cut)
-    upsert_stage(spark, table, versions.where(F.col("record_ts") < cut_ts), buckets)
-    upsert_stage(spark, table, versions.where(F.col("record_ts") >= cut_ts), buckets)
+    upsert_stage(spark, table, versions.where(F.col("record_ts") < cut_ts))
+    upsert_stage(spark, table, versions.where(F.col("record_ts") >= cut_ts))
     return read_stage(spark, table)
 
 

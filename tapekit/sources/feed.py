@@ -15,23 +15,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
 
 RECORD_ID = ("topic", "feed_partition", "feed_offset")
-CORRUPT = "_corrupt_record"
 
-# Declared schema of a payload; numbers are parsed exactly before rounding.
+# The payload fields that are used; numbers are parsed exactly before rounding.
+# Others are not declared, so their values cannot spoil a record.
 PAYLOAD_SCHEMA = StructType([
     StructField("ORDERID", StringType()), StructField("CONTRACTID", StringType()),
-    StructField("CONTRACTHOSTID", StringType()), StructField("LAUNCH_TYPE", StringType()),
+    StructField("CONTRACTHOSTID", StringType()),
     StructField("SOLDTO", StringType()), StructField("SOLDAMT", DecimalType(38, 10)),
     StructField("SOLDDATE", LongType()), StructField("SOLDPOOL", StringType()),
     StructField("CREATIONDATE", LongType()), StructField("NIGHTLYUPDATE", LongType()),
-    StructField("ORIGINAL", DoubleType()), StructField("BALANCE", DoubleType()),
-    StructField("PCPDAMT", DoubleType()), StructField("CONTRACTVERSION", IntegerType()),
     StructField("CDC_FIELD", LongType()), StructField("FIRST_DED_DATE", LongType()),
-    StructField("MODIFICATION_FLG", StringType()), StructField(CORRUPT, StringType()),
+    StructField("MODIFICATION_FLG", StringType()),
 ])
 
 # Columns of a parsed record, in output order.
@@ -58,16 +55,20 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 
 
 def parse_payloads(feed: DataFrame) -> DataFrame:
-    """Add the parsed payload ``p`` and flags ``tombstone`` and ``bad_payload``."""
-    p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    is_object = F.ltrim(F.col("payload")).startswith("{") & F.rtrim(F.col("payload")).endswith("}")
-    parsed = feed.withColumn("p", p)
+    """Add the parsed payload ``p`` and flags ``tombstone`` and ``bad_payload``.
+
+    The payload is read as the only element of a JSON array: text after the
+    object, a second object or an object cut short then makes it invalid.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), ArrayType(PAYLOAD_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    is_object = F.col("payload").rlike(r"^\s*\{") & (F.size("_listed") == 1)
+    parsed = feed.withColumn("_listed", listed).withColumn("p", F.get("_listed", F.lit(0)))
     return parsed.withColumns({
         "tombstone": F.col("payload").isNull(),
         "bad_payload": F.col("payload").isNotNull()
-        & (~is_object | F.col("p").isNull() | F.col(f"p.{CORRUPT}").isNotNull()),
-    })
+        & (~F.coalesce(is_object, F.lit(False)) | F.col("p").isNull()),
+    }).drop("_listed")
 
 
 def payload_columns() -> list[Column]:

@@ -71,6 +71,26 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None
         align_to_table(spark, df, table).write.insertInto(table, overwrite=True)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def written_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The folders under ``parent`` that a Spark write has completed."""
+    path, files = _hadoop_path(spark, parent)
+    if not files.exists(path):
+        return []
+    found = [status.getPath().toString() for status in files.listStatus(path)]
+    return [f for f in found if files.exists(_hadoop_path(spark, f"{f}/_SUCCESS")[0])]
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling function wrote itself."""
+    path, files = _hadoop_path(spark, folder)
+    files.delete(path, True)
+
+
 def create_table(spark: SparkSession, name: str, schema: StructType | str, location: str,
                  partition_by: tuple[str, ...] = ()) -> None:
     """Create an empty external Parquet table with ``schema`` (or DDL text) at ``location``."""
@@ -204,17 +224,15 @@ def backup_partition(spark: SparkSession, table: str, column: str, day: dt.date
     return spark.table(backup_table)
 
 
-def export_csv(df: DataFrame, path: str, max_rows: int = 5_000_000) -> int:
+def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as exactly one CSV file with a header, replacing earlier output.
 
-    A single file is written by a single task, so this is for small results
-    such as key lists; more than ``max_rows`` rows is refused. Returns the rows
-    written.
+    One task writes the file: it streams the rows through Spark's external
+    sort, so a long list takes time and scratch disk but no memory. Returns
+    the rows written.
     """
     kept, rows = pin(df)
     try:
-        if rows > max_rows:
-            raise ValueError(f"{rows} rows is too many for a single CSV file (limit {max_rows})")
         (kept.repartition(1).sortWithinPartitions(*kept.columns)
              .write.mode("overwrite").option("header", "true").csv(path))
     finally:

@@ -3,14 +3,17 @@
 * The staging stream upserts each micro-batch into the bucketed staging
   table (see ``tapekit.plans.stage``); its state is the table itself, so it
   needs no watermark and late old versions simply lose.
-* The counting streams de-duplicate records inside a watermark (redelivered
-  copies share their event time), aggregate with Spark's state store, and
-  merge each batch's updated groups into a result table partitioned by day,
-  rewriting only the days a batch touched.
+* The counting streams keep the identity of every record in a table, in one
+  partition per day and micro-batch. A batch adds its records, and the days it
+  touches are counted again from the distinct identities. Records may arrive
+  any time late and any number of times, and replaying a batch changes nothing.
+  A result table belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,50 +22,52 @@ from tapekit.functions.joins import pin
 from tapekit.plans.stage import create_stage, read_stage, upsert_stage
 from tapekit.session import new_work_dir, unique_name
 from tapekit.sources.dataset import stream_table
-from tapekit.sources.feed import contract_versions
+from tapekit.sources.feed import RECORD_ID, contract_versions
 from tapekit.sources.warehouse import create_table, overwrite_partitions
 
 WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, records bigint, window_day date")
 PRELOAD_TOTALS_SCHEMA = (
     "payments bigint, amount decimal(28,2), imp_date date")
+# Identities of the records counted so far, beside the result table.
+_RECORDS = "_records"
+RECORDS_SCHEMA = (
+    "topic string, feed_partition int, feed_offset bigint, record_ts timestamp, window_day date, batch_id bigint")
+PAYMENTS_SCHEMA = "payment_ref string, preloads decimal(18,2), imp_date date, batch_id bigint"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
-         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint))
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
+         processing_time: str | None = None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def _merge_by_day(spark: SparkSession, table: str, batch: DataFrame, day_col: str, keys: list[str]) -> None:
-    """Replace the batch's groups in ``table``, rewriting only the days it touches.
-
-    The micro-batch is kept while it is used three times, so its stateful
-    aggregation runs once. Replaying a batch writes the same rows again.
-    """
-    kept_batch, rows = pin(batch)
+def _recount(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, day: str, identity: list[str],
+             totals: Callable[[DataFrame], DataFrame]) -> None:
+    """Record a batch's identities, then rewrite the totals of the days it touches."""
+    known = f"{table}{_RECORDS}"
+    kept, rows = pin(batch.dropDuplicates(identity).withColumn("batch_id", F.lit(batch_id).cast("long")))
     try:
         if rows == 0:
             return
+        overwrite_partitions(spark, kept, known)
         # One row per touched day: bounded by the days in a micro-batch.
-        days = F.broadcast(kept_batch.select(day_col).distinct())
-        current = spark.table(table).join(days, day_col, "left_semi")
-        kept = current.join(kept_batch.select(*keys), keys, "left_anti")
-        overwrite_partitions(spark, kept.unionByName(kept_batch), table)
+        days = F.broadcast(kept.select(day).distinct())
+        records = spark.table(known).join(days, day, "left_semi").dropDuplicates(identity)
+        overwrite_partitions(spark, totals(records), table)
     finally:
-        kept_batch.unpersist()
+        kept.unpersist()
 
 
 # Contract staging -------------------------------------------------------------
 
 def start_stage_stream(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str,
-                       buckets: int = 16, available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Keep the newest version of each contract from a feed stream in ``table``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_stage(batch.sparkSession, table, contract_versions(batch), buckets)
+        upsert_stage(batch.sparkSession, table, contract_versions(batch))
     return _run(feed, apply, checkpoint, available_now=available_now)
 
 
@@ -71,40 +76,46 @@ def stage_upsert_stream_job(spark: SparkSession, root: str, work_dir: str | None
     """Stream the whole change feed into a new staging table; restart once to show no double apply."""
     base = work_dir or new_work_dir(spark, "stage-stream")
     table = unique_name("contract_stage_stream")
-    create_stage(spark, table, f"{base}/table")
+    create_stage(spark, table, f"{base}/table", buckets)
     for _ in range(2):
         start_stage_stream(spark, stream_table(spark, root, "contract_feed"), table,
-                           f"{base}/checkpoint", buckets).awaitTermination()
+                           f"{base}/checkpoint").awaitTermination()
     return read_stage(spark, table)
 
 
 # Feed arrivals per window ---------------------------------------------------------
 
-def window_counts(feed: DataFrame, window: str = "15 minutes", watermark: str = "1 day") -> DataFrame:
-    """Distinct records per tumbling arrival window (aligned to 00:00 UTC)."""
-    win = F.window("record_ts", window)
-    return (feed.withWatermark("record_ts", watermark)
-            .dropDuplicatesWithinWatermark(["topic", "feed_partition", "feed_offset"])
-            .groupBy(win.alias("w")).agg(F.count(F.lit(1)).alias("records"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records",
-                    F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86_400).cast("int"))
-                    .alias("window_day")))
+def create_window_counts(spark: SparkSession, table: str, location: str) -> None:
+    """Create the empty result table of :func:`start_window_counts` and its table of records."""
+    create_table(spark, table, WINDOW_SCHEMA, f"{location}/counts", partition_by=("window_day",))
+    create_table(spark, f"{table}{_RECORDS}", RECORDS_SCHEMA, f"{location}/records",
+                 partition_by=("window_day", "batch_id"))
+
+
+def window_counts(records: DataFrame, window: str = "15 minutes") -> DataFrame:
+    """Records per tumbling arrival window (aligned to 00:00 UTC)."""
+    return records.groupBy("window_day", F.window("record_ts", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("records")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "window_day")
 
 
 def start_window_counts(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str,
-                        window: str = "15 minutes", watermark: str = "1 day",
-                        available_now: bool = True) -> StreamingQuery:
-    """Maintain per-window record counts of a feed stream in ``table``."""
+                        window: str = "15 minutes", available_now: bool = True) -> StreamingQuery:
+    """Maintain per-window record counts of a feed stream; ``window`` divides a day."""
+    arrivals = feed.select("topic", "feed_partition", "feed_offset", "record_ts", F.date_from_unix_date(
+        F.floor(F.unix_seconds("record_ts") / 86_400).cast("int")).alias("window_day"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_day(batch.sparkSession, table, batch, "window_day", ["window_start"])
-    return _run(window_counts(feed, window, watermark), apply, checkpoint, "update", available_now)
+        _recount(batch.sparkSession, table, batch, batch_id, "window_day", list(RECORD_ID),
+                 lambda records: window_counts(records, window))
+    return _run(arrivals, apply, checkpoint, available_now=available_now)
 
 
 def feed_window_counts_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Count change records per 15-minute window from the feed stream; restart once."""
     base = work_dir or new_work_dir(spark, "feed-windows")
     table = unique_name("feed_window_counts")
-    create_table(spark, table, WINDOW_SCHEMA, f"{base}/table", partition_by=("window_day",))
+    create_window_counts(spark, table, f"{base}/table")
     for _ in range(2):
         start_window_counts(spark, stream_table(spark, root, "contract_feed"), table,
                             f"{base}/checkpoint").awaitTermination()
@@ -113,28 +124,33 @@ def feed_window_counts_job(spark: SparkSession, root: str, work_dir: str | None
 
 # Preload totals per import date --------------------------------------------------
 
-def preload_totals(preloads: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Distinct payments and their amount per import date; copies count once."""
-    return (preloads.withWatermark("received_ts", watermark)
-            .dropDuplicatesWithinWatermark(["payment_ref"])
-            .groupBy("imp_date").agg(F.count(F.lit(1)).alias("payments"),
-                                     F.coalesce(F.sum("preloads"), F.lit(0)).cast("decimal(28,2)")
-                                     .alias("amount")))
+def create_preload_totals(spark: SparkSession, table: str, location: str) -> None:
+    """Create the empty result table of :func:`start_preload_totals` and its table of payments."""
+    create_table(spark, table, PRELOAD_TOTALS_SCHEMA, f"{location}/totals", partition_by=("imp_date",))
+    create_table(spark, f"{table}{_RECORDS}", PAYMENTS_SCHEMA, f"{location}/payments",
+                 partition_by=("imp_date", "batch_id"))
+
+
+def preload_totals(payments: DataFrame) -> DataFrame:
+    """Payments and their amount per import date."""
+    return payments.groupBy("imp_date").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum("preloads"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
 
 
 def start_preload_totals(spark: SparkSession, preloads: DataFrame, table: str, checkpoint: str,
-                         watermark: str = "7 days", available_now: bool = True) -> StreamingQuery:
-    """Maintain per-import-date preload totals of a stream in ``table``."""
+                         available_now: bool = True) -> StreamingQuery:
+    """Maintain per-import-date preload totals of a stream in ``table``; copies count once."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_day(batch.sparkSession, table, batch, "imp_date", ["imp_date"])
-    return _run(preload_totals(preloads, watermark), apply, checkpoint, "update", available_now)
+        _recount(batch.sparkSession, table, batch, batch_id, "imp_date", ["payment_ref"], preload_totals)
+    return _run(preloads.select("payment_ref", "preloads", "imp_date"), apply, checkpoint, available_now=available_now)
 
 
 def preload_stream_totals_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Stream the preload staging into per-day totals; restart once to show no double count."""
     base = work_dir or new_work_dir(spark, "preload-totals")
     table = unique_name("preload_stream_totals")
-    create_table(spark, table, PRELOAD_TOTALS_SCHEMA, f"{base}/table", partition_by=("imp_date",))
+    create_preload_totals(spark, table, f"{base}/table")
     for _ in range(2):
         start_preload_totals(spark, stream_table(spark, root, "payment_preloads"), table,
                              f"{base}/checkpoint").awaitTermination()

@@ -7,6 +7,7 @@ from support import assert_same_rows, duck
 from tapekit.plans import exports, publish, stage
 from tapekit.sources.dataset import read_table
 from tapekit.sources.feed import contract_versions
+from tapekit.sources.warehouse import replace_table
 from tapekit.streaming import jobs as st
 
 STAGE_SQL = publish.STAGE_SQL
@@ -43,9 +44,9 @@ def test_upsert_order_and_replay_do_not_matter(spark, odd, scratch):
     results = []
     for order in ([0, 1, 2], [2, 1, 0], [1, 1, 0, 2, 2]):
         name = f"stage_order_{len(results)}"
-        stage.create_stage(spark, name, f"{scratch}/{name}")
+        stage.create_stage(spark, name, f"{scratch}/{name}", buckets=4)
         for i in order:
-            stage.upsert_stage(spark, name, parts[i], buckets=4)
+            stage.upsert_stage(spark, name, parts[i])
         results.append(stage.read_stage(spark, name))
     for other in results[1:]:
         assert results[0].exceptAll(other).count() == 0 and other.exceptAll(results[0]).count() == 0
@@ -57,14 +58,14 @@ def test_stream_restart_with_new_files_equals_batch(spark, small, scratch):
     cut = F.lit(dt.datetime(2026, 9, 25, tzinfo=dt.timezone.utc))
     folder = f"{scratch}/feed"
     feed.where(F.col("record_ts") < cut).write.parquet(f"{folder}/contract_feed.parquet/drop=1")
-    stage.create_stage(spark, "stage_restart", f"{scratch}/stage")
+    stage.create_stage(spark, "stage_restart", f"{scratch}/stage", buckets=4)
     schema = feed.schema
     for drop in (1, 2):
         if drop == 2:
             feed.where(F.col("record_ts") >= cut).write.parquet(f"{folder}/contract_feed.parquet/drop=2")
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(
             f"{folder}/contract_feed.parquet")
-        st.start_stage_stream(spark, stream, "stage_restart", f"{scratch}/ckpt", buckets=4).awaitTermination()
+        st.start_stage_stream(spark, stream, "stage_restart", f"{scratch}/ckpt").awaitTermination()
     got = stage.read_stage(spark, "stage_restart")
     assert_same_rows(got, duck(small), STAGE_SQL)
 
@@ -82,13 +83,11 @@ def test_csv_export_keeps_one_file_when_written_again(spark, small, scratch):
 
 def test_preload_totals_stream_counts_a_restaged_day_once(spark, small, scratch):
     """Preloads arrive in two drops; the second stages an earlier day again (exact copies)."""
-    from tapekit.sources.warehouse import create_table
     preloads = read_table(spark, small, "payment_preloads")
     first_day = preloads.agg(F.min("imp_date")).first()[0]
     folder = f"{scratch}/staging"
     preloads.write.parquet(f"{folder}/drop=1")
-    create_table(spark, "preload_totals_restart", st.PRELOAD_TOTALS_SCHEMA, f"{scratch}/totals",
-                 partition_by=("imp_date",))
+    st.create_preload_totals(spark, "preload_totals_restart", f"{scratch}/totals")
     for drop in (1, 2):
         if drop == 2:
             preloads.where(F.col("imp_date") == F.lit(first_day)).write.parquet(f"{folder}/drop=2")
@@ -96,3 +95,36 @@ def test_preload_totals_stream_counts_a_restaged_day_once(spark, small, scratch)
         st.start_preload_totals(spark, stream, "preload_totals_restart", f"{scratch}/ckpt").awaitTermination()
     got = spark.table("preload_totals_restart").select("imp_date", "payments", "amount")
     assert_same_rows(got, duck(small), st.PRELOAD_STREAM_TOTALS_SQL)
+
+
+def test_interrupted_upsert_loses_no_contract(spark, small, scratch, monkeypatch):
+    """The overwrite fails after removing the old files; the next upsert restores their contracts."""
+    versions = contract_versions(read_table(spark, small, "contract_feed"))
+    stage.create_stage(spark, "stage_crash", f"{scratch}/stage", buckets=4)
+    stage.upsert_stage(spark, "stage_crash", versions)
+    before = stage.read_stage(spark, "stage_crash").count()
+
+    def fail(session, rows, table):
+        replace_table(session, session.createDataFrame([], rows.schema), table)
+        raise OSError("made up for the test")
+    with monkeypatch.context() as patch:
+        patch.setattr(stage, "overwrite_partitions", fail)
+        with pytest.raises(OSError):
+            stage.upsert_stage(spark, "stage_crash", versions)
+    stage.upsert_stage(spark, "stage_crash", versions.limit(1))
+    assert stage.read_stage(spark, "stage_crash").count() == before
+    assert_same_rows(stage.read_stage(spark, "stage_crash"), duck(small), STAGE_SQL)
+
+
+def test_records_older_than_all_before_are_counted(spark, small, scratch):
+    """The oldest third of the feed arrives last, after a restart, and part of it twice."""
+    feed = read_table(spark, small, "contract_feed")
+    cut = F.lit(feed.selectExpr("percentile_approx(record_ts, 0.3)").first()[0])
+    folder = f"{scratch}/late"
+    st.create_window_counts(spark, "late_windows", f"{scratch}/tables")
+    for rows in (feed.where(F.col("record_ts") >= cut), feed.where(F.col("record_ts") < cut), feed.limit(20)):
+        rows.write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(feed.schema).parquet(folder)
+        st.start_window_counts(spark, stream, "late_windows", f"{scratch}/ckpt").awaitTermination()
+    got = spark.table("late_windows").select("window_start", "window_end", "records")
+    assert_same_rows(got, duck(small), st.FEED_WINDOW_COUNTS_SQL)

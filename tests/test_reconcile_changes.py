@@ -2,10 +2,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import assert_same_rows, duck
 from tapekit.operators import changes as ch
 from tapekit.operators import reconcile as rc
+from tapekit.sources.dataset import read_table
+from tapekit.sources.feed import split_records
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -79,15 +82,33 @@ def test_bad_payloads_are_quarantined(spark, scratch):
     assert quarantined == [2, 4]
 
 
-def test_incremental_extracts_lose_nothing(spark, small, scratch):
-    from tapekit.sources.dataset import read_table
-    source = read_table(spark, small, "contract_source")
-    first = ch.incremental_extract(spark, source, "2001-01-01 00:00:00", scratch + "/e1", scratch + "/m1")
-    mark = first.first()["next_mark"]
-    second = ch.incremental_extract(spark, source, mark, scratch + "/e2", scratch + "/m2")
-    assert second.count() >= 1
-    assert {r.ORDERID for r in second.collect()} <= {r.ORDERID for r in first.collect()}
-    assert first.count() == source.count()
+def test_incremental_extracts_start_from_the_stored_mark(spark, small, scratch):
+    """Three runs, the second without a change: the third still finds what is new."""
+    source, marks = read_table(spark, small, "contract_source"), f"{scratch}/marks"
+    timed = ch.with_change_time(source)
+    cut = timed.selectExpr("percentile_approx(CDC_FIELD, 0.5)").first()[0]
+    old = timed.where(F.col("CDC_FIELD") <= F.lit(cut)).select(*source.columns)
+    first = ch.incremental_extract(spark, old, f"{scratch}/e1", marks)
+    empty = ch.incremental_extract(spark, source.limit(0), f"{scratch}/e2", marks)
+    assert first.count() == old.count() and empty.count() == 0
+    assert empty.columns == first.columns
+    third = ch.incremental_extract(spark, source, f"{scratch}/e3", marks)
+    assert third.count() == timed.where(F.col("CDC_FIELD") >= F.lit(cut)).count()
+    assert third.first()["next_mark"] == timed.agg(F.max("CDC_FIELD")).first()[0]
+
+
+@pytest.mark.parametrize("payload,valid", [
+    ('{"ORDERID": "1"}', True), ('\n {"ORDERID": "1"} \n', True), ('{"ORDERID": "1", "CONTRACTVERSION": 2.5}', True),
+    ('{"ORDERID": "1", "BALANCE": "none"}', True), ('{"ORDERID": "1"}{"ORDERID": "2"}', False),
+    ('{"ORDERID": "1"},{"ORDERID": "2"}', False), ('{"ORDERID": "1"} trailing}', False), ("{'ORDERID': '1'}", False),
+    ('{"ORDERID": "1"', False), ('[{"ORDERID": "1"}]', False), ("null", False), ("", False)])
+def test_a_payload_is_one_json_object(spark, payload, valid):
+    feed = spark.createDataFrame([("t", 0, 1, None, "1", payload)], "topic string, feed_partition int, feed_offset long, "
+                                 "record_ts timestamp, record_key string, payload string")
+    good, bad = split_records(feed)
+    assert (good.count(), bad.count()) == ((1, 0) if valid else (0, 1))
+    if valid:
+        assert good.first()["orderid"] == "1"
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])

@@ -38,3 +38,15 @@ def test_neighbours_and_prior_max_match_brute_force(spark):
         assert len(got) == len(rows)
         for r in got:
             assert (r.has_prev, r.prev_v, r.has_next, r.next_v, r.prior_max_v) == want[(r.k, r.o)], (hot_rows, r)
+
+
+def test_a_sampled_hot_key_equals_the_plain_window(spark):
+    """A key with enough rows that its range bounds are sampled, and a column only the rows need."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rows = spark.range(150_000).select(F.lit("hot").alias("k"), F.xxhash64("id").alias("o"), (F.col("id") % 7).alias("v"),
+                                       F.repeat(F.lit("x"), 20).alias("note"))
+    w = Window.partitionBy("k").orderBy("o")
+    want = rows.select("o", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n"))
+    got = with_neighbours(rows, ["k"], ["o"], prev_cols=["v"], next_cols=["v"], hot_rows=20_000)
+    assert got.select("o", F.col("prev_v").alias("p"), F.col("next_v").alias("n")).exceptAll(want).count() == 0
