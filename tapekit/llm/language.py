@@ -94,7 +94,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_ROWS, centroids: int
     table = sample_rows(known, "doc_id", sample, "lang").select("lang", "text").mapInArrow(
         _sample_vectors, "lang string, vector binary").toArrow().sort_by("lang")
     names = np.array(table["lang"].to_pylist(), object)
-    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float16).reshape(len(names), -1).astype(np.float32)
+    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
     if not len(names):
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(0), np.ones(DIMENSIONS, np.float32))
     idf = np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
