@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import broadcast_if_small, materialize
+from tapekit.llm.textbatch import raw_texts
 from tapekit.sources.dataset import read_table
 
 # Bytes of distinct content that one task holds in its table.
@@ -79,8 +80,8 @@ def _collapse(table_bytes: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, size = {}, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                size += _merge(table, (text or b"").lower(), doc_id, 1)
+            for doc_id, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
+                size += _merge(table, text.lower(), doc_id, 1)
                 if size > table_bytes:
                     yield from _rows(table)
                     table, size = {}, 0
@@ -93,7 +94,7 @@ def _settle(table_bytes: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, size, fits = {}, 0, True
         for batch in batches:
-            for content, keep_id, n in zip(*(column.to_pylist() for column in batch.columns)):
+            for content, keep_id, n in zip(raw_texts(batch.column(0)), *(c.to_pylist() for c in batch.columns[1:])):
                 if size > table_bytes and content not in table:
                     fits = False
                     yield from _rows(table, settled=False)
@@ -105,16 +106,16 @@ def _settle(table_bytes: int) -> Callable:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(1).cast(pa.binary()).to_pylist()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([hashlib.sha256((t or b"").lower()).hexdigest() for t in texts], pa.string())],
-            ["doc_id", "text_sha256"])
+        digests = [hashlib.sha256(text.lower()).hexdigest() for text in raw_texts(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.string())],
+                                         ["doc_id", "text_sha256"])
 
 
 def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
     """One row per distinct text: its SHA-256, the id that stays and the number of rows."""
     spark = docs.sparkSession
-    records = docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(_collapse(table_bytes), _COPIES)
+    records = docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(
+        _collapse(table_bytes // 4), _COPIES)
     buckets, depth, settled = int(spark.conf.get("spark.sql.shuffle.partitions")), 0, []
     while True:
         digit = F.xxhash64(F.lit(depth), "content")

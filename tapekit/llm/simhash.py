@@ -30,6 +30,7 @@ from xxhash import xxh64_digest
 from tapekit.functions.joins import materialize
 from tapekit.llm.exact_dedup import without_rows
 from tapekit.llm.graph import components
+from tapekit.llm.textbatch import raw_texts
 from tapekit.sources.dataset import read_table
 
 SHINGLE_WORDS = 3
@@ -74,8 +75,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprints(shingle_words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            prints = np.fromiter((fingerprint(t or b"", shingle_words) for t in texts), np.uint64, len(texts))
+            prints = np.fromiter((fingerprint(t, shingle_words) for t in raw_texts(batch.column(1))), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
     return run
 

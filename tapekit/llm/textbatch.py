@@ -52,11 +52,19 @@ class Texts:
         return begin, end, np.searchsorted(self.starts, begin, "right") - 1
 
 
+def raw_texts(column: pa.Array) -> Iterator[bytes]:
+    """The texts of a string column one by one, in UTF-8; a missing one is empty."""
+    for text in column.cast(pa.binary()):
+        yield text.as_py() or b""
+
+
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[Texts]:
     """Cut a string column into :class:`Texts`, in order, leaving no text out."""
     if not len(column):
         return
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
     _, offset_buffer, data_buffer = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(column) + 1, column.offset * 8)
     data = np.frombuffer(data_buffer or b"", np.uint8)

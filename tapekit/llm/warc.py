@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import broadcast_if_small, materialize
+from tapekit.llm.textbatch import raw_texts
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
 
@@ -57,10 +58,10 @@ def cut_payload(payload: bytes, chunk_bytes: int) -> Iterator[bytes]:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        payloads = [p or b"" for p in batch.column(1).cast(pa.binary()).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(map(len, payloads), pa.int64()),
-             pa.array([hashlib.sha1(p).digest() for p in payloads], pa.binary())], ["page_id", "size", "digest"])
+        known = [(len(payload), hashlib.sha1(payload).digest()) for payload in raw_texts(batch.column(1))]
+        sizes, digests = zip(*known) if known else ((), ())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
+                                         ["page_id", "size", "digest"])
 
 
 def _records(chunk_bytes: int, date: str) -> Callable:
