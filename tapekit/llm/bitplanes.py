@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tapekit.functions.joins import broadcast_if_small, materialize
 from tapekit.llm.tokens import encoder, load_spec
+from tapekit.llm.textbatch import map_texts
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
 
@@ -89,7 +90,7 @@ def write_tokens(docs: DataFrame, path: str, spec: str, end_id: int, bits: bool
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
-    ordered.mapInArrow(_encode(spec, end_id, bits, block_ids, row_ids), _FILE).write.parquet(path)
+    map_texts(ordered, _encode(spec, end_id, bits, block_ids, row_ids), _FILE).write.parquet(path)
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +127,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     starts = files.select("part", "row", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("n")).join(
         parts, "part").select("part", "row", (F.col("part_start") + F.col("n")).alias("row_start"))
     starts, _ = broadcast_if_small(materialize(spark, starts, "token-starts"))
-    return files.join(starts, ["part", "row"]).mapInArrow(
-        _decode, "doc_id long, start long, n_tokens long, ids binary")
+    return map_texts(files.join(starts, ["part", "row"]), _decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_files_job(spark: SparkSession, root: str) -> DataFrame:

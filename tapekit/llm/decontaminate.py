@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tapekit.functions.joins import materialize
 from tapekit.llm.exact_dedup import without_rows
-from tapekit.llm.textbatch import LOWER, slices, span_hashes
+from tapekit.llm.textbatch import LOWER, map_texts, slices, span_hashes
 from tapekit.sources.dataset import read_table
 
 MASKS = ("11111", "111011", "1101011")
@@ -159,7 +159,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_words: int =
     schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
     found = spark.createDataFrame([], schema)
     for index in _indexes(items, block_words):
-        found = found.union(texts.mapInArrow(_find(index, pa.int64()), schema))
+        found = found.union(map_texts(texts, _find(index, pa.int64()), schema))
     return found
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import broadcast_if_small, materialize
-from tapekit.llm.textbatch import raw_texts
+from tapekit.llm.textbatch import map_texts, raw_texts
 from tapekit.sources.dataset import read_table
 
 # Bytes of distinct content that one task holds in its table.
@@ -114,12 +114,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
     """One row per distinct text: its SHA-256, the id that stays and the number of rows."""
     spark = docs.sparkSession
-    records = docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(
-        _collapse(table_bytes // 4), _COPIES)
+    records = map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text")), _collapse(table_bytes // 4), _COPIES)
     buckets, depth, settled = int(spark.conf.get("spark.sql.shuffle.partitions")), 0, []
     while True:
         digit = F.xxhash64(F.lit(depth), "content")
-        level = materialize(spark, records.repartition(buckets, digit).mapInArrow(_settle(table_bytes), _BUCKET),
+        level = materialize(spark, map_texts(records.repartition(buckets, digit), _settle(table_bytes), _BUCKET),
                             f"copies-{depth}")
         settled.append(level.where("content IS NULL").select("text_sha256", "keep_id", "n"))
         records = level.where("content IS NOT NULL").select("content", "keep_id", "n")
@@ -134,8 +133,7 @@ def mark_copies(docs: DataFrame, **options) -> DataFrame:
     Only digests and ids meet in the join, which adaptive execution can split
     where one group is very large.
     """
-    members = docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(
-        _digests, "doc_id long, text_sha256 string")
+    members = map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text")), _digests, "doc_id long, text_sha256 string")
     return members.join(copy_groups(docs, **options), "text_sha256").select(
         "doc_id", "keep_id", F.col("n").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

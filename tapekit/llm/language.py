@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.llm.sampling import sample_rows
-from tapekit.llm.textbatch import LOWER, WORD_BYTES, Texts, slices
+from tapekit.llm.textbatch import LOWER, WORD_BYTES, Texts, map_texts, slices
 from tapekit.sources.dataset import read_table
 
 DIMENSIONS = 4096
@@ -91,8 +91,7 @@ def _sample_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn centroids from ``text`` and ``lang`` of a bounded sample of ``labelled`` (with ``doc_id``)."""
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    table = sample_rows(known, "doc_id", sample, "lang").select("lang", "text").mapInArrow(
-        _sample_vectors, "lang string, vector binary").toArrow().sort_by("lang")
+    table = map_texts(sample_rows(known, "doc_id", sample, "lang").select("lang", "text"), _sample_vectors, "lang string, vector binary").toArrow().sort_by("lang")
     names = np.array(table["lang"].to_pylist(), object)
     vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
     if not len(names):
@@ -140,8 +139,7 @@ def _identify(model: LanguageModel) -> Callable:
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score, rejected``: the nearest language and its cosine."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _identify(model), "doc_id long, lang_pred string, score double, rejected boolean")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _identify(model), "doc_id long, lang_pred string, score double, rejected boolean")
 
 
 def language_job(spark: SparkSession, root: str) -> DataFrame:

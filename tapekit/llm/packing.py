@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tapekit.functions.joins import materialize
 from tapekit.llm.tokens import encoder, load_spec
+from tapekit.llm.textbatch import map_texts
 from tapekit.sources.dataset import read_table
 
 CAPACITY = 2048
@@ -63,8 +64,7 @@ def cut_documents(docs: DataFrame, spec: str, end_id: int, capacity: int = CAPAC
 
     ``ids`` holds little-endian unsigned 32-bit integers; every document ends with ``end_id``.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _cut(spec, end_id, capacity), "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _cut(spec, end_id, capacity), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def match_sizes(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -141,7 +141,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, ranked_rows: int = RANKED_
     ranked = (dealt.withColumn("_in_group", F.row_number().over(within) - 1).join(firsts, ["length", "_group"])
               .select(*pieces.columns, (F.col("_first") + F.col("_in_group")).alias("_rank")))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(_places(match_sizes(counts, capacity)), f"{schema}, {_PLACE}")
+    return map_texts(ranked, _places(match_sizes(counts, capacity)), f"{schema}, {_PLACE}")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tapekit.functions.joins import materialize
 from tapekit.llm.exact_dedup import without_rows
 from tapekit.llm.sampling import sample_rows
-from tapekit.llm.textbatch import LOWER, WORD_BYTES, Texts, slices, span_hashes
+from tapekit.llm.textbatch import LOWER, WORD_BYTES, Texts, map_texts, slices, span_hashes
 from tapekit.sources.dataset import read_table
 
 WORD_FEATURES = 1 << 15
@@ -111,8 +111,7 @@ def fit_quality(labelled: DataFrame, metadata: tuple[str, ...] = (), sample: int
                 rounds: int = 8) -> QualityModel:
     """Fit on a bounded sample of ``labelled``: ``doc_id``, ``text``, ``quality`` (0 or 1) and the metadata."""
     chosen = sample_rows(labelled.where("quality IS NOT NULL"), "doc_id", sample)
-    table = chosen.select(F.col("quality").cast("int"), "text", *[F.col(m).cast("double") for m in metadata]).mapInArrow(
-        _sample_features, "quality int, found binary, values binary").toArrow()
+    table = map_texts(chosen.select(F.col("quality").cast("int"), "text", *[F.col(m).cast("double") for m in metadata]), _sample_features, "quality int, found binary, values binary").toArrow()
     table = table.sort_by([("quality", "ascending"), ("found", "ascending")])
     size = WORD_FEATURES + (_STATISTICS + len(metadata)) * _STEPS
     rng = np.random.default_rng(7)
@@ -157,8 +156,7 @@ def _score(model: QualityModel) -> Callable:
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score``: how likely each whole text is to be labelled good."""
-    return docs.select(F.col("doc_id").cast("long"), "text", *[F.col(m).cast("double") for m in model.metadata]).mapInArrow(
-        _score(model), "doc_id long, score double")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text", *[F.col(m).cast("double") for m in model.metadata]), _score(model), "doc_id long, score double")
 
 
 def _held_out():

@@ -30,7 +30,7 @@ from xxhash import xxh64_digest
 from tapekit.functions.joins import materialize
 from tapekit.llm.exact_dedup import without_rows
 from tapekit.llm.graph import components
-from tapekit.llm.textbatch import raw_texts
+from tapekit.llm.textbatch import map_texts, raw_texts
 from tapekit.sources.dataset import read_table
 
 SHINGLE_WORDS = 3
@@ -124,8 +124,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
                     crowded: int = CROWDED_BLOCK) -> DataFrame:
     """``doc_id, fingerprint, component_id``: the smallest id reachable over close fingerprints."""
     spark = docs.sparkSession
-    marked = materialize(spark, docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _fingerprints(shingle_words), "doc_id long, fp long"), "fingerprints")
+    marked = materialize(spark, map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _fingerprints(shingle_words), "doc_id long, fp long"), "fingerprints")
     prints = materialize(spark, marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "prints")
     roots = components(close_links(prints.select("fp"), distance, crowded))
     classes = prints.join(roots, prints["fp"] == roots["node"], "left").select(

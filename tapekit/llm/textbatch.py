@@ -7,15 +7,18 @@ arrays stay as small as one slice (or one document, if that is longer).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+# Documents that travel between Spark and Python at once.
+BATCH_ROWS = 500
 # A slice ends before it passes either bound, but holds one text at least.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 256
 
 _CODES = np.arange(256)
@@ -52,6 +55,16 @@ class Texts:
         return begin, end, np.searchsorted(self.starts, begin, "right") - 1
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``rows.mapInArrow`` in batches that suit whole documents.
+
+    Spark sizes its Arrow batches for narrow rows. The session's setting is
+    lowered, because it is read when the result is computed, not here.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
 def raw_texts(column: pa.Array) -> Iterator[bytes]:
     """The texts of a string column one by one, in UTF-8; a missing one is empty."""
     for text in column.cast(pa.binary()):

@@ -17,7 +17,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Words and word parts that a task keeps, each; the store starts anew when full.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 300_000
 
 
 class Encoder:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import broadcast_if_small, materialize
-from tapekit.llm.textbatch import raw_texts
+from tapekit.llm.textbatch import map_texts, raw_texts
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
 
@@ -112,13 +112,12 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, chunk_bytes:
     """Write ``page_id, url, html`` as WARC files into the new folder ``path``."""
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    known = materialize(spark, pages.select("page_id", "html").mapInArrow(
-        _digests, "page_id long, size long, digest binary").where(F.col("size") >= min_bytes), "payloads")
+    known = materialize(spark, map_texts(pages.select("page_id", "html"), _digests, "page_id long, size long, digest binary").where(F.col("size") >= min_bytes), "payloads")
     first = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     again = known.join(first, "digest").where("page_id > refers_to").select(F.col("page_id").alias("_again"), "refers_to")
     again, _ = broadcast_if_small(materialize(spark, again.distinct(), "revisits"))
     rows = pages.join(again, pages["page_id"] == again["_again"], "left").select("page_id", "url", "html", "refers_to")
-    rows.mapInArrow(_records(chunk_bytes, date), "value string").write.option("lineSep", _END).text(path)
+    map_texts(rows, _records(chunk_bytes, date), "value string").write.option("lineSep", _END).text(path)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +154,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     data``: bytes of this chunk (of a revisit: of the payload it stands for)
     and the digest of the payload up to its end.
     """
-    return spark.read.option("lineSep", _VERSION).text(path).mapInArrow(_parse, _CHUNKS)
+    return map_texts(spark.read.option("lineSep", _VERSION).text(path), _parse, _CHUNKS)
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +188,7 @@ def payload_index(chunks: DataFrame) -> DataFrame:
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     whole = (F.col("chunk") == 1) & F.col("last")
     long = chunks.where(~whole).repartition("page_id").sortWithinPartitions("page_id", "chunk")
-    return chunks.where(whole).mapInArrow(_verified, schema).union(long.mapInArrow(_verified, schema))
+    return map_texts(chunks.where(whole), _verified, schema).union(map_texts(long, _verified, schema))
 
 
 def warc_job(spark: SparkSession, root: str) -> DataFrame:
