@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import broadcast_if_small, materialize
+from tapekit.llm.textbatch import map_texts, slices
 from tapekit.llm.tokens import encoder, load_spec
-from tapekit.llm.textbatch import map_texts
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
 
@@ -68,17 +68,18 @@ def _encode(spec: str, end_id: int, bits: bool, block_ids: int, row_ids: int) ->
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(spec).encode, np.array([end_id], np.uint32)
+        end = np.array([end_id], np.uint32)
         part, number, docs, arrays, held = 0, 0, [], [], 0
         for batch in batches:
-            for part, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                          batch.column(2).cast(pa.binary())):
-                docs.append(doc_id)
-                arrays.append(np.concatenate([encode(text.as_py() or b""), end]))
-                held += len(arrays[-1])
-                if held >= row_ids:
-                    yield row(part, number, docs, arrays)
-                    number, docs, arrays, held = number + 1, [], [], 0
+            part, doc_ids = batch.column(0)[0].as_py() if len(batch) else part, batch.column(1).to_pylist()
+            for texts in slices(batch.column(2)):
+                for at, ids in enumerate(encoder(spec).encode(texts), texts.first):
+                    docs.append(doc_ids[at])
+                    arrays.append(np.concatenate([ids, end]))
+                    held += len(arrays[-1])
+                    if held >= row_ids:
+                        yield row(part, number, docs, arrays)
+                        number, docs, arrays, held = number + 1, [], [], 0
         if docs:
             yield row(part, number, docs, arrays)
     return run

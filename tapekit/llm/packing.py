@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import materialize
+from tapekit.llm.textbatch import map_texts, slices
 from tapekit.llm.tokens import encoder, load_spec
-from tapekit.llm.textbatch import map_texts
 from tapekit.sources.dataset import read_table
 
 CAPACITY = 2048
@@ -39,17 +39,14 @@ _PLACE = "sequence_id long, offset long"
 
 def _cut(spec: str, end_id: int, capacity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(spec).encode, np.array([end_id], np.uint32)
+        end = np.array([end_id], np.uint32)
         for batch in batches:
-            texts, at = batch.column(1).cast(pa.binary()), 0
-            while at < len(batch):
-                rows, size = [], 0
-                while at < len(batch) and size < 1 << 20:
-                    ids = np.concatenate([encode(texts[at].as_py() or b""), end])
-                    doc_id = batch.column(0)[at].as_py()
+            for texts in slices(batch.column(1)):
+                rows = []
+                for at, ids in enumerate(encoder(spec).encode(texts), texts.first):
+                    doc_id, ids = batch.column(0)[at].as_py(), np.concatenate([ids, end])
                     rows += [(doc_id, i, start, ids[start:start + capacity])
                              for i, start in enumerate(range(0, len(ids), capacity))]
-                    size, at = size + len(ids), at + 1
                 doc_ids, pieces, starts, parts = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),

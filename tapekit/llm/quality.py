@@ -67,7 +67,10 @@ def features(texts: Texts, metadata: list[np.ndarray]) -> tuple[np.ndarray, np.n
     norm = np.sqrt(np.bincount(rows, values ** 2, minlength=n))
     size = np.diff(texts.starts) - 1
     words = np.bincount(row, minlength=n)
-    share = lambda table: np.add.reduceat(table[data], first, dtype=np.int64) / np.maximum(size, 1)
+
+    def share(table: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(table[data], first, dtype=np.int64) / np.maximum(size, 1)
+
     distinct = np.bincount(rows, minlength=n) / np.maximum(words, 1)
     statistics = [2 * np.log2(size + 1), 2 * size / np.maximum(words, 1), 40 * share(_UPPER), 40 * share(_DIGIT),
                   80 * share(_SYMBOL), 80 * share(_STOP), 23 * distinct, 60 * (share(_SPACE) - 0.05),

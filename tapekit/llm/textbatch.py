@@ -28,6 +28,8 @@ WORD_BYTES = _LETTER | ((_CODES >= 48) & (_CODES <= 57)) | (_CODES >= 128)
 # A-Z to a-z, all other bytes as they are.
 LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
 
+# Values that are hashed in one go, unless a single word is longer.
+_HASHED = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -98,18 +100,28 @@ def _geometric(factor: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[begin:end]``, equal for equal bytes anywhere.
-
-    A polynomial in an odd base modulo 2**64, read off prefix sums; callers
-    that need certainty compare what the hash found.
-    """
+def _hash_part(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     global _powers, _inverses
     if len(_powers) <= len(data):
         _powers, _inverses = (_geometric(f, 2 * len(data)) for f in (_BASE, pow(_BASE, -1, 1 << 64)))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * _powers[:len(data)], out=sums[1:])
-    hashes = (sums[end] - sums[begin]) * _inverses[begin]
+    return (sums[end] - sums[begin]) * _inverses[begin]
+
+
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[begin:end]``, equal for equal values anywhere.
+
+    The spans are in order and do not overlap. The hash is a polynomial in an
+    odd base modulo 2**64, read off prefix sums over some spans at a time;
+    callers that need certainty compare what the hash found.
+    """
+    hashes, first = np.empty(len(begin), np.uint64), 0
+    while first < len(begin):
+        last = max(int(np.searchsorted(end, begin[first] + _HASHED, "right")), first + 1)
+        low = begin[first]
+        hashes[first:last] = _hash_part(data[low:end[last - 1]], begin[first:last] - low, end[first:last] - low)
+        first = last
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))

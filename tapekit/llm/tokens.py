@@ -11,31 +11,51 @@ import json
 import os
 import unicodedata
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-# Words and word parts that a task keeps, each; the store starts anew when full.
-KEPT_WORDS = 400_000
+from tapekit.llm.textbatch import Texts, span_hashes
+
+# Distinct words that a task keeps; the store starts anew when full.
+KEPT_WORDS = 500_000
+# Parts of new words that a task keeps.
+_KEPT_PARTS = 50_000
+_CODES = np.arange(256)
+_WORD_BYTES = (_CODES != 32) & ((_CODES < 9) | (_CODES > 13))
+# Other values for the bytes, so that a second hash is independent of the first.
+_OTHER_BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 
 
 class Encoder:
-    """Encodes UTF-8 texts to ``uint32`` ids without adding special tokens.
+    """Encodes texts to ``uint32`` ids without adding special tokens.
 
     ``spec`` is the content of a tokenizer file, as :func:`load_spec` reads it.
+    Known words lie in a few arrays, found by a 64-bit hash and confirmed by a
+    second one, which takes a fraction of the memory of as many Python objects.
     """
 
     def __init__(self, spec: str, kept_words: int = KEPT_WORDS):
         self._tokenizer = Tokenizer.from_str(spec)
+        self._model = self._tokenizer.model
         self._kept = kept_words
-        self._words: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._parts: dict[str, list[int]] = {}
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._pattern = self._word_pattern()
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the store, but for one entry without ids under the largest hash."""
+        self._keys = np.full(1, (1 << 64) - 1, np.uint64)     # ascending, with the number of each word
+        self._numbers = np.zeros(1, np.int32)
+        self._checks = np.zeros(1, np.uint64)                 # by number, as are the bounds of its ids
+        self._bounds = np.zeros(2, np.int64)
+        self._ids = np.zeros(0, np.uint32)
 
     def _word_pattern(self) -> regex.Pattern | None:
-        """How words are split, if white space separates them and leaves no token."""
+        """The parts of lines of one word each, if white space separates words and leaves no token."""
         spec = json.loads(self._tokenizer.to_str())
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -45,44 +65,67 @@ class Encoder:
                  and splits[0]["behavior"] == "Removed" and splits[0]["invert"]
                  and not splits[1]["add_prefix_space"] and not splits[1]["use_regex"]
                  and "Regex" in splits[0]["pattern"])
-        return regex.compile(splits[0]["pattern"]["Regex"]) if plain else None
-
-    def _in_full(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _part(self, part: str) -> bytes:
-        ids = self._parts.get(part)
-        if ids is None:
-            piece = part if part.isascii() else self._bytes.pre_tokenize_str(part)[0][0]
-            ids = np.array([t.id for t in self._tokenizer.model.tokenize(piece)], np.uint32).tobytes()
-            if len(self._parts) >= self._kept:
-                self._parts.clear()
-            self._parts[part] = ids
+        return regex.compile(splits[0]["pattern"]["Regex"] + r"|\n") if plain else None
+
+    def _in_full(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _part(self, part: str) -> list[int]:
+        piece = part if part.isascii() else self._bytes.pre_tokenize_str(part)[0][0]
+        ids = [t.id for t in self._model.tokenize(piece)]
+        if len(self._parts) >= _KEPT_PARTS:
+            self._parts.clear()
+        self._parts[part] = ids
         return ids
 
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
+    def _tokenize(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
+        texts = b"\n".join(words).decode().split("\n") if words else []
         # Letters up to Latin Extended-B fold alike here and in the tokenizer;
         # "<|" may begin a special token.
-        if max(text) < "ɐ" and text.isprintable() and "<|" not in text:
-            return b"".join([self._part(p) for p in self._pattern.findall(unicodedata.normalize("NFC", text).lower())])
-        return self._in_full(text)
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a whole text."""
+        odd = {i: self._in_full(t) for i, t in enumerate(texts) if max(t) >= "ɐ" or not t.isprintable() or "<|" in t}
+        for i in odd:
+            texts[i] = ""
+        ids, ends, known = [], [], self._parts
+        for part in self._pattern.findall(unicodedata.normalize("NFC", "\n".join([*texts, ""])).lower()):
+            if part == "\n":
+                ids += odd.get(len(ends), ())
+                ends.append(len(ids))
+            else:
+                ids += known.get(part) or self._part(part)
+        return np.array(ids, np.uint32), np.diff(np.array(ends, np.int64), prepend=0)
+
+    def _learn(self, words: list[bytes], keys: np.ndarray, checks: np.ndarray) -> None:
+        """Add words whose ascending ``keys`` are not in the store."""
+        ids, counts = self._tokenize(words)
+        at = np.searchsorted(self._keys, keys)
+        self._numbers = np.insert(self._numbers, at, len(self._checks) + np.arange(len(keys)))
+        self._keys = np.insert(self._keys, at, keys)
+        self._checks = np.concatenate([self._checks, checks])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def encode(self, texts: Texts) -> list[np.ndarray]:
+        """The ids of each whole text."""
         if self._pattern is None:
-            return np.frombuffer(self._in_full(text.decode()), np.uint32)
-        known, found = self._words, []
-        for word in text.split():
-            ids = known.get(word)
-            if ids is None:
-                ids = self._word(word)
-                if len(known) >= self._kept:
-                    known.clear()
-                if len(word) <= 64:
-                    known[word] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.uint32)
+            return [np.array(self._in_full(texts.data[a:b - 1].tobytes().decode()), np.uint32)
+                    for a, b in pairwise(texts.starts.tolist())]
+        begin, end, row = texts.words(_WORD_BYTES)
+        checks = span_hashes(_OTHER_BYTES[texts.data], begin, end)
+        keys, first, which = np.unique(span_hashes(texts.data, begin, end), return_index=True, return_inverse=True)
+        if len(self._keys) + len(keys) > self._kept:
+            self._forget()
+        new = self._keys[np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)] != keys
+        spans = zip(begin[first[new]].tolist(), end[first[new]].tolist())
+        self._learn([texts.data[a:b].tobytes() for a, b in spans], keys[new], checks[first[new]])
+        number = self._numbers[np.searchsorted(self._keys, keys)][which]
+        if (self._checks[number] != checks).any():      # two words share a hash
+            ids, counts = self._tokenize([texts.data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist())])
+        else:
+            counts = self._bounds[number + 1] - self._bounds[number]
+            ends = np.cumsum(counts)
+            ids = self._ids[np.repeat(self._bounds[number + 1] - ends, counts) + np.arange(counts.sum())]
+        return np.split(ids, np.cumsum(np.bincount(row, counts, len(texts)).astype(np.int64))[:-1])
 
 
 def load_spec(path: str | None = None) -> str:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tapekit.llm import (bitplanes, decontaminate, exact_dedup, language, licenses, packing, quality, simhash,
-                         urlfilter, warc)
+                         tokens, urlfilter, warc)
+from tapekit.llm.textbatch import slices, span_hashes
 from tapekit.llm.tokens import load_spec
 
 WORDS = {  # made-up words of two made-up languages
@@ -278,3 +280,14 @@ def test_every_operation_takes_empty_and_odd_tables(spark, odd, scratch):
         assert job(spark, scratch).count() == 0
     for job in (urlfilter.url_filter_job, warc.warc_job, packing.packing_job, decontaminate.decontamination_job):
         assert job(spark, scratch).count() == 0 and job(spark, odd).count() > 0
+
+
+def test_encoder_confirms_words_that_share_a_hash(monkeypatch, texts):
+    def few_hashes(data, begin, end):
+        return span_hashes(data, begin, end) % np.uint64(7 if data.dtype == np.uint8 else 1 << 63)
+
+    monkeypatch.setattr(tokens, "span_hashes", few_hashes)
+    own = tokens.Encoder(load_spec())
+    column = pa.array([t or "" for t in texts.values()])
+    got = [ids for part in slices(column) for ids in own.encode(part)]
+    assert [g.tolist() for g in got] == [ids[:-1].tolist() for ids in encoded(texts, 0).values()]
