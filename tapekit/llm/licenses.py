@@ -90,8 +90,11 @@ def _places(notice: Notice, rare: list[str], words: Column, index: Column) -> Co
         begins = F.array_distinct(proposed) if begins is None else F.array_intersect(begins, proposed)
     stands = F.filter(begins, lambda b: (b + key_at >= 0) & (F.slice(
         words, F.greatest(b + key_at + 1, F.lit(1)), len(key)) == F.lit(key)))
-    agree = lambda b: F.aggregate(
-        F.transform(F.lit(template), lambda w, i: (F.get(words, b + i).eqNullSafe(w)).cast("int")), F.lit(0), lambda x, y: x + y)
+
+    def agree(b: Column) -> Column:
+        same = F.transform(F.lit(template), lambda w, i: F.get(words, b + i).eqNullSafe(w).cast("int"))
+        return F.aggregate(same, F.lit(0), lambda x, y: x + y)
+
     return F.transform(stands, lambda b: F.struct(F.lit(notice.label).alias("label"), b.alias("first_word"),
                                                   (agree(b) / len(template)).alias("score")))
 
@@ -119,7 +122,10 @@ def find_notices(docs: DataFrame, groups: dict[str, tuple[Notice, ...]]) -> Data
 def license_job(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     found = find_notices(read_table(spark, root, "documents"), {"base": BASE_PHRASES, "own": NOTICES})
-    joined = lambda labels: F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
+
+    def joined(labels: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
+
     return found.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min("base.first_word").cast("long").alias("first_word"),

@@ -51,7 +51,10 @@ def _count(text: Column, pattern: str) -> Column:
 def with_lexical_features(urls: DataFrame) -> DataFrame:
     """Adds the features that depend on the URL alone to ``url``, ``host`` and ``path``."""
     url, size = F.coalesce("url", F.lit("")), F.greatest(F.length(F.coalesce("url", F.lit(""))), F.lit(1))
-    share = lambda c: (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / size
+
+    def share(c: Column) -> Column:
+        return (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / size
+
     letters = F.filter(F.array_distinct(F.split(url, "")), lambda c: c != "")
     return urls.withColumns({
         "length": F.length(url), "host_length": F.length("host"), "path_length": F.length("path"),
