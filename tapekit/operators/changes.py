@@ -133,28 +133,33 @@ def with_first_deduction(extract: DataFrame, feed: DataFrame) -> DataFrame:
     return extract.join(first_deduction_dates(feed), "ORDERID", "left")
 
 
-def sale_field_history(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-                       row_bound: int | None = None) -> DataFrame:
-    """Validity intervals of each contract's sale fields.
-
-    Versions are ordered by (cdc_field, feed_partition, feed_offset); runs of
-    consecutive versions with equal (soldto, soldpool, soldamt), NULL equal to
-    NULL, become one interval from the run's first change time to the next
-    run's. A contract with more than ``hot_rows`` versions is split into
-    ordered chunks instead of being sorted in one task; ``row_bound`` (an
-    upper bound on the number of versions) skips that check when no contract
-    could be that large.
+def sale_field_runs(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS, row_bound: int | None = None) -> DataFrame:
+    """Runs of consecutive versions with equal sale fields, NULL equal to NULL.
+
+    Versions are ordered by (cdc_field, feed_partition, feed_offset). A run is
+    named by its first version; ``next_cdc_field`` is where the next run
+    starts and ``first_run`` tells the contract's first one. A contract with
+    more than ``hot_rows`` versions is split into ordered chunks instead of
+    being sorted in one task; ``row_bound`` (an upper bound on the number of
+    versions) skips that check when no contract could be that large.
     """
     sale = ("soldto", "soldpool", "soldamt")
     cols = versions.select("orderid", *VERSION_ORDER, *sale)
     steps = with_neighbours(cols, ["orderid"], list(VERSION_ORDER), prev_cols=list(sale), hot_rows=hot_rows,
                             row_bound=row_bound)
     same = F.struct(*[F.col(f"prev_{c}") for c in sale]).eqNullSafe(F.struct(*[F.col(c) for c in sale]))
-    starts = steps.where(~F.col("has_prev") | ~same).select("orderid", *VERSION_ORDER, *sale)
-    runs = with_neighbours(starts, ["orderid"], list(VERSION_ORDER), next_cols=["cdc_field"], hot_rows=hot_rows,
+    starts = steps.where(~F.col("has_prev") | ~same).select("orderid", *VERSION_ORDER, *sale,
+                                                            (~F.col("has_prev")).alias("first_run"))
+    return with_neighbours(starts, ["orderid"], list(VERSION_ORDER), next_cols=["cdc_field"], hot_rows=hot_rows,
                            row_bound=row_bound)
-    return runs.select("orderid", F.col("cdc_field").alias("valid_from"),
-                       F.col("next_cdc_field").alias("valid_to"), *sale)
+
+
+def sale_field_history(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS,
+                       row_bound: int | None = None) -> DataFrame:
+    """Validity intervals of each contract's sale fields, one per run of equal versions."""
+    return sale_field_runs(versions, hot_rows, row_bound).select(
+        "orderid", F.col("cdc_field").alias("valid_from"), F.col("next_cdc_field").alias("valid_to"),
+        "soldto", "soldpool", "soldamt")
 
 
 def out_of_order_records(versions: DataFrame, hot_rows: int = HOT_KEY_ROWS,

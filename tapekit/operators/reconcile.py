@@ -15,15 +15,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import as_date, previous_day
-from tapekit.functions.joins import materialize
-from tapekit.operators.changes import PARSED_FEED_SQL
+from tapekit.functions.joins import broadcast_if_small, materialize
+from tapekit.operators.changes import PARSED_FEED_SQL, SALE_FIELD_HISTORY_SQL, sale_field_runs
 from tapekit.session import new_work_dir
-from tapekit.sources.dataset import read_table
+from tapekit.sources.dataset import read_table, read_tables
 from tapekit.sources.feed import contract_versions, newest_per_contract
 from tapekit.sources.warehouse import export_csv
 
@@ -118,6 +119,46 @@ def reconcile_three_way(tape: DataFrame, source: DataFrame, feed: DataFrame,
                       "left_soldpool", "right_soldpool")
 
 
+def contract_coverage(tape: DataFrame, source: DataFrame, feed: DataFrame, day: dt.date | str) -> DataFrame:
+    """Contracts that the source, the staged copy or the tape day lacks, with where they are present."""
+    layers = {"in_source": source.select(F.col("ORDERID").alias("orderid")),
+              "in_stage": contract_versions(feed).select("orderid"),
+              "in_tape": tape.where(F.col("as_of_date") == F.lit(as_date(day))).select("orderid")}
+    marked = [keys.select("orderid", *[F.lit(name == own).alias(name) for name in layers])
+              for own, keys in layers.items()]
+    present = reduce(DataFrame.unionByName, marked).groupBy("orderid").agg(*[F.max(n).alias(n) for n in layers])
+    return present.where("NOT (in_source AND in_stage AND in_tape)")
+
+
+def _utc_date(ts: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def sale_change_lag(tape: DataFrame, versions: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Days until the tape showed each change of a contract's sale fields, NULL if it never did.
+
+    A change counts as shown on the first tape day, while it was valid, that
+    carries all three of its values. Changes from before the tape are left
+    out. The changes are written and, if few, broadcast to the tape.
+    """
+    spark, version = tape.sparkSession, ("orderid", "cdc_field", "feed_partition", "feed_offset")
+    first_day = F.lit(tape.agg(F.min("as_of_date")).first()[0]).cast("date")
+    changed_on = _utc_date(F.col("cdc_field"))
+    changes = materialize(spark, sale_field_runs(versions, row_bound=row_bound).where(
+        ~F.col("first_run") & (changed_on >= first_day)), "sale-changes")
+    c, _ = broadcast_if_small(changes)
+    t, c = tape.select("as_of_date", "orderid", *SALE).alias("t"), c.alias("c")
+    shown = (F.col("t.orderid") == F.col("c.orderid")) & F.col("t.as_of_date").between(
+        _utc_date(F.col("c.cdc_field")), F.coalesce(_utc_date(F.col("c.next_cdc_field")), F.lit(dt.date.max)))
+    for name in SALE:
+        shown = shown & F.col(f"t.{name}").eqNullSafe(F.col(f"c.{name}"))
+    first = t.join(c, shown).groupBy(*[F.col(f"c.{k}") for k in version]).agg(F.min("as_of_date").alias("first_tape_day"))
+    return changes.join(first, list(version), "left").select(
+        "orderid", F.col("cdc_field").alias("changed_at"), "soldto", "soldpool",
+        F.col("soldamt").cast("decimal(18,2)").alias("soldamt"), "first_tape_day",
+        F.date_diff("first_tape_day", changed_on).alias("lag_days"))
+
+
 # Jobs over a data-set folder -------------------------------------------------
 
 def reconcile_sale_fields_job(spark: SparkSession, root: str,
@@ -159,6 +200,18 @@ def reconcile_three_way_job(spark: SparkSession, root: str,
                                read_table(spark, root, "contract_feed"), day)
 
 
+def contract_coverage_job(spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Contracts missing from the source, the staged copy or yesterday's tape."""
+    return contract_coverage(*read_tables(spark, root, "loan_tape", "contract_source", "contract_feed"),
+                             previous_day(run_date))
+
+
+def sale_change_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long each sale-field change took to reach the tape."""
+    tape, feed = read_tables(spark, root, "loan_tape", "contract_feed")
+    return sale_change_lag(tape, contract_versions(feed), row_bound=feed.count())
+
+
 # Equivalent SQL (DuckDB dialect, tables as views under their names) ---------
 
 RECONCILE_SALE_FIELDS_SQL = """
@@ -200,3 +253,25 @@ RECONCILE_THREE_WAY_SQL = f"""
   SELECT 'tape_source', l.orderid, l.soldto, r.soldto, l.soldamt, r.soldamt, l.soldpool, r.soldpool
   FROM t l JOIN s r ON l.orderid = r.orderid
   WHERE l.soldto <> r.soldto OR l.soldamt <> r.soldamt OR l.soldpool <> r.soldpool"""
+
+
+CONTRACT_COVERAGE_SQL = f"""
+  WITH s AS (SELECT DISTINCT ORDERID AS orderid FROM contract_source),
+  g AS (SELECT DISTINCT orderid FROM ({PARSED_FEED_SQL}) p WHERE orderid IS NOT NULL),
+  t AS (SELECT DISTINCT orderid FROM loan_tape WHERE as_of_date = DATE '2026-10-08'),
+  k AS (SELECT orderid FROM s UNION SELECT orderid FROM g UNION SELECT orderid FROM t),
+  m AS (SELECT orderid, orderid IN (FROM s) AS in_source, orderid IN (FROM g) AS in_stage, orderid IN (FROM t) AS in_tape
+        FROM k)
+  SELECT * FROM m WHERE NOT (in_source AND in_stage AND in_tape)"""
+
+SALE_CHANGE_LAG_SQL = f"""
+  WITH h AS (SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY valid_from, valid_to NULLS LAST) AS n
+             FROM ({SALE_FIELD_HISTORY_SQL}) x),
+  c AS (SELECT *, CAST(valid_from AS DATE) AS d FROM h
+        WHERE n > 1 AND CAST(valid_from AS DATE) >= (SELECT min(as_of_date) FROM loan_tape)),
+  f AS (SELECT c.*, (SELECT min(as_of_date) FROM loan_tape t WHERE t.orderid = c.orderid AND t.as_of_date >= c.d
+                       AND (c.valid_to IS NULL OR t.as_of_date <= CAST(c.valid_to AS DATE))
+                       AND t.soldto IS NOT DISTINCT FROM c.soldto AND t.soldpool IS NOT DISTINCT FROM c.soldpool
+                       AND t.soldamt IS NOT DISTINCT FROM c.soldamt) AS first_tape_day FROM c)
+  SELECT orderid, valid_from AS changed_at, soldto, soldpool, soldamt, first_tape_day, first_tape_day - d AS lag_days
+  FROM f"""
