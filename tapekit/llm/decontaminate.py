@@ -76,8 +76,8 @@ def _index(rows: list[tuple]) -> SeedIndex:
     item = np.repeat(np.arange(len(rows)), np.diff(starts))
     found = [masked_hashes(words, item, mask) for mask in MASKS]
     seeds, places = np.concatenate([s for s, _ in found]), np.concatenate([p for _, p in found])
-    # A seed that an item repeats aligns at its first place there; the repeated stretch starts there too.
-    _, order = np.unique(np.stack([seeds, item[places].astype(np.uint64)], axis=1), axis=0, return_index=True)
+    # A seed that an item repeats keeps every place there: a text may quote any of them.
+    order = np.argsort(seeds, kind="stable")
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[seeds & np.uint64(len(present) - 1)] = True
     return SeedIndex([i for i, _ in rows], words, starts, seeds[order], places[order], present)

@@ -201,6 +201,17 @@ def test_passages_survive_substitutions(spark, docs):
         assert sorted((r.doc_id, r.item_id) for r in found) == [(500, 1), (501, 1), (503, 1)]
 
 
+def test_passage_from_a_later_place_of_a_repeated_phrase(spark):
+    """A made-up item opens two questions alike; the quote of the second has two words changed."""
+    opening = "which one of the following words names the".split()
+    item = [*opening, *"river that crosses seven old towns".split(), *opening, *"mountain above three quiet green lakes".split()]
+    quote = [*opening, "hill", "beside", *item[-4:-1]]
+    text = " ".join([*prose(1, 20).split(), *quote, *prose(2, 20).split()])
+    found = decontaminate.benchmark_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                             spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.first_word) for r in found.collect()] == [(1, 7, 20)]
+
+
 def test_licence_places_match_brute_force(spark, texts):
     rows = texts | {200: "MIT License mit license. The GNU General\nPublic License, version 3", 201: "cc, by: CC-BY-NC 4.0",
                     202: "admit license", 203: "Licensed under the Apache License, Version 2.0.", 204: "license mit license",
