@@ -25,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.functions.joins import materialize
-from tapekit.llm.exact_dedup import without_rows
+from tapekit.llm.exact_dedup import ROW, by_row, numbered, without_rows
 from tapekit.llm.textbatch import LOWER, map_texts, slices, span_hashes
 from tapekit.sources.dataset import read_table
 
@@ -165,8 +164,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_words: int =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark passage."""
-    found = benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return without_rows(docs, materialize(docs.sparkSession, found, "dropped"))
+    rows = numbered(docs)
+    found = benchmark_passages(by_row(rows), benchmark).select(F.col("doc_id").alias(ROW)).distinct()
+    return without_rows(rows, found).select(docs.columns)
 
 
 def decontamination_job(spark: SparkSession, root: str) -> DataFrame:

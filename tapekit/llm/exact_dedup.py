@@ -31,6 +31,8 @@ from tapekit.sources.dataset import read_table
 TABLE_BYTES = 128 << 20
 # Buckets that a bucket is split into when it does not fit.
 FAN_OUT = 16
+# The column that tells rows apart when some are dropped.
+ROW = "_row"
 # Memory of a table entry besides its content.
 _ENTRY_BYTES = 200
 
@@ -139,16 +141,51 @@ def mark_copies(docs: DataFrame, **options) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number in ``_row`` that no other row has, or as they are if they have one.
+
+    Ids may be missing or repeated, so rows are chosen and dropped by this
+    number. The rows are written with it: numbers given anew at each read could differ.
+    """
+    if ROW in docs.columns:
+        return docs
+    return materialize(docs.sparkSession, docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Numbered ``docs`` with the row number in place of the id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
+def surplus_rows(docs: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """``_row`` of all but one row of each group in ``groups`` (``_row, _group``).
+
+    The row with the largest or smallest id stays, one without an id only if
+    no other has one; among equal ids the row number decides.
+    """
+    ids = docs.select(ROW, F.col("doc_id").cast("long").alias("_id"))
+    members = materialize(docs.sparkSession, groups.join(ids, ROW), "groups")
+    order = F.struct(F.col("_id").isNotNull() if largest else F.col("_id").isNull(), "_id", ROW)
+    stays = members.groupBy("_group").agg((F.max if largest else F.min)(order)[ROW].alias("_stays"),
+                                          F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    # Written, so that adaptive execution can split a very large group in the join.
+    stays = materialize(docs.sparkSession, stays.select("_group", "_stays"), "stays")
+    return members.join(stays, "_group").where(F.col(ROW) != F.col("_stays")).select(ROW)
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped`` (a written table), columns unchanged."""
-    ids, _ = broadcast_if_small(dropped.select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
+    """Numbered ``docs`` without the rows whose ``_row`` is in ``dropped``."""
+    dropped = materialize(docs.sparkSession, dropped.select(F.col(ROW).alias("_dropped")), "dropped")
+    rows, _ = broadcast_if_small(dropped)
+    return docs.join(rows, docs[ROW] == rows["_dropped"], "left_anti")
 
 
 def drop_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    marked = mark_copies(docs, **options)
-    return without_rows(docs, materialize(docs.sparkSession, marked.where("NOT kept").select("doc_id"), "dropped"))
+    rows = numbered(docs)
+    copies = mark_copies(by_row(rows), **options).where("group_size > 1")
+    groups = copies.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("_group"))
+    return without_rows(rows, surplus_rows(rows, groups, largest=True)).select(docs.columns)
 
 
 def exact_dedup_job(spark: SparkSession, root: str) -> DataFrame:

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.functions.joins import materialize
-from tapekit.llm.exact_dedup import without_rows
+from tapekit.llm.exact_dedup import ROW, by_row, numbered, without_rows
 from tapekit.llm.sampling import sample_rows
 from tapekit.llm.textbatch import LOWER, WORD_BYTES, Texts, map_texts, slices, span_hashes
 from tapekit.sources.dataset import read_table
@@ -184,5 +183,6 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents scored below ``threshold``."""
-    low = score_quality(docs, _fit_on(docs, labels)).where(F.col("score") < threshold).select("doc_id")
-    return without_rows(docs, materialize(docs.sparkSession, low, "dropped"))
+    rows = numbered(docs)
+    low = score_quality(by_row(rows), _fit_on(rows, labels)).where(F.col("score") < threshold)
+    return without_rows(rows, low.select(F.col("doc_id").alias(ROW))).select(docs.columns)

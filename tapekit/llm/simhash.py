@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tapekit.functions.joins import materialize
-from tapekit.llm.exact_dedup import without_rows
+from tapekit.llm.exact_dedup import ROW, by_row, numbered, surplus_rows, without_rows
 from tapekit.llm.graph import components
 from tapekit.llm.textbatch import map_texts, raw_texts
 from tapekit.sources.dataset import read_table
@@ -136,9 +136,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the smallest id of each component."""
-    found = near_duplicates(docs, **options).where("doc_id <> component_id").select("doc_id")
-    return without_rows(docs, materialize(docs.sparkSession, found, "dropped"))
+    """``docs`` with one row of each component, that with the smallest id."""
+    rows = numbered(docs)
+    groups = near_duplicates(by_row(rows), **options).select(
+        F.col("doc_id").alias(ROW), F.col("component_id").alias("_group"))
+    return without_rows(rows, surplus_rows(rows, groups, largest=False)).select(docs.columns)
 
 
 def simhash_job(spark: SparkSession, root: str) -> DataFrame:

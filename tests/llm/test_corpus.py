@@ -280,6 +280,36 @@ def test_pipeline_keeps_one_clean_document_of_each_kind(spark, scratch):
     assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
 
 
+def test_dropping_tells_rows_with_missing_and_repeated_ids_apart(spark):
+    """Made-up documents: a table loaded twice, and copies, junk and a passage without an id."""
+    item, near = prose(3000, 40, "ee"), prose(3001, 3000)
+    rows = [(i, prose(i, 80)) for i in range(5)] * 2 + [(None, prose(3, 80)), (None, prose(50, 80)), (None, prose(50, 80))]
+    want = Counter([*((i, prose(i, 80)) for i in range(5)), (None, prose(50, 80))])
+
+    def kept(drop, rows, *more):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        return Counter(tuple(r) for r in drop(table, *more).collect())
+
+    assert kept(exact_dedup.drop_copies, rows) == want
+    assert kept(simhash.drop_near_duplicates, rows) == want
+    assert kept(simhash.drop_near_duplicates, [(None, near), (9, near), (9, near), (8, near.upper())]) == Counter([(8, near.upper())])
+    clean = [(None, prose(60, 80)), (7, prose(61, 80))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert kept(decontaminate.drop_contaminated, [*clean, (None, item), (7, item)], benchmark) == Counter(clean)
+
+
+def test_low_quality_rows_without_an_id_go(spark):
+    """Made-up prose and junk; the last rows have no id."""
+    def junk(i):
+        return " ".join(w.upper() + "!!" for w in prose(i, 30).split())
+
+    rows = [(i, prose(i, 80) if i % 3 else junk(i), 9) for i in range(300)] + [(None, junk(900), 9), (None, prose(901, 80), 9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int")
+    got = quality.drop_low_quality(table, labels)
+    assert [r.text for r in got.where("doc_id IS NULL").collect()] == [prose(901, 80)]
+
+
 def test_every_operation_takes_empty_and_odd_tables(spark, odd, scratch):
     jobs = [exact_dedup.exact_dedup_job, simhash.simhash_job, bitplanes.token_files_job, licenses.license_job,
             language.language_job, quality.quality_job]
