@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.llm.exact_dedup import ROW, by_row, numbered, without_rows
-from tapekit.llm.textbatch import LOWER, map_texts, slices, span_hashes
+from tapekit.llm.textbatch import LOWER, map_texts, masked_hashes, slices, span_hashes
 from tapekit.sources.dataset import read_table
 
 MASKS = ("11111", "111011", "1101011")
@@ -51,20 +51,6 @@ class SeedIndex:
     present: np.ndarray
 
 
-def masked_hashes(words: np.ndarray, texts: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
-    """Seed hashes under ``mask`` and their first words, within one text each."""
-    n = len(words) - len(mask) + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    seed = np.full(n, int(mask, 2), np.uint64)
-    for i, used in enumerate(mask):
-        if used == "1":
-            seed = (seed ^ words[i:i + n]) * np.uint64(0x9FB21C651E98DF25)
-            seed ^= seed >> np.uint64(29)
-    inside = np.flatnonzero(texts[:n] == texts[len(mask) - 1:])
-    return seed[inside], inside
-
-
 def _index(rows: list[tuple]) -> SeedIndex:
     words, starts = [], [0]
     for texts in slices(pa.array([text for _, text in rows], pa.string())):

@@ -25,6 +25,8 @@ _CODES = np.arange(256)
 _LETTER = ((_CODES >= 65) & (_CODES <= 90)) | ((_CODES >= 97) & (_CODES <= 122))
 # Letters, digits and every byte of a non-ASCII character belong to words.
 WORD_BYTES = _LETTER | ((_CODES >= 48) & (_CODES <= 57)) | (_CODES >= 128)
+# Everything but a space and the control characters from tab to carriage return.
+SPACE_SEPARATED = (_CODES != 32) & ((_CODES < 9) | (_CODES > 13))
 # A-Z to a-z, all other bytes as they are.
 LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
 
@@ -125,3 +127,17 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))
+
+
+def masked_hashes(words: np.ndarray, texts: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
+    """Seed hashes under ``mask`` and their first words, within one text each."""
+    n = len(words) - len(mask) + 1
+    if n < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    seed = np.full(n, int(mask, 2), np.uint64)
+    for i, used in enumerate(mask):
+        if used == "1":
+            seed = (seed ^ words[i:i + n]) * np.uint64(0x9FB21C651E98DF25)
+            seed ^= seed >> np.uint64(29)
+    inside = np.flatnonzero(texts[:n] == texts[len(mask) - 1:])
+    return seed[inside], inside
