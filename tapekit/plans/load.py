@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import as_date, previous_day
+from tapekit.functions.joins import materialize
 from tapekit.functions.schema import lowercase_columns
+from tapekit.operators.build import build_tape_day
 from tapekit.operators.checks import readiness
 from tapekit.operators.mirror import CREATION_RANGES
 from tapekit.policy import TAPE_REPORT_COLUMNS
 from tapekit.session import new_work_dir, unique_name, work_root
-from tapekit.sources.dataset import read_table
+from tapekit.sources.dataset import read_table, read_tables
 from tapekit.sources.source import ParquetSource
 from tapekit.sources.warehouse import (append_rows, create_table, create_table_from, ensure_table,
                                        insert_by_name, replace_partition, replace_table)
@@ -28,6 +30,10 @@ from tapekit.sources.warehouse import (append_rows, create_table, create_table_f
 log = logging.getLogger(__name__)
 
 MONEY_SUM = "decimal(28,2)"
+# What a report on a built day shows: keys, the fields taken from other systems, and the risk inputs.
+BUILD_REPORT_COLUMNS = ("as_of_date", "orderid", "contracthostid", "accountid", "account_name", "soldto", "soldpool",
+                        "soldamt", "original", "balance", "preloads", "spv", "pcpddays", "empstatus", "bankrupttype",
+                        "status", "modification_flg", "contractversion")
 
 
 def publish_if(spark: SparkSession, guard: DataFrame, rows: DataFrame, table: str) -> bool:
@@ -78,6 +84,20 @@ def load_day(spark: SparkSession, preloads: DataFrame, tape_rows: DataFrame, pre
         "published boolean, tape_rows bigint, ready boolean")
 
 
+def publish_built_day(spark: SparkSession, table: str, source: DataFrame, accounts: DataFrame, preloads: DataFrame,
+                      mods: DataFrame, tape: DataFrame, run_date: dt.date | str) -> int:
+    """Build the day before ``run_date`` and make it that day's content in ``table``; returns its rows.
+
+    Nothing is built, and the day stays as it is, while the run date's
+    preloads have not arrived. The built rows are written before the day is
+    replaced, so ``tape`` may be ``table`` itself.
+    """
+    if preloads.where(F.col("imp_date") == F.lit(as_date(run_date))).isEmpty():
+        return 0
+    rows = materialize(spark, build_tape_day(source, accounts, preloads, mods, tape, run_date), "built-day")
+    return replace_partition(spark, table, "as_of_date", previous_day(run_date), rows)
+
+
 def append_load(spark: SparkSession, rows: DataFrame, table: str) -> int:
     """Append rows to a table by column name; returns the rows written."""
     return append_rows(spark, rows, table)
@@ -99,14 +119,23 @@ def refresh_mirror(spark: SparkSession, rows: DataFrame, table: str, location: s
     return replace_table(spark, mirrored, table)
 
 
-
-
 # Jobs over a data-set folder -------------------------------------------------
 
 def _tape_report(df: DataFrame) -> DataFrame:
     return df.select(*TAPE_REPORT_COLUMNS)
 
 
+def tape_build_job(spark: SparkSession, root: str, run_date: dt.date | str = "2026-10-09") -> DataFrame:
+    """Build yesterday's tape from the systems that own its fields and publish it in a new tape table."""
+    source, accounts, preloads, mods, tape = read_tables(
+        spark, root, "contract_source", "loan_accounts", "payment_preloads", "contract_mods", "loan_tape")
+    table = unique_name("built_tape")
+    create_table(spark, table, tape.schema, new_work_dir(spark, table), partition_by=("as_of_date",))
+    rows = publish_built_day(spark, table, source, accounts, preloads, mods, tape, run_date)
+    log.info("built %d tape rows in %s", rows, table)
+    return spark.table(table).select(*BUILD_REPORT_COLUMNS)
+
+
 def guarded_insert_job(spark: SparkSession, root: str, guard_day: dt.date | str = "2026-10-09",
                        tape_day: dt.date | str = "2026-10-08") -> DataFrame:
     """Insert a tape day into a new published tape only if that run day's preloads arrived."""

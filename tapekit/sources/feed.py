@@ -31,6 +31,9 @@ PAYLOAD_SCHEMA = StructType([
     StructField("MODIFICATION_FLG", StringType()),
 ])
 
+# The field of the element behind a payload.
+_END = "_end"
+
 # Columns of a parsed record, in output order.
 PARSED_COLUMNS = ("feed_partition", "feed_offset", "record_ts", "orderid", "contractid",
                   "contracthostid", "soldto", "soldamt", "soldpool", "solddate", "creationdate",
@@ -57,12 +60,16 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 def parse_payloads(feed: DataFrame) -> DataFrame:
     """Add the parsed payload ``p`` and flags ``tombstone`` and ``bad_payload``.
 
-    The payload is read as the only element of a JSON array: text after the
-    object, a second object or an object cut short then makes it invalid.
+    The payload is read as the first element of a JSON array whose second and
+    last one holds the payload's hash. An object cut short, a second object or
+    any text after the object, closing brackets included, moves or hides it.
     """
-    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), ArrayType(PAYLOAD_SCHEMA),
+    end = F.xxhash64("payload")
+    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"{_END}":'), end.cast("string"), F.lit("}]")),
+                         ArrayType(StructType([*PAYLOAD_SCHEMA, StructField(_END, LongType())])),
                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    is_object = F.col("payload").rlike(r"^\s*\{") & (F.size("_listed") == 1)
+    is_object = (F.col("payload").rlike(r"^\s*\{") & (F.size("_listed") == 2)
+                 & (F.get("_listed", F.lit(1))[_END] == end))
     parsed = feed.withColumn("_listed", listed).withColumn("p", F.get("_listed", F.lit(0)))
     return parsed.withColumns({
         "tombstone": F.col("payload").isNull(),

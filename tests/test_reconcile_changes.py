@@ -101,7 +101,10 @@ def test_incremental_extracts_start_from_the_stored_mark(spark, small, scratch):
     ('{"ORDERID": "1"}', True), ('\n {"ORDERID": "1"} \n', True), ('{"ORDERID": "1", "CONTRACTVERSION": 2.5}', True),
     ('{"ORDERID": "1", "BALANCE": "none"}', True), ('{"ORDERID": "1"}{"ORDERID": "2"}', False),
     ('{"ORDERID": "1"},{"ORDERID": "2"}', False), ('{"ORDERID": "1"} trailing}', False), ("{'ORDERID': '1'}", False),
-    ('{"ORDERID": "1"', False), ('[{"ORDERID": "1"}]', False), ("null", False), ("", False)])
+    ('{"ORDERID": "1"', False), ('[{"ORDERID": "1"}]', False), ("null", False), ("", False),
+    ('{"ORDERID":"1"}]', False), ('{"ORDERID":"1"}] trailing', False), ('{"ORDERID":"1"}],[{"ORDERID":"2"}', False),
+    ('{"ORDERID":"1"},{"_end":true}', False), ('{"ORDERID":"1"},{"_end":true}]', False), ('{"ORDERID":"1","_end":true}', True),
+])
 def test_a_payload_is_one_json_object(spark, payload, valid):
     feed = spark.createDataFrame([("t", 0, 1, None, "1", payload)], "topic string, feed_partition int, feed_offset long, "
                                  "record_ts timestamp, record_key string, payload string")
