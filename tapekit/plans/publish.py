@@ -35,11 +35,10 @@ def change_feed_publish_job(spark: SparkSession, root: str, feed_dir: str | None
                        "MODIFICATION_FLG")
 
 
-def stage_batch_upsert_job(spark: SparkSession, root: str, cut: dt.datetime | str = DEFAULT_CUT,
-                           buckets: int = 16) -> DataFrame:
+def stage_batch_upsert_job(spark: SparkSession, root: str, cut: dt.datetime | str = DEFAULT_CUT) -> DataFrame:
     """Stage the feed before ``cut``, then upsert the later records as one batch."""
     table = unique_name("contract_stage")
-    create_stage(spark, table, new_work_dir(spark, table), buckets)
+    create_stage(spark, table, new_work_dir(spark, table))
     versions = contract_versions(read_table(spark, root, "contract_feed"))
     cut_ts = ts_literal(cut)
     upsert_stage(spark, table, versions.where(F.col("record_ts") < cut_ts))

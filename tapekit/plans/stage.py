@@ -5,88 +5,45 @@ Rows come from the change feed. A version is newer when it is greater in
 so applying a batch twice, applying batches in any order, or meeting an
 older version late never changes the result.
 
-The table is partitioned into key-hash buckets. An upsert rewrites only the
-buckets its batch touches: it reads their current rows, keeps the newest
-version per contract among those rows and the batch, and overwrites the
-buckets in place. The batch is first cut to one row per contract, so a
-contract with many versions in one batch costs one row in the merge. The
-number of buckets is chosen when the table is created, so that one bucket fits
-a task comfortably, and is stored with it.
-
-Overwriting a bucket removes its old files before the new ones are in place.
-The merged rows are therefore written to a journal beside the table first. A
-journal entry is deleted once the table holds its rows; one that an
-interrupted upsert left behind takes part in every later upsert, which is
-harmless because older versions lose.
+An upsert cuts its records to one row per contract and adds them as one batch
+(see :mod:`tapekit.sources.batches`), without reading or rewriting the table.
+Readers keep the newest version of each contract.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapekit.functions.joins import pin
+from tapekit.session import unique_name
+from tapekit.sources.batches import FAN_IN, add_batch, create_batches, merge_batches, read_batches
 from tapekit.sources.feed import newest_per_contract
-from tapekit.sources.warehouse import create_table, delete_folder, overwrite_partitions, written_folders
 
-BUCKET = "stage_bucket"
-_BUCKETS, _JOURNAL = "stage.buckets", "stage.journal"
 STAGE_COLUMNS = ("feed_partition", "feed_offset", "orderid", "contractid", "contracthostid",
                  "soldto", "soldamt", "soldpool", "solddate", "creationdate", "nightlyupdate",
                  "cdc_field", "modification_flg")
 STAGE_SCHEMA = (
     "feed_partition int, feed_offset bigint, orderid string, contractid string, contracthostid string, "
     "soldto string, soldamt decimal(18,2), soldpool string, solddate date, creationdate timestamp, "
-    "nightlyupdate timestamp, cdc_field timestamp, modification_flg string, stage_bucket int")
-
-
-def create_stage(spark: SparkSession, table: str, location: str, buckets: int = 16) -> None:
-    """Create an empty staging table with ``buckets`` contract-hash buckets."""
-    create_table(spark, table, STAGE_SCHEMA, location, partition_by=(BUCKET,))
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_BUCKETS}' = '{buckets}', "
-              f"'{_JOURNAL}' = '{location.rstrip('/')}-journal')")
-
-
-def _property(spark: SparkSession, table: str, name: str) -> str:
-    return spark.sql(f"SHOW TBLPROPERTIES {table} ('{name}')").first()["value"]
+    "nightlyupdate timestamp, cdc_field timestamp, modification_flg string")
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """Add the key-hash bucket of each contract."""
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("orderid"), F.lit(buckets)).cast("int"))
+def create_stage(spark: SparkSession, table: str, location: str) -> None:
+    """Create an empty staging table."""
+    create_batches(spark, table, STAGE_SCHEMA, location)
 
 
-def upsert_stage(spark: SparkSession, table: str, versions: DataFrame) -> int:
+def upsert_stage(spark: SparkSession, table: str, versions: DataFrame, batch: str | None = None,
+                 fan_in: int = FAN_IN) -> int:
     """Merge contract versions into the staging table; returns contracts in the batch.
 
     ``versions`` are parsed feed records with an order id (any number per
-    contract, any order, repeats allowed).
+    contract, any order, repeats allowed). A batch that is applied again under
+    the same name takes no further space.
     """
-    buckets, journal = int(_property(spark, table, _BUCKETS)), _property(spark, table, _JOURNAL)
-    incoming = versions.select(*STAGE_COLUMNS)
-    for entry in written_folders(spark, journal):
-        incoming = incoming.unionByName(spark.read.parquet(entry).select(*STAGE_COLUMNS))
-    batch, contracts = pin(with_bucket(newest_per_contract(incoming), buckets))
-    try:
-        if contracts == 0:
-            return 0
-        # At most ``buckets`` rows: a proven bound for the broadcast.
-        touched = F.broadcast(batch.select(BUCKET).distinct())
-        current = spark.table(table).join(touched, BUCKET, "left_semi")
-        # Ranges of bucket numbers spread evenly over the tasks, and serve the window too.
-        both = current.unionByName(batch).repartitionByRange(buckets, BUCKET)
-        merged = newest_per_contract(both, outer_keys=(BUCKET,))
-        entry = f"{journal}/{uuid.uuid4().hex}"
-        merged.write.parquet(entry)
-        overwrite_partitions(spark, spark.read.parquet(entry), table)
-        delete_folder(spark, entry)
-        return contracts
-    finally:
-        batch.unpersist()
+    merge_batches(spark, table, newest_per_contract, fan_in)
+    return add_batch(spark, table, newest_per_contract(versions.select(*STAGE_COLUMNS)), batch or unique_name("batch"))
 
 
 def read_stage(spark: SparkSession, table: str) -> DataFrame:
-    """The staging table's contract rows without the bucket column."""
-    return spark.table(table).select(*STAGE_COLUMNS)
+    """The newest version of each staged contract."""
+    return newest_per_contract(read_batches(spark, table)).select(*STAGE_COLUMNS)

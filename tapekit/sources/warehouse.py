@@ -28,7 +28,8 @@ from tapekit.functions.joins import pin
 from tapekit.session import unique_name
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
+    """A table name that SQL text can hold."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -55,10 +56,10 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, location: s
     if spark.catalog.tableExists(name):
         return
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({schema.toDDL()}) USING parquet"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({schema.toDDL()}) USING parquet"
               f"{parts} LOCATION '{location}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -112,9 +113,9 @@ def create_table_from(df: DataFrame, name: str, location: str,
 
 def attach_table(spark: SparkSession, name: str, location: str, partitioned: bool) -> DataFrame:
     """Register existing Parquet files as a catalog table (e.g. in a new session)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} USING parquet LOCATION '{location}'")
     if partitioned:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
     return spark.table(name)
 
 
@@ -171,7 +172,7 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str) -> int:
     try:
         # Static mode: every partition goes, not only those the new rows touch.
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} SELECT * FROM {view}")
+            spark.sql(f"INSERT OVERWRITE TABLE {quote_name(table)} SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
     return int(obs.get["rows"])
@@ -195,14 +196,14 @@ def replace_partition(spark: SparkSession, table: str, column: str, day: dt.date
     view = unique_name("partition_rows")
     body.createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} "
+        spark.sql(f"INSERT OVERWRITE TABLE {quote_name(table)} "
                   f"PARTITION (`{column}` = {_date_literal(day)}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
     written = int(obs.get["rows"])
     if written == 0:
         # The folder is gone; keep the catalog's partition list in step.
-        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS "
+        spark.sql(f"ALTER TABLE {quote_name(table)} DROP IF EXISTS "
                   f"PARTITION (`{column}` = {_date_literal(day)})")
     return written
 

@@ -1,13 +1,14 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, duck
 from tapekit.plans import exports, publish, stage
+from tapekit.sources import batches
 from tapekit.sources.dataset import read_table
 from tapekit.sources.feed import contract_versions
-from tapekit.sources.warehouse import replace_table
 from tapekit.streaming import jobs as st
 
 STAGE_SQL = publish.STAGE_SQL
@@ -44,7 +45,7 @@ def test_upsert_order_and_replay_do_not_matter(spark, odd, scratch):
     results = []
     for order in ([0, 1, 2], [2, 1, 0], [1, 1, 0, 2, 2]):
         name = f"stage_order_{len(results)}"
-        stage.create_stage(spark, name, f"{scratch}/{name}", buckets=4)
+        stage.create_stage(spark, name, f"{scratch}/{name}")
         for i in order:
             stage.upsert_stage(spark, name, parts[i])
         results.append(stage.read_stage(spark, name))
@@ -58,7 +59,7 @@ def test_stream_restart_with_new_files_equals_batch(spark, small, scratch):
     cut = F.lit(dt.datetime(2026, 9, 25, tzinfo=dt.timezone.utc))
     folder = f"{scratch}/feed"
     feed.where(F.col("record_ts") < cut).write.parquet(f"{folder}/contract_feed.parquet/drop=1")
-    stage.create_stage(spark, "stage_restart", f"{scratch}/stage", buckets=4)
+    stage.create_stage(spark, "stage_restart", f"{scratch}/stage")
     schema = feed.schema
     for drop in (1, 2):
         if drop == 2:
@@ -93,27 +94,58 @@ def test_preload_totals_stream_counts_a_restaged_day_once(spark, small, scratch)
             preloads.where(F.col("imp_date") == F.lit(first_day)).write.parquet(f"{folder}/drop=2")
         stream = spark.readStream.schema(preloads.schema).option("recursiveFileLookup", "true").parquet(folder)
         st.start_preload_totals(spark, stream, "preload_totals_restart", f"{scratch}/ckpt").awaitTermination()
-    got = spark.table("preload_totals_restart").select("imp_date", "payments", "amount")
+    got = st.read_preload_totals(spark, "preload_totals_restart")
     assert_same_rows(got, duck(small), st.PRELOAD_STREAM_TOTALS_SQL)
 
 
-def test_interrupted_upsert_loses_no_contract(spark, small, scratch, monkeypatch):
-    """The overwrite fails after removing the old files; the next upsert restores their contracts."""
+def data_files(folder: str) -> set[tuple[str, int]]:
+    return {(str(p), p.stat().st_mtime_ns) for p in Path(folder).rglob("*.parquet")}
+
+
+def test_a_small_upsert_leaves_other_files_alone(spark, small, scratch):
+    versions = contract_versions(read_table(spark, small, "contract_feed"))
+    stage.create_stage(spark, "stage_small", f"{scratch}/stage")
+    stage.upsert_stage(spark, "stage_small", versions)
+    before = data_files(scratch)
+    assert stage.upsert_stage(spark, "stage_small", versions.limit(1)) == 1
+    assert before < data_files(scratch) and len(data_files(scratch)) == len(before) + 1
+
+
+def test_merging_keeps_the_newest_and_few_batches(spark, small, scratch, monkeypatch):
+    """Ten batches, merged three at a time; one merge fails (made up) before the old batches go."""
     versions = contract_versions(read_table(spark, small, "contract_feed"))
-    stage.create_stage(spark, "stage_crash", f"{scratch}/stage", buckets=4)
-    stage.upsert_stage(spark, "stage_crash", versions)
-    before = stage.read_stage(spark, "stage_crash").count()
-
-    def fail(session, rows, table):
-        replace_table(session, session.createDataFrame([], rows.schema), table)
-        raise OSError("made up for the test")
-    with monkeypatch.context() as patch:
-        patch.setattr(stage, "overwrite_partitions", fail)
-        with pytest.raises(OSError):
-            stage.upsert_stage(spark, "stage_crash", versions)
-    stage.upsert_stage(spark, "stage_crash", versions.limit(1))
-    assert stage.read_stage(spark, "stage_crash").count() == before
-    assert_same_rows(stage.read_stage(spark, "stage_crash"), duck(small), STAGE_SQL)
+    stage.create_stage(spark, "stage_merged", f"{scratch}/stage")
+    for i, part in enumerate(versions.randomSplit([1.0] * 10, seed=3)):
+        if i == 3:
+            def fail(*_):
+                raise OSError("made up for the test")
+            with monkeypatch.context() as patch, pytest.raises(OSError):
+                patch.setattr(batches, "_clear_level", fail)
+                stage.upsert_stage(spark, "stage_merged", part, fan_in=3)
+        stage.upsert_stage(spark, "stage_merged", part, fan_in=3)
+    assert spark.sql("SHOW PARTITIONS stage_merged").count() <= 6
+    assert_same_rows(stage.read_stage(spark, "stage_merged"), duck(small), STAGE_SQL)
+
+
+def test_counting_a_batch_again_changes_nothing(spark, small, scratch, monkeypatch):
+    """A made-up failure between the two writes of a micro-batch; it is then repeated, and later ones are merged."""
+    preloads = read_table(spark, small, "payment_preloads").select("payment_ref", "preloads", "imp_date")
+    st.create_preload_totals(spark, "totals_replayed", f"{scratch}/totals")
+
+    def count(rows, number):
+        st._count_new("totals_replayed", rows, number, ("payment_ref",), "imp_date", st.DAY_KEYS, st.DAY_SUMS, st.preload_totals, 2)
+
+    for number, part in enumerate(preloads.randomSplit([1.0] * 5, seed=3)):
+        def fail_second(session, table, rows, name):
+            if not table.endswith("_records"):
+                raise OSError("made up for the test")
+            return batches.add_batch(session, table, rows, name)
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(st, "add_batch", fail_second)
+            count(part, number)
+        count(part, number)
+    count(preloads, 5)
+    assert_same_rows(st.read_preload_totals(spark, "totals_replayed"), duck(small), st.PRELOAD_STREAM_TOTALS_SQL)
 
 
 def test_records_older_than_all_before_are_counted(spark, small, scratch):
@@ -126,5 +158,5 @@ def test_records_older_than_all_before_are_counted(spark, small, scratch):
         rows.write.mode("append").parquet(folder)
         stream = spark.readStream.schema(feed.schema).parquet(folder)
         st.start_window_counts(spark, stream, "late_windows", f"{scratch}/ckpt").awaitTermination()
-    got = spark.table("late_windows").select("window_start", "window_end", "records")
+    got = st.read_window_counts(spark, "late_windows")
     assert_same_rows(got, duck(small), st.FEED_WINDOW_COUNTS_SQL)
