@@ -18,21 +18,23 @@ ineligible ('No') when excluded or when a ratio exceeds its limit.
 
 Plan: scan -> partial aggregate -> shuffle of one row per task and group ->
 final aggregate. The per-client flags are written once to the work folder,
-counted, and joined back to the tape by broadcast when their row count is
-within the limit, so the tape itself is never shuffled; beyond the limit it is
-a shuffle join.
+counted, and joined back to the tape by broadcast, all at once or one range of
+days at a time, so the tape itself is not shuffled.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import guarded_ratio
-from tapekit.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
+from tapekit.functions.joins import (BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, broadcast_if_small,
+                                     estimated_row_bytes, materialize)
 from tapekit.policy import TAPE_REPORT_COLUMNS, EligibilityPolicy
 from tapekit.sources.dataset import read_table
-from tapekit.sources.views import create_view
 
 KEYS = ("as_of_date", "contracthostid")
 MONEY_SUM = "decimal(28,2)"
@@ -135,6 +137,20 @@ def risk_ratios_from(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _day_ranges(flags: DataFrame, max_rows: int) -> list[tuple[dt.date | None, dt.date | None]]:
+    """Consecutive day ranges ``(after, up to)`` that cover all time and hold at most ``max_rows`` flags each.
+
+    A single day may hold more. ``None`` is an open end.
+    """
+    cuts, held, previous = [], 0, None
+    for day, rows in flags.groupBy("as_of_date").count().orderBy("as_of_date").collect():
+        if held and held + rows > max_rows:
+            cuts.append(previous)
+            held = 0
+        previous, held = day, held + rows
+    return list(zip([None, *cuts], [*cuts, None]))
+
+
 def with_eligibility(spark: SparkSession, tape: DataFrame,
                      policy: EligibilityPolicy = EligibilityPolicy(),
                      broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -142,11 +158,25 @@ def with_eligibility(spark: SparkSession, tape: DataFrame,
 
     Rows with a NULL client get a NULL flag. Only the client-days that are not
     eligible are written and, after a size check, broadcast: every other named
-    client is eligible.
+    client is eligible. If they are too many, the tape is joined in day ranges
+    whose own flags are few enough, so that it is never shuffled.
     """
     flags = client_eligibility(tape, policy).where("contracthostid IS NOT NULL AND spv_eligible <> 'Yes'")
     flags = materialize(spark, flags.select(*KEYS, "spv_eligible"), "client-flags")
-    flags, _ = broadcast_if_small(flags, broadcast_max_rows)
+    few, rows = broadcast_if_small(flags, broadcast_max_rows)
+    bound = min(broadcast_max_rows, BROADCAST_MAX_BYTES // estimated_row_bytes(flags.schema))
+    if rows <= bound:
+        return _flagged(tape, few)
+    day, parts = F.col("as_of_date"), []
+    for after, up_to in _day_ranges(flags, bound):
+        # Rows without a day, if there are any, belong to the first range.
+        inside = F.lit(True) if up_to is None else day <= F.lit(up_to)
+        inside = inside | day.isNull() if after is None else inside & (day > F.lit(after))
+        parts.append(_flagged(tape.where(inside), broadcast_if_small(flags.where(inside), broadcast_max_rows)[0]))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _flagged(tape: DataFrame, flags: DataFrame) -> DataFrame:
     t, c = tape.alias("t"), flags.alias("c")
     joined = t.join(c, (F.col("t.as_of_date") == F.col("c.as_of_date"))
                     & (F.col("t.contracthostid") == F.col("c.contracthostid")), "left")
@@ -181,47 +211,6 @@ def publish_eligibility_view(spark: SparkSession, tape: DataFrame, view_name: st
     return spark.table(view_name)
 
 
-def eligibility_view_sql(tape: str, policy: EligibilityPolicy = EligibilityPolicy()) -> str:
-    """Spark SQL for the tape with its eligibility flag, over the table or view ``tape``.
-
-    The same rules as :func:`with_eligibility`, as view text that stays live:
-    every read re-aggregates the current tape (the join strategy is then left
-    to adaptive execution instead of a checked broadcast).
-    """
-    excluded = ", ".join("'" + c.replace("'", "''") + "'" for c in policy.excluded_clients)
-    status = f"'{policy.deceased_status}'"
-    clean = f"upper(empstatus) <> {status} AND bankrupttype IS NULL"
-    return f"""
-      WITH sums AS (
-        SELECT as_of_date, contracthostid,
-          coalesce(sum(CASE WHEN pcpddays > {policy.dq_days} AND pcpddays <= {policy.default_days}
-                             AND {clean} THEN spv END), 0) AS dq,
-          coalesce(sum(CASE WHEN pcpddays > {policy.default_days} OR upper(empstatus) = {status}
-                             OR bankrupttype IS NOT NULL THEN spv END), 0) AS dflt,
-          coalesce(sum(CASE WHEN pcpddays <= {policy.default_days} AND {clean} THEN spv END), 0) AS dq_total,
-          coalesce(sum(spv), 0) AS total
-        FROM {tape} GROUP BY as_of_date, contracthostid),
-      ratios AS (
-        SELECT as_of_date, contracthostid,
-          CASE WHEN dq = 0 THEN 0D ELSE CAST(dq AS DOUBLE) / CAST(dq_total AS DOUBLE) END AS spv_dq,
-          CASE WHEN dflt = 0 THEN 0D ELSE CAST(dflt AS DOUBLE) / CAST(total AS DOUBLE) END AS spv_default
-        FROM sums),
-      flags AS (
-        SELECT as_of_date, contracthostid,
-          CASE WHEN contracthostid IN ({excluded}) THEN 'No'
-               WHEN spv_dq > {policy.dq_limit} OR spv_default > {policy.default_limit} THEN 'No'
-               ELSE 'Yes' END AS spv_eligible
-        FROM ratios)
-      SELECT t.*, f.spv_eligible FROM {tape} t
-      LEFT JOIN flags f ON t.as_of_date = f.as_of_date AND t.contracthostid = f.contracthostid"""
-
-
-def create_eligibility_view(spark: SparkSession, tape: str, view_name: str,
-                            policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
-    """Define a live SQL view of the tape table ``tape`` with each row's eligibility flag."""
-    return create_view(spark, view_name, eligibility_view_sql(tape, policy))
-
-
 # Jobs over a data-set folder -------------------------------------------------
 
 def client_exposure_buckets_job(spark: SparkSession, root: str) -> DataFrame:

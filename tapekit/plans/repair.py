@@ -4,7 +4,8 @@ The tape is a catalog table partitioned by ``as_of_date``. Every repair:
 
 1. backs the day up into a new table (refusing to overwrite an existing one);
 2. derives the day's new rows from that backup, never from the live table;
-3. replaces the day's partition with them (an empty result removes the day).
+3. writes them to a new folder and points the day's partition at it (an empty
+   result removes the day), so the old day stays readable until the new one is complete.
 
 Other days are never read or written, and running a repair again gives the
 same table. Keys travel as DataFrames (semi and anti joins), not as literal
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tapekit.functions.columns import as_date
 from tapekit.functions.joins import broadcast_if_small, materialize
 from tapekit.operators.changes import select_keys
+from tapekit.operators.checks import tape_duplicates
 from tapekit.operators.reconcile import mismatch_keys, reconcile_tape
 from tapekit.session import new_work_dir, unique_name
 from tapekit.sources.warehouse import (backup_partition, drop_partition, export_csv,
@@ -99,6 +101,15 @@ def dedupe_day(spark: SparkSession, table: str, day: dt.date | str,
     return replace_partition(spark, table, DAY, as_date(day), saved.distinct())
 
 
+def dedupe_days(spark: SparkSession, table: str) -> list[dt.date]:
+    """De-duplicate every day that repeats a contract; returns those days. Others are left alone."""
+    repeated = tape_duplicates(spark.table(table)).where("extra_rows > 0").select(DAY).orderBy(DAY)
+    days = [r[0] for r in repeated.collect()]
+    for day in days:
+        dedupe_day(spark, table, day)
+    return days
+
+
 def fresh_rows(day_rows: DataFrame, source: DataFrame, keys: DataFrame, key: str = "orderid",
                source_key: str = "ORDERID") -> DataFrame:
     """Day rows with the listed contracts' sale fields taken from the source.

@@ -5,14 +5,14 @@ Tables are Parquet catalog tables at an explicit location. The tape is
 partitioned by ``as_of_date``, so a job that changes one day rewrites only that
 day's folder and every other day stays untouched:
 
-* replacing a day is a static partition overwrite, which also removes the day
-  when the new rows are empty (a dynamic overwrite would leave it in place);
-* a job that derives the new day from the table itself reads a backup copy
-  of that day, so the overwrite never reads its own target;
+* replacing a day writes a new folder and then points the day's partition at
+  it, so an interrupted job leaves the old day readable;
+* jobs of many partitions overwrite those that they have rows for;
 * inserts match columns by name and fail on any difference, never by position.
 
 Overwrites are not atomic across partitions and assume one writer per table;
-back a day up before changing it.
+back a day up before changing it. Replaced folders of a day are kept in
+``<table location>-days`` until the owner of the table removes them.
 """
 
 from __future__ import annotations
@@ -182,36 +182,48 @@ def _date_literal(day: dt.date | str) -> str:
     return f"DATE'{day.isoformat() if isinstance(day, dt.date) else day}'"
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}").where("col_name = 'Location'").first()["data_type"]
+
+
 def replace_partition(spark: SparkSession, table: str, column: str, day: dt.date | str,
                       rows: DataFrame) -> int:
     """Make ``rows`` the whole content of one ``column`` partition of ``table``.
 
-    Other partitions are untouched. Empty ``rows`` remove the partition.
-    ``rows`` must not read ``table`` itself; derive it from a backup copy.
-    Returns the number of rows written.
+    The rows are written to a new folder beside the table, then the catalog is
+    pointed at it. Until that last step readers see the old content, which
+    also stays on disk, so an interrupted replacement changes nothing. Other
+    partitions are untouched. Empty ``rows`` remove the partition. Returns the
+    number of rows written.
     """
     observed, obs = counted(rows)
-    body = align_to_table(spark, observed.drop(column) if column in rows.columns else observed,
-                          table, exclude=(column,))
-    view = unique_name("partition_rows")
-    body.createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {quote_name(table)} "
-                  f"PARTITION (`{column}` = {_date_literal(day)}) SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    target = StructType([f for f in spark.table(table).schema.fields if f.name != column])
+    body = align_to_table(spark, observed.drop(column), table, exclude=(column,))
+    folder = f"{_location(spark, table).rstrip('/')}-days/{column}={day}/{unique_name('version')}"
+    body.select(*[F.col(f.name).cast(f.dataType) for f in target]).write.parquet(folder)
     written = int(obs.get["rows"])
-    if written == 0:
-        # The folder is gone; keep the catalog's partition list in step.
-        spark.sql(f"ALTER TABLE {quote_name(table)} DROP IF EXISTS "
-                  f"PARTITION (`{column}` = {_date_literal(day)})")
+    if not written:
+        drop_partition(spark, table, column, day)
+        return 0
+    partition = f"PARTITION (`{column}` = {_date_literal(day)})"
+    spark.sql(f"ALTER TABLE {quote_name(table)} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {quote_name(table)} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
     return written
 
 
 def drop_partition(spark: SparkSession, table: str, column: str, day: dt.date | str) -> None:
-    """Remove one partition of ``table``; a day that is absent changes nothing."""
+    """Remove one partition of ``table`` and its rows; a day that is absent changes nothing."""
+    partition = f"PARTITION (`{column}` = {_date_literal(day)})"
+    view = unique_name("no_rows")
     schema = StructType([f for f in spark.table(table).schema.fields if f.name != column])
-    replace_partition(spark, table, column, day, spark.createDataFrame([], schema))
+    spark.createDataFrame([], schema).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {quote_name(table)} {partition} SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    # The rows are gone; keep the catalog's partition list in step.
+    spark.sql(f"ALTER TABLE {quote_name(table)} DROP IF EXISTS {partition}")
 
 
 def backup_partition(spark: SparkSession, table: str, column: str, day: dt.date | str,

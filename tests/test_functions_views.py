@@ -28,15 +28,6 @@ def test_scalar_helpers(spark):
     assert fc.previous_day("2026-10-09") == dt.date(2026, 10, 8)
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
-def test_sql_view_equals_dataframe_path(spark, request, folder):
-    root = request.getfixturevalue(folder)
-    register_views(spark, tape_for_view=read_table(spark, root, "loan_tape"))
-    view = el.create_eligibility_view(spark, "tape_for_view", "tape_eligibility_sql")
-    assert len(view.columns) == 67
-    assert_same_rows(view.select(*TAPE_REPORT_COLUMNS, "spv_eligible"), duck(root), el.TAPE_WITH_ELIGIBILITY_SQL)
-
-
 def test_create_view_is_live(spark):
     register_views(spark, live_base=spark.range(3))
     view = create_view(spark, "live_count", "SELECT count(*) AS n FROM live_base")

@@ -9,6 +9,7 @@ import pytest
 
 from tapekit.operators import (changes, checks, eligibility, ledger, mirror, portfolio, reconcile,
                                snapshots)
+from tapekit.sources.dataset import read_table
 
 READ_ONLY_JOBS = [
     eligibility.client_exposure_buckets_job, eligibility.client_risk_ratios_job,
@@ -113,3 +114,13 @@ def test_eligible_pool_reads_the_tape_once_and_shuffles_only_partials(spark, sma
     for i, step in enumerate(steps):
         if step == "Exchange":
             assert steps[i + 1] == "HashAggregate"
+
+
+def test_many_flags_are_joined_in_day_ranges_without_shuffling_the_tape(spark, small):
+    tape = read_table(spark, small, "loan_tape")
+    flags = eligibility.client_eligibility(tape).where("contracthostid IS NOT NULL AND spv_eligible = 'No'")
+    bound = flags.groupBy("as_of_date").count().agg({"count": "max"}).first()[0]
+    assert flags.count() > 3 * bound
+    text = plan_text(eligibility.with_eligibility(spark, tape, broadcast_max_rows=bound))
+    assert "Union" in text and "BroadcastHashJoin" in text
+    assert not re.search(r"(?<!Broadcast)Exchange|SortMergeJoin", text)

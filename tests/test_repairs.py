@@ -1,5 +1,6 @@
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, duck
 from tapekit.operators.mirror import LOWERCASE_COLUMNS_SQL
 from tapekit.plans import load, repair
-from tapekit.sources.warehouse import create_table_from
+from tapekit.sources.warehouse import create_table_from, replace_partition
 
 D1, D2 = dt.date(2026, 10, 7), dt.date(2026, 10, 8)
 SCHEMA = ("as_of_date date, orderid string, soldto string, soldpool string, soldamt decimal(18,2), "
@@ -130,23 +131,31 @@ def test_restore_day_undoes_a_repair(spark, scratch):
     assert _rows(spark, t) == before
 
 
-def _files_by_day(spark, table):
-    import os
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
-    root = location.replace("file:", "")
-    out = {}
-    for day_dir in sorted(os.listdir(root)):
-        if day_dir.startswith("as_of_date="):
-            folder = os.path.join(root, day_dir)
-            out[day_dir] = sorted((f, os.stat(os.path.join(folder, f)).st_mtime_ns) for f in os.listdir(folder))
-    return out
-
-
-def test_repairs_leave_other_days_files_untouched(spark, scratch):
+def test_repairs_write_new_files_and_leave_all_others(spark, scratch):
     t = _tape(spark, scratch, "tape_files")
-    before = _files_by_day(spark, t)
+
+    def files():
+        return {str(p): p.stat().st_mtime_ns for p in Path(f"{scratch}/{t}").rglob("*.parquet")}
+    before, other_day = files(), _rows(spark, t, D1)
     repair.dedupe_day(spark, t, D2)
     repair.delete_keys(spark, t, D2, ["c"])
-    after = _files_by_day(spark, t)
-    assert after["as_of_date=2026-10-07"] == before["as_of_date=2026-10-07"]
-    assert after["as_of_date=2026-10-08"] != before["as_of_date=2026-10-08"]
+    assert files() == before and _rows(spark, t, D1) == other_day
+    assert [r[1] for r in _rows(spark, t, D2)] == ["a", "b"]
+
+
+def test_an_interrupted_repair_leaves_the_old_day_readable(spark, scratch):
+    """The new rows fail while they are written (made up for the test)."""
+    t = _tape(spark, scratch, "tape_interrupted")
+    before = _rows(spark, t)
+    broken = spark.table(t).where(F.col("as_of_date") == F.lit(D2)).withColumn("soldto", F.raise_error(F.lit("made up")).cast("string"))
+    with pytest.raises(Exception, match="made up"):
+        replace_partition(spark, t, "as_of_date", D2, broken)
+    assert _rows(spark, t) == before
+    repair.delete_day(spark, t, D2)
+    assert _rows(spark, t) == _rows(spark, t, D1) != []
+
+
+def test_only_days_with_repeats_are_deduplicated(spark, scratch):
+    t = _tape(spark, scratch, "tape_repeats")
+    assert repair.dedupe_days(spark, t) == [D1, D2] and repair.dedupe_days(spark, t) == []
+    assert len(_rows(spark, t)) == 4
