@@ -1,16 +1,18 @@
 """WARC archives of web pages, with oversized payloads as chunk rows.
 
-A payload is cut into chunks of bounded size. Each chunk is one row, known by
-its record and chunk number, and becomes one WARC record: a ``response`` and,
-for the rest of a long payload, ``continuation`` segments. Every chunk carries
-the SHA-1 of the payload up to its end, so the last one has the digest of the
-whole and nobody needs to hold it. Spark's text source writes and splits the
+A payload is cut into pieces of bounded size before it leaves the table. Each
+chunk is one row, known by its record and chunk number, and becomes one WARC
+record: a ``response`` and, for the rest of a long payload, ``continuation``
+segments. Every chunk carries the SHA-1 of the payload up to its end, so the
+last one has the digest of the whole, and no Python worker holds a whole payload. Spark's text source writes and splits the
 files, with the WARC version line as the separator of records.
 
 Of pages with equal payloads of at least ``min_bytes``, the one with the
 smallest id is stored; the others become ``revisit`` records that refer to it.
-A missing payload is an empty one and a missing URL an empty one. Rows that repeat a page id are
-records of their own with the same name. An empty table gives an empty archive.
+A missing payload is an empty one and a missing URL an empty one. A record's
+name holds the page id and the payload's digest, so rows that repeat a page id
+keep their own payloads. Other columns are not archived. An empty table gives
+an empty archive.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import broadcast_if_small, materialize
-from tapekit.llm.textbatch import map_texts, raw_texts
+from tapekit.llm.textbatch import map_texts
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
 
@@ -33,7 +35,8 @@ CHUNK_BYTES = 1 << 20
 _VERSION = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-_CHUNKS = "page_id long, kind string, refers_to long, chunk int, last boolean, payload_bytes long, payload_digest string, data binary"
+_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_CHUNKS = "record string, page_id long, kind string, refers_to long, chunk int, last boolean, payload_bytes long, payload_digest string, data binary"
 
 
 def _name(digest: bytes) -> str:
@@ -56,54 +59,55 @@ def cut_payload(payload: bytes, chunk_bytes: int) -> Iterator[bytes]:
             return
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        known = [(len(payload), hashlib.sha1(payload).digest()) for payload in raw_texts(batch.column(1))]
-        sizes, digests = zip(*known) if known else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
-                                         ["page_id", "size", "digest"])
+def _record_name(page_id: int | None, digest: str) -> str:
+    return f"urn:page:{'' if page_id is None else page_id}:{digest}"
 
 
 def _records(chunk_bytes: int, date: str) -> Callable:
-    """Text of every record after its version line, up to the blank lines that end it."""
+    """Text of every record after its version line, up to the blank lines that end it.
+
+    The pieces of a payload come one after the other; its digest and its chunk
+    number are carried from piece to piece.
+    """
     def record(fields: dict, block: bytes) -> str:
         lines = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
         return f"{_VERSION}{lines}WARC-Date: {date}\r\nContent-Length: {len(block)}\r\n\r\n{block.decode()}"
 
-    def of_page(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> Iterator[str]:
-        name, target = f"<urn:page:{'' if page_id is None else page_id}>", quote(url or "", safe=":/?#[]@!$&'()*+,;=%~")
-        if refers_to is not None:
-            yield record({"WARC-Type": "revisit", "WARC-Record-ID": name, "WARC-Target-URI": target,
-                          "WARC-Refers-To": f"<urn:page:{refers_to}>", "X-Payload-Length": len(payload),
-                          "WARC-Payload-Digest": f"sha1:{_name(hashlib.sha1(payload).digest())}"}, b"")
-            return
-        so_far, at = hashlib.sha1(), 0
-        for number, chunk in enumerate(cut_payload(payload, chunk_bytes), 1):
-            so_far.update(chunk)
-            at += len(chunk)
-            last = at == len(payload)
-            kind = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Target-URI": target,
-                    "Content-Type": "application/http; msgtype=response"} if number == 1 else {
-                        "WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>",
-                        "WARC-Segment-Origin-ID": name}
-            yield record({**kind, "WARC-Segment-Number": None if number == 1 and last else number,
-                          "WARC-Segment-Total-Length": len(_HTTP) + at if last and number > 1 else None,
-                          "X-Payload-Digest-So-Far": f"sha1:{_name(so_far.digest())}"},
-                         (_HTTP if number == 1 else b"") + chunk)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+        so_far, number, at = hashlib.sha1(), 0, 0
+        for batch in batches:
+            for page_id, url, digest, size, refers_to, first, piece in zip(*(c for c in batch.columns)):
+                page_id, size, digest = page_id.as_py(), size.as_py(), _name(bytes.fromhex(digest.as_py()))
+                name, target = _record_name(page_id, digest), quote(url.as_py() or "", safe=":/?#[]@!$&'()*+,;=%~")
+                if refers_to.is_valid:
+                    yield record({"WARC-Type": "revisit", "WARC-Record-ID": f"<{name}>", "WARC-Target-URI": target,
+                                  "WARC-Profile": _PROFILE, "WARC-Refers-To": f"<{_record_name(refers_to.as_py(), digest)}>",
+                                  "X-Payload-Length": size, "WARC-Payload-Digest": f"sha1:{digest}"}, b"")
+                    continue
+                if first.as_py():
+                    so_far, number, at = hashlib.sha1(), 0, 0
+                for chunk in cut_payload(piece.as_py().encode(), chunk_bytes):
+                    so_far.update(chunk)
+                    number, at = number + 1, at + len(chunk)
+                    kind = {"WARC-Type": "response", "WARC-Record-ID": f"<{name}>", "WARC-Target-URI": target,
+                            "Content-Type": "application/http; msgtype=response"} if number == 1 else {
+                                "WARC-Type": "continuation", "WARC-Record-ID": f"<{name}:{number}>",
+                                "WARC-Segment-Origin-ID": f"<{name}>"}
+                    yield record({**kind, "WARC-Segment-Number": None if number == 1 and at == size else number,
+                                  "WARC-Segment-Total-Length": len(_HTTP) + at if at == size and number > 1 else None,
+                                  "X-Payload-Digest-So-Far": f"sha1:{_name(so_far.digest())}"},
+                                 (_HTTP if number == 1 else b"") + chunk)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, size = [], 0
-            for row in range(len(batch)):
-                page_id, url, payload, refers_to = (c[row].as_py() for c in batch.columns)
-                for text in of_page(page_id, url, (payload or "").encode(), refers_to):
-                    texts.append(text)
-                    size += len(text)
-                    if size > 4 << 20:
-                        yield pa.RecordBatch.from_pydict({"value": pa.array(texts, pa.string())})
-                        texts, size = [], 0
-            if texts:
-                yield pa.RecordBatch.from_pydict({"value": pa.array(texts, pa.string())})
+        waiting, size = [], 0
+        for text in texts(batches):
+            waiting.append(text)
+            size += len(text)
+            if size > 4 << 20:
+                yield pa.RecordBatch.from_pydict({"value": pa.array(waiting, pa.string())})
+                waiting, size = [], 0
+        if waiting:
+            yield pa.RecordBatch.from_pydict({"value": pa.array(waiting, pa.string())})
     return run
 
 
@@ -111,12 +115,18 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, chunk_bytes:
                    date: str = "2026-01-01T00:00:00Z") -> None:
     """Write ``page_id, url, html`` as WARC files into the new folder ``path``."""
     spark = pages.sparkSession
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    known = materialize(spark, map_texts(pages.select("page_id", "html"), _digests, "page_id long, size long, digest binary").where(F.col("size") >= min_bytes), "payloads")
+    html = F.coalesce("html", F.lit(""))
+    pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(F.encode(html, "UTF-8")).alias("digest"),
+                         F.octet_length(html).cast("long").alias("size"))
+    known = materialize(spark, pages.select("page_id", "digest", "size").where(F.col("size") >= min_bytes), "payloads")
     first = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = known.join(first, "digest").where("page_id > refers_to").select(F.col("page_id").alias("_again"), "refers_to")
+    again = known.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")
     again, _ = broadcast_if_small(materialize(spark, again.distinct(), "revisits"))
-    rows = pages.join(again, pages["page_id"] == again["_again"], "left").select("page_id", "url", "html", "refers_to")
+    # A revisit needs no payload; others are cut into pieces here.
+    pieces = F.when(F.col("refers_to").isNotNull(), 1).otherwise(F.greatest(F.lit(1), F.ceil(F.length("html") / F.lit(chunk_bytes))))
+    rows = pages.join(again, ["page_id", "digest"], "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces.cast("int") - 1)))
+    text = F.when(F.col("refers_to").isNull(), F.substring("html", F.col("piece") * chunk_bytes + 1, F.lit(chunk_bytes)))
+    rows = rows.select("page_id", "url", "digest", "size", "refers_to", (F.col("piece") == 0).alias("first"), text.alias("text"))
     map_texts(rows, _records(chunk_bytes, date), "value string").write.option("lineSep", _END).text(path)
 
 
@@ -138,11 +148,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = rest[:size].partition(_HTTP)[2] if kind == "response" else rest[:size]
             digest = fields.get("WARC-Payload-Digest", fields.get("X-Payload-Digest-So-Far")).removeprefix("sha1:")
             last = "WARC-Segment-Total-Length" in fields or "WARC-Segment-Number" not in fields
-            rows.append((number(fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"])), kind,
+            record = fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"])
+            rows.append((record, number(record), kind,
                          number(fields.get("WARC-Refers-To")), int(fields.get("WARC-Segment-Number", 1)), last,
                          int(fields.get("X-Payload-Length", len(data))), digest, data))
         if rows:
-            types = [pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.binary()]
+            types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.binary()]
             names = [c.split()[0] for c in _CHUNKS.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -150,7 +161,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table of the archives that :func:`write_archives` wrote.
 
-    ``page_id, kind, refers_to, chunk, last, payload_bytes, payload_digest,
+    ``record, page_id, kind, refers_to, chunk, last, payload_bytes, payload_digest,
     data``: bytes of this chunk (of a revisit: of the payload it stands for)
     and the digest of the payload up to its end.
     """
@@ -159,17 +170,22 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Payloads from their chunks in order: the digest is carried from one chunk to the next."""
-    page, so_far, size = None, hashlib.sha1(), 0
+    at, so_far, size = None, hashlib.sha1(), 0
     for batch in batches:
         rows = []
-        for page_id, kind, refers_to, chunk, last, length, digest, data in zip(*(c.to_pylist() for c in batch.columns)):
+        for record, page_id, kind, refers_to, chunk, last, length, digest, data in zip(*(c.to_pylist() for c in batch.columns)):
             if kind != "revisit":
-                if chunk == 1:
-                    page, so_far, size = page_id, hashlib.sha1(), 0
-                so_far.update(data)
-                size += length
-                if page != page_id or _name(so_far.digest()) != digest:
-                    raise ValueError(f"chunk {chunk} of page {page_id} does not match its digest")
+                # Rows that repeat both id and payload have the same chunks, side by side.
+                if at != (record, chunk):
+                    if chunk == 1:
+                        so_far, size = hashlib.sha1(), 0
+                    elif at != (record, chunk - 1):
+                        raise ValueError(f"chunk {chunk - 1} of {record} is missing")
+                    so_far.update(data)
+                    size += length
+                    at = record, chunk
+                if _name(so_far.digest()) != digest:
+                    raise ValueError(f"chunk {chunk} of {record} does not match its digest")
                 length = size
             if last:
                 rows.append((page_id, length, digest, "revisit" if kind == "revisit" else "response", refers_to))
@@ -187,7 +203,7 @@ def payload_index(chunks: DataFrame) -> DataFrame:
     """
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     whole = (F.col("chunk") == 1) & F.col("last")
-    long = chunks.where(~whole).repartition("page_id").sortWithinPartitions("page_id", "chunk")
+    long = chunks.where(~whole).repartition("record").sortWithinPartitions("record", "chunk")
     return map_texts(chunks.where(whole), _verified, schema).union(map_texts(long, _verified, schema))
 
 

@@ -262,6 +262,19 @@ def test_archives_round_trip(spark, scratch, chunk_bytes):
     assert got == want
 
 
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 7])
+def test_archives_keep_every_payload_of_a_repeated_page(spark, scratch, chunk_bytes):
+    """Made-up pages: page 9 is a copy of page 1, a copy of page 2 and two rows of its own; page ids may be missing."""
+    rows = [(1, "first payload"), (2, "second payload"), (9, "first payload"), (9, "second payload"), (9, "its own payload"),
+            (9, "its own payload"), (9, "another of its own"), (None, "first payload"), (None, "without an id")]
+    pages = spark.createDataFrame([(i, "http://a.b", h, 1, "x") for i, h in rows], "page_id long, url string, html string, size int, record string")
+    warc.write_archives(pages, f"{scratch}/repeated", chunk_bytes=chunk_bytes)
+    got = warc.payload_index(warc.read_archives(spark, f"{scratch}/repeated")).collect()
+    refers = {(9, "first payload"): 1, (9, "second payload"): 2}
+    assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in got) == Counter(
+        (i, len(h), base64.b32encode(hashlib.sha1(h.encode()).digest()).decode(), refers.get((i, h))) for i, h in rows)
+
+
 def test_pipeline_keeps_one_clean_document_of_each_kind(spark, scratch):
     """Stages on made-up documents: junk, exact copies, a benchmark passage; and on empty tables."""
     item = prose(2000, 40, "ee")
