@@ -194,10 +194,10 @@ def test_passages_survive_substitutions(spark, docs):
     added = {500: f"{prose(7, 50)}\n{item.upper()} {prose(8, 9)}", 501: f"{prose(9, 60)} {' '.join(changed)}",
              502: " ".join(other.split()[:8]), 503: item, 504: None}
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(list(added.items()), "doc_id long, text string"))
-    benchmark = spark.createDataFrame([(1, item), (2, other), (3, None), (4, ""), (5, "too short")],
+    benchmark = spark.createDataFrame([(1, item), (2, other), (3, None), (4, ""), (5, "not there")],
                                       "item_id long, text string")
-    for block_words in (2_000_000, 10):
-        found = decontaminate.benchmark_passages(rows, benchmark, block_words).collect()
+    for broadcast_seeds in (4_000_000, 10):
+        found = decontaminate.benchmark_passages(rows, benchmark, broadcast_seeds).collect()
         assert sorted((r.doc_id, r.item_id) for r in found) == [(500, 1), (501, 1), (503, 1)]
 
 
@@ -212,6 +212,46 @@ def test_passage_from_a_later_place_of_a_repeated_phrase(spark):
     assert [(r.doc_id, r.item_id, r.first_word) for r in found.collect()] == [(1, 7, 20)]
 
 
+def slow_passages(text: str, item: str) -> tuple[int, int] | None:
+    """First word and length of the longest agreeing stretch over all alignments that share a run of words."""
+    text, item = (re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for t in (text, item))
+    span, best = min(decontaminate.PASSAGE_WORDS, len(item)), None
+    run = min(5, len(item))
+    for shift in range(-len(item), len(text)) if item else ():
+        low, high = max(0, -shift), min(len(item), len(text) - shift)
+        same = [text[shift + i] == item[i] for i in range(low, high)]
+        if not any(all(same[i:i + run]) for i in range(len(same) - run + 1)):
+            continue
+        good = [i for i in range(len(same) - span + 1)
+                if sum(same[i:i + span]) >= (span if len(item) < 5 else 0.8 * span)]
+        if good:
+            found = (good[-1] + span - good[0], -(shift + low + good[0]))
+            best = max(best or found, found)
+    return best and (-best[1], best[0])
+
+
+@pytest.mark.parametrize("broadcast_seeds", [4_000_000, 0])
+def test_passages_match_brute_force(spark, broadcast_seeds):
+    """Made-up items of 1 to 40 words, with repeated phrases; quotes whole, in part, twice and with changed words."""
+    rng = random.Random(11)
+    unique = [f"w{i}" for i in range(3000)]
+    items = {i: " ".join(rng.choice(unique) for _ in range(n)) for i, n in enumerate([1, 2, 3, 4, 4, 5, 7, 12, 13, 14, 20, 40])}
+    items |= {50: " ".join(["same words here again"] * 6), 51: "", 52: None, 53: items[3]}
+    texts = {}
+    for i, item in items.items():
+        words, around = (item or "none").split(), [" ".join(rng.choice(unique[:500]) for _ in range(30)) for _ in range(3)]
+        quotes = [words, words[:-1], words[len(words) // 3:], [w if k % 9 != 8 else "changed" for k, w in enumerate(words)]]
+        for k, quote in enumerate(quotes):
+            texts[10 * i + k] = f"{around[0]}\n{' '.join(quote).upper()}. {around[1]} {' '.join(quote[:6])} {around[2]}"
+    texts |= {9000: None, 9001: "", 9002: items[11]}
+    docs = spark.createDataFrame([(i, t, 0, 0) for i, t in texts.items()], "doc_id long, text string, item int, seed int")
+    benchmark = spark.createDataFrame([(i, t, 0) for i, t in items.items()], "item_id long, text string, words int")
+    got = {(r.doc_id, r.item_id): (r.first_word, r.n_words)
+           for r in decontaminate.benchmark_passages(docs.repartition(3), benchmark, broadcast_seeds).collect()}
+    want = {(d, i): p for d, t in texts.items() for i, item in items.items() if (p := slow_passages(t, item))}
+    assert got == want and {i for _, i in want} == {*items} - {51, 52}
+
+
 def test_licence_places_match_brute_force(spark, texts):
     rows = texts | {200: "MIT License mit license. The GNU General\nPublic License, version 3", 201: "cc, by: CC-BY-NC 4.0",
                     202: "admit license", 203: "Licensed under the Apache License, Version 2.0.", 204: "license mit license",
