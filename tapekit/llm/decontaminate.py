@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.joins import materialize
-from tapekit.llm.exact_dedup import ROW, by_row, numbered, without_rows
+from tapekit.llm.exact_dedup import ROW, as_given, by_row, numbered, without_rows
 from tapekit.llm.textbatch import LOWER, Texts, map_texts, masked_hashes, slices, span_hashes
 from tapekit.sources.dataset import read_table
 
@@ -168,7 +168,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark passage."""
     rows = numbered(docs)
     found = benchmark_passages(by_row(rows), benchmark).select(F.col("doc_id").alias(ROW)).distinct()
-    return without_rows(rows, found).select(docs.columns)
+    return as_given(without_rows(rows, found), docs)
 
 
 def decontamination_job(spark: SparkSession, root: str) -> DataFrame:

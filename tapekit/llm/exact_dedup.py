@@ -33,6 +33,7 @@ TABLE_BYTES = 128 << 20
 FAN_OUT = 16
 # The column that tells rows apart when some are dropped.
 ROW = "_row"
+_ASIDE, _NUMBERS = "_row_as_given", "row_numbers"
 # Memory of a table entry besides its content.
 _ENTRY_BYTES = 200
 
@@ -141,15 +142,29 @@ def mark_copies(docs: DataFrame, **options) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def _has_numbers(docs: DataFrame) -> bool:
+    return ROW in docs.columns and docs.schema[ROW].metadata.get(_NUMBERS, False)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number in ``_row`` that no other row has, or as they are if they have one.
+    """``docs`` with a number in ``_row`` that no other row has, or as they are if this function gave them one.
 
     Ids may be missing or repeated, so rows are chosen and dropped by this
-    number. The rows are written with it: numbers given anew at each read could differ.
+    number. The rows are written with it: numbers given anew at each read could
+    differ. The column is marked as such, also in Parquet files; another column
+    of that name steps aside until :func:`as_given`.
     """
-    if ROW in docs.columns:
+    if _has_numbers(docs):
         return docs
-    return materialize(docs.sparkSession, docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    rows = docs.withColumnRenamed(ROW, _ASIDE).withColumn(ROW, F.monotonically_increasing_id())
+    return materialize(docs.sparkSession, rows.withMetadata(ROW, {_NUMBERS: True}), "numbered")
+
+
+def as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Numbered ``rows`` with the columns of ``docs``, which they were numbered from."""
+    if ROW in docs.columns and not _has_numbers(docs):
+        rows = rows.drop(ROW).withColumnRenamed(_ASIDE, ROW)
+    return rows.select(docs.columns)
 
 
 def by_row(docs: DataFrame) -> DataFrame:
@@ -185,7 +200,7 @@ def drop_copies(docs: DataFrame, **options) -> DataFrame:
     rows = numbered(docs)
     copies = mark_copies(by_row(rows), **options).where("group_size > 1")
     groups = copies.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("_group"))
-    return without_rows(rows, surplus_rows(rows, groups, largest=True)).select(docs.columns)
+    return as_given(without_rows(rows, surplus_rows(rows, groups, largest=True)), docs)
 
 
 def exact_dedup_job(spark: SparkSession, root: str) -> DataFrame:

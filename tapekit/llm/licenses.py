@@ -41,21 +41,46 @@ def phrase(label: str, words: str) -> Notice:
 # Phrases whose every occurrence is counted.
 BASE_PHRASES = (phrase("gpl", "gnu general public license"), phrase("apache", "apache license"),
                 phrase("cc-by", "cc by"), phrase("mit", "mit license"))
-# Notices that tell versions and licences without a base phrase apart.
+# Notices that tell versions and licences without a base phrase apart: usual headers, titles and SPDX identifiers.
+_FSF = "as published by the free software foundation either version"
 NOTICES = (
+    phrase("agpl", "affero general public license"),
+    phrase("agpl-3.0", f"gnu affero general public license {_FSF} 3"),
+    phrase("agpl-3.0", "gnu affero general public license version 3"),
+    phrase("agpl-3.0", "spdx license identifier agpl 3 0"),
     Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Notice("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    Notice("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
-    Notice("agpl", "licensed under the gnu affero general public license", "affero general public license"),
+    phrase("apache-2.0", "spdx license identifier apache 2 0"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
+           "use in source and binary forms"),
+    phrase("bsd-2-clause", "spdx license identifier bsd 2 clause"),
+    phrase("bsd-3-clause", "be used to endorse or promote products derived from this software"),
+    phrase("bsd-3-clause", "spdx license identifier bsd 3 clause"),
+    phrase("bsl-1.0", "boost software license version 1 0"),
     Notice("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
-    Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+    phrase("cc-by-4.0", "creative commons attribution 4 0 international"),
     Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
+    Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+    phrase("cc-by-sa-4.0", "creative commons attribution sharealike 4 0 international"),
+    phrase("cc0-1.0", "cc0 1 0 universal"),
+    phrase("epl-2.0", "eclipse public license 2 0"),
+    phrase("gpl-2.0", f"gnu general public license {_FSF} 2"),
+    Notice("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    phrase("gpl-2.0", "spdx license identifier gpl 2 0"),
+    phrase("gpl-3.0", f"gnu general public license {_FSF} 3"),
+    Notice("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    phrase("gpl-3.0", "spdx license identifier gpl 3 0"),
+    phrase("isc", "distribute this software for any purpose with or without fee is hereby granted"),
+    phrase("lgpl", "lesser general public license"),
+    phrase("lgpl-2.1", f"gnu lesser general public license {_FSF} 2 1"),
+    phrase("lgpl-2.1", "gnu lesser general public license version 2 1"),
+    phrase("lgpl-3.0", f"gnu lesser general public license {_FSF} 3"),
+    phrase("lgpl-3.0", "gnu lesser general public license version 3"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           "use in source and binary forms"),
-    Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    phrase("mit", "spdx license identifier mit"),
+    phrase("mpl-2.0", "mozilla public license v 2 0"),
+    phrase("mpl-2.0", "mozilla public license version 2 0"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    phrase("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
 )
 # Rarest words of a template that must agree on where it begins.
 RARE_WORDS = 2

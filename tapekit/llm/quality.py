@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.llm.exact_dedup import ROW, by_row, numbered, without_rows
+from tapekit.llm.exact_dedup import ROW, as_given, by_row, numbered, without_rows
 from tapekit.llm.sampling import sample_rows
 from tapekit.llm.textbatch import LOWER, WORD_BYTES, Texts, map_texts, slices, span_hashes
 from tapekit.sources.dataset import read_table
@@ -166,11 +166,12 @@ def _held_out():
 
 
 def _fit_on(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on the labelled documents that are not held out."""
+    """Fit on the labelled documents that are not held out, with their length column if they have one."""
+    metadata = tuple(c for c in ("n_chars",) if c in docs.columns)
     known = labels.where(~_held_out()).select(F.col("doc_id").alias("_labelled"), F.col("quality").alias("_quality"))
     joined = docs.join(known, docs["doc_id"] == known["_labelled"])
-    return fit_quality(joined.select(docs["doc_id"], docs["text"], docs["n_chars"], F.col("_quality").alias("quality")),
-                       metadata=("n_chars",))
+    return fit_quality(joined.select(docs["doc_id"], docs["text"], *[docs[m] for m in metadata], F.col("_quality").alias("quality")),
+                       metadata=metadata)
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
@@ -185,4 +186,4 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     """``docs`` without the documents scored below ``threshold``."""
     rows = numbered(docs)
     low = score_quality(by_row(rows), _fit_on(rows, labels)).where(F.col("score") < threshold)
-    return without_rows(rows, low.select(F.col("doc_id").alias(ROW))).select(docs.columns)
+    return as_given(without_rows(rows, low.select(F.col("doc_id").alias(ROW))), docs)

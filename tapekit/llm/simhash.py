@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tapekit.functions.joins import materialize
-from tapekit.llm.exact_dedup import ROW, by_row, numbered, surplus_rows, without_rows
+from tapekit.llm.exact_dedup import ROW, as_given, by_row, numbered, surplus_rows, without_rows
 from tapekit.llm.graph import components
 from tapekit.llm.textbatch import map_texts, raw_texts
 from tapekit.sources.dataset import read_table
@@ -140,7 +140,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     rows = numbered(docs)
     groups = near_duplicates(by_row(rows), **options).select(
         F.col("doc_id").alias(ROW), F.col("component_id").alias("_group"))
-    return without_rows(rows, surplus_rows(rows, groups, largest=False)).select(docs.columns)
+    return as_given(without_rows(rows, surplus_rows(rows, groups, largest=False)), docs)
 
 
 def simhash_job(spark: SparkSession, root: str) -> DataFrame:

@@ -351,6 +351,34 @@ def test_dropping_tells_rows_with_missing_and_repeated_ids_apart(spark):
     assert kept(decontaminate.drop_contaminated, [*clean, (None, item), (7, item)], benchmark) == Counter(clean)
 
 
+def test_a_column_named_like_the_row_number_is_kept(spark):
+    """Made-up documents whose own column has the same value in every row."""
+    item = prose(3000, 40, "ee")
+    texts = [prose(1, 80), prose(1, 80), prose(2, 80), prose(3, 80), item]
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, _row string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for kept, ids in ((exact_dedup.drop_copies(table), [1, 2, 3, 4]), (simhash.drop_near_duplicates(table), [0, 2, 3, 4]),
+                      (decontaminate.drop_contaminated(table, benchmark), [0, 1, 2, 3])):
+        assert kept.columns == table.columns
+        assert sorted(tuple(r) for r in kept.collect()) == [(i, texts[i], "x") for i in ids]
+
+
+def test_licence_headers(spark):
+    """Each template as it stands, the same with one key word changed, and headers that differ in one word."""
+    key = [n.key_phrase.split() for n in licenses.NOTICES]
+    rows = {i: f"x {n.words} y" for i, n in enumerate(licenses.NOTICES)}
+    rows |= {100 + i: " ".join([*k[:-2], "other", k[-1]]) for i, k in enumerate(key)}
+    fsf = "General Public License as published by the Free Software Foundation, either version"
+    rows |= {200: f"the GNU {fsf} 3 of the License", 201: f"the GNU Affero {fsf} 3 of the License", 202: f"GNU Lesser {fsf} 2.1 of",
+             203: "GNU Affero General Public License version 3", 204: "GNU Lesser General Public License version 2.1"}
+    table = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    got = {r.doc_id: {p.label for p in r.own} for r in licenses.find_notices(table, {"own": licenses.NOTICES}).collect()}
+    for i, n in enumerate(licenses.NOTICES):
+        assert n.label in got[i] and n.label not in got[100 + i], n
+    assert [got[i] for i in range(200, 205)] == [{"gpl-3.0"}, {"agpl", "agpl-3.0"}, {"lgpl", "lgpl-2.1"}, {"agpl", "agpl-3.0"},
+                                                 {"lgpl", "lgpl-2.1"}]
+
+
 def test_low_quality_rows_without_an_id_go(spark):
     """Made-up prose and junk; the last rows have no id."""
     def junk(i):
