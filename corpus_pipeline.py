@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapekit.functions.joins import materialize
 from tapekit.llm.decontaminate import drop_contaminated
-from tapekit.llm.exact_dedup import ROW, drop_copies, numbered
+from tapekit.llm.exact_dedup import drop_copies, numbered
 from tapekit.llm.packing import pack_documents
 from tapekit.llm.quality import drop_low_quality
 from tapekit.llm.simhash import drop_near_duplicates
@@ -26,7 +26,7 @@ from tapekit.sources.dataset import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, does not reject."""
-    return drop_low_quality(numbered(docs.drop(ROW)), read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(numbered(docs), read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
