@@ -17,7 +17,7 @@ matters. Skewed keys are left to adaptive execution's skew-join split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import id_text
@@ -136,6 +136,13 @@ def offset_match(transactions: DataFrame, rules: LedgerRules = LedgerRules()) ->
         .cast(MONEY).alias("preload_amount"))
 
 
+def is_cash(rules: LedgerRules = LedgerRules()) -> Column:
+    """Whether a transaction ``t`` with its code ``c``, if known, is a payment that changes the balance."""
+    return (((F.col("c.financial_classificiation") == rules.payments_class)
+             & (F.col("c.tc_balance_affected1") != rules.balance_not_affected))
+            | (F.col("t.transaction_code") == rules.always_cash_code))
+
+
 def cash_transactions(accounts: DataFrame, transactions: DataFrame, codes: DataFrame,
                       gl_postings: DataFrame, batches: DataFrame,
                       rules: LedgerRules = LedgerRules()) -> DataFrame:
@@ -151,11 +158,8 @@ def cash_transactions(accounts: DataFrame, transactions: DataFrame, codes: DataF
     t = account_level(transactions).alias("t")
     a = accounts.select("acctrefno", "loan_number").alias("a")
     c = small_codes.alias("c")
-    keep = (((F.col("c.financial_classificiation") == rules.payments_class)
-             & (F.col("c.tc_balance_affected1") != rules.balance_not_affected))
-            | (F.col("t.transaction_code") == rules.always_cash_code))
     # The small code table decides which rows stay, before anything is shuffled.
-    payments = (t.join(c, F.col("t.transaction_code") == F.col("c.transaction_code"), "left").where(keep)
+    payments = (t.join(c, F.col("t.transaction_code") == F.col("c.transaction_code"), "left").where(is_cash(rules))
                 .join(a, F.col("t.acctrefno") == F.col("a.acctrefno")))
     g = gl_postings.select(F.col("transrefno").alias("gl_transrefno"), "transcode",
                            "gl_credit_string", "gl_debit_string").alias("g")
@@ -326,23 +330,6 @@ COLLATERAL_TRANSACTIONS_SQL = """
   SELECT t.transrefno, c.collateral_id, t.acctrefno, t.transaction_code, t.transaction_amount
   FROM loan_transactions t JOIN loan_collateral c ON t.userdef04 = CAST(c.collateral_id AS VARCHAR)"""
 
-CUSTOMER_TRANSACTION_FACT_SQL = """
-  SELECT a.loan_number AS purchase_order, t.transaction_reference_no AS trx_number,
-    t.transaction_code AS cust_trx_type_id, c.set_of_books_id, t.transaction_date AS trx_date,
-    c.account_class, a.acctrefno AS customer_trx_id, t.transrefno AS customer_trx_line_id,
-    c.name AS trans_type, c.code_description AS tran_desc, c.trans_type AS tran_type_code,
-    lc.userdef14 AS reason_code, c.action, lc.userdef04 AS inventory_item_id, lc.userdef03 AS line_id,
-    lc.userdef19 AS oe_line_id, lc.userdef06 AS description, t.transaction_date AS posted,
-    t.gl_date AS revenue_gl_date, t.transaction_amount AS revenue, lc.userdef04 AS warrenty_item,
-    lc.userdef08 AS display_price, 'LINE' AS line_type, c.transaction_code, c.base_classification,
-    c.type, lc.userdef11, lc.userdef18
-  FROM loan_accounts a
-  JOIN collateral_links l ON l.acctrefno = a.acctrefno
-  JOIN loan_collateral lc ON lc.collateral_id = l.collateral_id
-  JOIN loan_transactions t ON t.userdef04 = CAST(lc.collateral_id AS VARCHAR)
-  JOIN txn_codes c ON c.transaction_code = t.transaction_code
-  WHERE t.transaction_description <> 'Operational Charge-Off' AND c.name <> 'NA'"""
-
 OFFSET_MATCH_SQL = """
   SELECT t.transrefno, t.acctrefno, CAST(COUNT(o.transrefno) AS BIGINT) AS offset_count,
     CASE WHEN COUNT(o.transrefno) = 0 THEN t.transaction_amount ELSE 0.00 END AS preload_amount
@@ -352,26 +339,6 @@ OFFSET_MATCH_SQL = """
   WHERE t.userdef04 IS NULL
   GROUP BY t.transrefno, t.acctrefno, t.transaction_amount"""
 
-CASH_TRANSACTION_FACT_SQL = """
-  SELECT a.loan_number, a.acctrefno, t.transrefno, t.transaction_reference_no, t.reversal_transrefno,
-    t.transaction_code, t.transaction_date, t.transaction_amount,
-    CASE WHEN o.transrefno IS NULL THEN t.transaction_amount ELSE 0.00 END AS preload_amount,
-    c.tc_balance_affected1 AS loan_balance_1_affected, t.user_reference, t.transaction_type,
-    t.gl_date, t.payment_method_no, t.payment_method_reference, t.date_due, c.cust_trx_type_id,
-    c.code_description, c.tc_transaction_description, c.trans_type, c.base_classification,
-    c.financial_classificiation, c.default_status, c.name, g.transcode, g.transrefno AS gl_transrefno,
-    b.batch_no, b.batch_reference, b.deposit_date, g.gl_credit_string, g.gl_debit_string
-  FROM loan_accounts a
-  JOIN loan_transactions t ON t.acctrefno = a.acctrefno AND t.userdef04 IS NULL
-  LEFT JOIN txn_codes c ON c.transaction_code = t.transaction_code
-  LEFT JOIN gl_postings g ON g.transrefno = t.transrefno
-  LEFT JOIN txn_batches b ON b.batch_no = t.batch_no
-  LEFT JOIN (SELECT transrefno, acctrefno, payment_method_reference FROM loan_transactions
-             WHERE transaction_code IN (520, 522) AND reversal_transrefno = 0) o
-    ON o.acctrefno = a.acctrefno AND o.payment_method_reference = t.transaction_reference_no
-  WHERE (c.financial_classificiation = 'Payments' AND c.tc_balance_affected1 <> 'N')
-     OR t.transaction_code = 510"""
-
 ENRICH_TRANSACTIONS_SQL = """
   SELECT t.transrefno, t.transaction_code, c.name, c.financial_classificiation, c.tc_balance_affected1,
     g.row_id AS gl_row_id, g.gl_credit_string, g.gl_debit_string, t.batch_no, b.batch_reference,

@@ -69,3 +69,10 @@ def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
         extra = list((got - want).items())[:5]
         raise AssertionError(f"rows differ: missing {missing}, extra {extra}")
     return sum(got.values())
+
+
+def rows_like(spark, like, values: list[dict]):
+    """Made-up rows with the columns of ``like``; columns that the values leave out are NULL."""
+    types, names = dict(like.dtypes), list(values[0])
+    frame = spark.createDataFrame([tuple(v[n] for n in names) for v in values], ", ".join(f"{n} {types[n]}" for n in names))
+    return frame.selectExpr(*[f"`{c}`" if c in names else f"CAST(NULL AS {types[c]}) AS `{c}`" for c in like.columns])

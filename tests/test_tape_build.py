@@ -4,8 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
+from support import rows_like
 from tapekit.operators import build
 from tapekit.operators.reconcile import reconcile_tape
 from tapekit.plans import load
@@ -20,23 +20,17 @@ def made_up_inputs(spark, small):
     """A few contracts cut from the data set's schemas: A with two accounts, B new, C last seen long ago."""
     source, accounts, preloads, mods, tape = read_tables(spark, small, *INPUTS)
 
-    def rows(like, values):
-        types, names = dict(like.dtypes), list(values[0])
-        frame = spark.createDataFrame([tuple(v[n] for n in names) for v in values],
-                                      ", ".join(f"{n} {types[n]}" for n in names))
-        return frame.select(*[F.col(c) if c in names else F.lit(None).cast(types[c]).alias(c) for c in like.columns])
-
     day, money = dt.date, Decimal
     return (
-        rows(source, [{"ORDERID": o, "SOLDTO": s, "SOLDAMT": money(a), "BALANCE": money(b), "CONTRACTVERSION": money(2)}
+        rows_like(spark, source, [{"ORDERID": o, "SOLDTO": s, "SOLDAMT": money(a), "BALANCE": money(b), "CONTRACTVERSION": money(2)}
                       for o, s, a, b in (("A", "X", "10.50", "50.00"), ("B", None, "0.00", "70.00"), ("C", "Y", "1.00", "0.00"))]),
-        rows(accounts, [{"acctrefno": a, "loan_number": n} for a, n in ((12, "A"), (9, "A"), (30, "A "), (40, None), (50, "C"))]),
-        rows(preloads, [{"imp_date": d, "acctrefno": a, "payment_ref": r, "preloads": p} for d, a, r, p in (
+        rows_like(spark, accounts, [{"acctrefno": a, "loan_number": n} for a, n in ((12, "A"), (9, "A"), (30, "A "), (40, None), (50, "C"))]),
+        rows_like(spark, preloads, [{"imp_date": d, "acctrefno": a, "payment_ref": r, "preloads": p} for d, a, r, p in (
             (day(2026, 10, 9), 12, "p1", money("5.00")), (day(2026, 10, 9), 12, "p1", money("5.00")),
             (day(2026, 10, 9), 9, "p2", money("-1.25")), (day(2026, 10, 9), 9, "p3", None),
             (day(2026, 10, 8), 9, "p4", money("8.00")), (day(2026, 10, 9), 30, "p5", money("9.00")))]),
-        rows(mods, [{"MOD_ID": 1, "ORDERID": "C"}, {"MOD_ID": 1, "ORDERID": "C"}]),
-        rows(tape, [{"as_of_date": d, "orderid": o, "account_name": n, "balance": money(b), "spv": money(s), "pcpddays": p}
+        rows_like(spark, mods, [{"MOD_ID": 1, "ORDERID": "C"}, {"MOD_ID": 1, "ORDERID": "C"}]),
+        rows_like(spark, tape, [{"as_of_date": d, "orderid": o, "account_name": n, "balance": money(b), "spv": money(s), "pcpddays": p}
                     for d, o, n, b, s, p in (
                         (day(2026, 10, 7), "A", "new name", "100.00", "80.00", 3.0), (day(2026, 10, 7), "A", "new name", "100.00", "80.00", 3.0),
                         (day(2026, 10, 6), "A", "old name", "100.00", "90.00", 2.0), (day(2026, 9, 8), "C", "long ago", "0.00", "0.00", 0.0),
