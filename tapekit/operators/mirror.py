@@ -48,7 +48,7 @@ def source_query_scan_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_partitioned_scan_job(spark: SparkSession, root: str) -> DataFrame:
-    """The contract table read in parallel ranges of its creation time."""
+    """The contract table read in parallel (a database source in ranges of its creation time)."""
     return ParquetSource(spark, root).partitioned("contract_source", *CREATION_RANGES)
 
 

@@ -169,7 +169,7 @@ def snapshot_backup_job(spark: SparkSession, root: str, as_of_date: dt.date | st
 
 def contract_table_refresh_job(spark: SparkSession, root: str, table: str = "contract_source_mirror",
                                location: str | None = None) -> DataFrame:
-    """Mirror the contract table, read in creation-time ranges, into the warehouse."""
+    """Mirror the contract table into the warehouse (a database source is read in creation-time ranges)."""
     rows = ParquetSource(spark, root).partitioned("contract_source", *CREATION_RANGES)
     written = refresh_mirror(spark, rows, table, location or f"{work_root(spark)}/tapekit/warehouse/{table}")
     log.info("mirrored %d contract rows into %s", written, table)

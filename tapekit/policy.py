@@ -71,8 +71,3 @@ TAPE_REPORT_COLUMNS: tuple[str, ...] = (
     "soldpool", "soldamt", "original", "balance", "spv", "pcpddays", "empstatus",
     "bankrupttype", "status", "contractversion",
 )
-
-# Sale fields of the tape and their names in the contract system of record.
-SALE_FIELDS: tuple[tuple[str, str], ...] = (
-    ("soldto", "SOLDTO"), ("soldamt", "SOLDAMT"), ("soldpool", "SOLDPOOL"),
-)
