@@ -1,9 +1,9 @@
 """Language identification by nearest centroids of n-gram vectors.
 
 A text becomes a normalised TF-IDF vector of its two- and three-byte n-grams,
-folded into a fixed number of hashed dimensions. Each language has several
-centroids, clustered from labelled texts, so that its registers need not share
-one mean. The centroid with the highest cosine names the language; a text that
+folded into a fixed number of hashed dimensions. The IDF weights count every
+labelled text. Each language has several centroids, clustered from a sample of
+them, so that its registers need not share one mean. The centroid with the highest cosine names the language; a text that
 lies farther from it than nearly all texts it was learned from is marked as rejected.
 
 A text that is missing, empty or without letters is ``und`` with score 0, as is
@@ -88,15 +88,34 @@ def _sample_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                              ["lang", "vector"])
 
 
+def _gram_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of this task each n-gram occurs; the number past the last n-gram counts the texts."""
+    found = np.zeros(DIMENSIONS + 1, np.int64)
+    for batch in batches:
+        for texts in slices(batch.column(0)):
+            found[:-1] += (gram_counts(texts) > 0).sum(axis=0)
+            found[-1] += len(texts)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMENSIONS + 1)), pa.array(found)], ["gram", "texts"])
+
+
+def gram_weights(texts: DataFrame) -> np.ndarray:
+    """The IDF weight of each hashed n-gram over all rows of ``texts`` (one column, ``text``)."""
+    found = np.zeros(DIMENSIONS + 1)
+    sums = map_texts(texts, _gram_texts, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
+    for row in sums.collect():  # one row per dimension
+        found[row["gram"]] = row["texts"]
+    return np.log((1 + found[-1]) / (1 + found[:-1])).astype(np.float32) + np.float32(0.1)
+
+
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> LanguageModel:
-    """Learn centroids from ``text`` and ``lang`` of a bounded sample of ``labelled`` (with ``doc_id``)."""
+    """Learn from ``text`` and ``lang`` of ``labelled`` (with ``doc_id``); only the centroids use a bounded sample."""
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     table = map_texts(sample_rows(known, "doc_id", sample, "lang").select("lang", "text"), _sample_vectors, "lang string, vector binary").toArrow().sort_by("lang")
     names = np.array(table["lang"].to_pylist(), object)
     vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
     if not len(names):
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(0), np.ones(DIMENSIONS, np.float32))
-    idf = np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
+    idf = gram_weights(known.select("text"))
     vectors = _unit(vectors * idf)
     languages, centres, limits = [], [], []
     for name in sorted(set(names)):

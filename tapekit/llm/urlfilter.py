@@ -3,10 +3,12 @@
 The URLs that a rule decides are the labelled ones. Trees learn from their
 lexical features (length, depth, digits, entropy, parameters, labels of the
 host, and how often labelled URLs with the same top-level suffix are blocked)
-and judge the URLs that no rule covers.
+and judge the URLs that no rule covers. The suffix statistics count every
+labelled URL; the trees are fitted on a sample with equally many of each kind,
+weighted back to their true shares.
 
 A missing URL, or one without ``://``, has an empty host and path; no rule fits
-it and the trees judge it. If rules of only one kind, or none, matched, there is nothing
+it and the trees judge it. A page without an id is judged but not learned from. If rules of only one kind, or none, matched, there is nothing
 to learn and the remaining URLs get that kind, or ``allow``.
 """
 
@@ -18,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.functions.joins import materialize
+from tapekit.functions.joins import broadcast_if_small, materialize
 from tapekit.llm.sampling import sample_rows
 from tapekit.sources.dataset import read_table
 
@@ -73,26 +75,30 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], sample: int = SAMPLE_ROW
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     kinds = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.lit(None)
     decided = parts.withColumn("verdict", kinds[F.col("rule")] if rules else F.lit(None).cast("string"))
-    known = sample_rows(decided.where("rule IS NOT NULL"), "page_id", sample)
-    known = materialize(spark, with_lexical_features(known).withColumn(
-        "label", (F.col("verdict") == "block").cast("double")), "labelled-urls")
-    seen = [row["label"] for row in known.select("label").distinct().collect()]
+    labelled = decided.where("rule IS NOT NULL AND page_id IS NOT NULL")
+    suffixes = materialize(spark, labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+        F.count_if(F.col("verdict") == "block").alias("blocked"), F.count(F.lit(1)).alias("urls")), "url-suffixes")
+    blocked, urls = suffixes.agg(F.coalesce(F.sum("blocked"), F.lit(0)), F.coalesce(F.sum("urls"), F.lit(0))).first()
     names = ["page_id", "host", "path", "rule"]
-    if len(seen) < 2:
-        only = "block" if seen == [1.0] else "allow"
+    if blocked in (0, urls):
+        only = "block" if blocked else "allow"
         return decided.select(*names, F.coalesce("verdict", F.lit(only)).alias("verdict"),
                               F.lit(None).cast("double").alias("block_score"))
-    usual = known.agg(F.avg("label")).first()[0]
-    # At most one row per suffix of the bounded sample; a suffix without labels gets the usual share.
-    suffixes = F.broadcast(known.groupBy("suffix").agg(
-        ((F.sum("label") + usual) / (F.count("label") + 1)).alias("blocked_share")))
+    usual = blocked / urls
+    # A suffix without labels gets the usual share.
+    shares, _ = broadcast_if_small(suffixes.select(
+        "suffix", ((F.col("blocked") + usual) / (F.col("urls") + 1)).alias("blocked_share")))
+    known = materialize(spark, with_lexical_features(sample_rows(labelled, "page_id", sample, "verdict")).withColumn(
+        "label", (F.col("verdict") == "block").cast("double")), "labelled-urls")
+    sampled = known.agg(F.avg("label")).first()[0]
+    weight = F.when(F.col("label") == 1, usual / sampled).otherwise((1 - usual) / (1 - sampled))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
     def assembled(urls: DataFrame) -> DataFrame:
-        return vectors.transform(urls.join(suffixes, "suffix", "left").fillna(usual, ["blocked_share"]))
+        return vectors.transform(urls.join(shares, "suffix", "left").fillna(usual, ["blocked_share"]))
 
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, labelCol="label").fit(
-        assembled(known).select("features", "label"))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, labelCol="label", weightCol="weight").fit(
+        assembled(known).select("features", "label", weight.alias("weight")))
     open_urls = assembled(with_lexical_features(decided.where("rule IS NULL")))
     score = vector_to_array("probability")[1]
     judged = trees.transform(open_urls).select(

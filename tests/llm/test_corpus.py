@@ -167,6 +167,14 @@ def test_languages_on_held_out_texts(spark):
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3 and got[903].lang_pred in ("aa", "ee")
 
 
+def test_gram_weights_count_every_text(spark):
+    texts = [prose(i, i % 30, "aa") for i in range(300)] + [None, "", "12 !"]
+    counted = language.gram_counts(next(language.slices(pa.array(texts), max_rows=1000))) > 0
+    want = np.log((1 + len(texts)) / (1 + counted.sum(axis=0))) + 0.1
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    assert np.allclose(language.gram_weights(rows), want, atol=1e-5)
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, prose(i, 20 + i % 60) if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 30).split()),
              int(i % 3 > 0), None if i % 5 == 0 else 100) for i in range(600)]
@@ -280,6 +288,15 @@ def test_urls_follow_the_longest_rule(spark):
     assert urlfilter.judge_urls(pages.where("page_id = 104"), urlfilter.RULES).first().verdict == "allow"
 
 
+def test_rare_blocked_urls_are_learned_from(spark):
+    """One labelled URL in 500 is blocked, all of them long and full of digits; the sample holds 40 of 4,000."""
+    rows = [(i, f"http://a.good/{i % 7}") if i % 500 else (i, f"http://a.bad/{i:09d}{i:09d}/{i:09d}?x={i}&y={i}")
+            for i in range(4_000)] + [(9_000, "http://b.other/3"), (9_001, f"http://b.other/{'0123456789' * 2}/90210?x=1&y=2")]
+    pages = spark.createDataFrame(rows + [(None, "http://a.bad/1")], "page_id long, url string")
+    got = urlfilter.judge_urls(pages, {"good/": "allow", "bad/": "block"}, sample=40).where("page_id >= 9000 OR page_id IS NULL")
+    assert {r.page_id: r.verdict for r in got.collect()} == {9_000: "allow", 9_001: "block", None: "block"}
+
+
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 7])
 def test_archives_round_trip(spark, scratch, chunk_bytes):
     html = {1: None, 2: "", 3: "<p>ä中😀</p>\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n", 4: "WARC/1.1\r\n", 5: "same\r\n\r\n",
