@@ -12,6 +12,8 @@ from tapekit.sources.dataset import read_tables
 
 SALE_CODE, RETURN_CODE = 100, 300
 MONEY_SUM = "decimal(28,2)"
+# Products of one account that one task pairs with all others of that account.
+PAIRED_PRODUCTS = 1_000
 
 
 def vendor_returns(accounts: DataFrame, links: DataFrame, collateral: DataFrame, transactions: DataFrame,
@@ -44,11 +46,13 @@ def vendor_returns(accounts: DataFrame, links: DataFrame, collateral: DataFrame,
     return totals.withColumn("return_rate", F.when(F.col("sales_amount") != 0, rate))
 
 
-def product_affinity(accounts: DataFrame, links: DataFrame, collateral: DataFrame) -> DataFrame:
+def product_affinity(accounts: DataFrame, links: DataFrame, collateral: DataFrame,
+                     paired_products: int = PAIRED_PRODUCTS) -> DataFrame:
     """Products that the same accounts financed, with confidence and lift.
 
     One row per ordered pair held together by an account. Each unordered pair
-    is counted once and mirrored after the counting.
+    is counted once and mirrored after the counting. An account with more than
+    ``paired_products`` products is paired in parts, each with all its products.
     """
     holdings = (links.join(accounts.select("acctrefno"), "acctrefno", "left_semi")
                 .join(collateral.select("collateral_id", F.col("userdef06").alias("product")), "collateral_id")
@@ -57,7 +61,13 @@ def product_affinity(accounts: DataFrame, links: DataFrame, collateral: DataFram
     n_accounts = held.select("acctrefno").distinct().count()
     holders, _ = broadcast_if_small(materialize(
         held.sparkSession, held.groupBy("product").agg(F.count(F.lit(1)).alias("n")), "product-accounts"))
-    pairs = (held.withColumnRenamed("product", "low").join(held.withColumnRenamed("product", "high"), "acctrefno")
+    large, _ = broadcast_if_small(materialize(held.sparkSession, held.groupBy("acctrefno").agg(
+        F.ceil(F.count(F.lit(1)) / paired_products).alias("parts")).where("parts > 1"), "large-accounts"))
+    dealt = held.join(large, "acctrefno", "left").fillna(1, ["parts"])
+    lows = dealt.select("acctrefno", F.col("product").alias("low"), F.pmod(F.xxhash64("product"), "parts").alias("part"))
+    highs = dealt.select("acctrefno", F.col("product").alias("high"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = (lows.join(highs, ["acctrefno", "part"])
              .where("low < high").groupBy("low", "high").agg(F.count(F.lit(1)).alias("accounts_both")))
     both_ways = pairs.select("accounts_both", F.inline(F.array(
         F.struct(F.col("low").alias("product"), F.col("high").alias("other_product")),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.columns import as_date, previous_day
+from tapekit.functions.joins import broadcast_if_small, materialize
 from tapekit.policy import TAPE_REPORT_COLUMNS
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
@@ -149,19 +150,23 @@ def validate_rows(tape: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rules, first failure wins: null_client, null_days, negative_spv, then
     repeat for every copy of a contract-day after the one kept. Repeats are
-    counted per key with a partial aggregate and expanded, so the quarantine
-    needs no window over the whole tape.
+    found on the two key columns alone, and only their rows are shuffled to be
+    de-duplicated; all others are written by the task that read them, so a
+    tape stored by day stays clustered by day.
     """
     reason = (F.when(F.col("contracthostid").isNull(), "null_client")
               .when(F.col("pcpddays").isNull(), "null_days")
               .when(F.col("spv") < 0, "negative_spv"))
-    labelled = tape.withColumn("_reason", reason)
-    failed = labelled.where(F.col("_reason").isNotNull()).select(*KEY, F.col("_reason").alias("reason"))
-    passing = labelled.where(F.col("_reason").isNull()).drop("_reason")
-    repeats = (passing.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-               .select(*KEY, F.explode(F.array_repeat(F.lit("repeat"), (F.col("_n") - 1).cast("int")))
-                       .alias("reason")))
-    return one_copy(passing), failed.unionByName(repeats)
+    failed = tape.select(*KEY, reason.alias("reason")).where("reason IS NOT NULL")
+    passing = tape.where(reason.isNull())
+    repeated = materialize(tape.sparkSession, passing.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"),
+                           "repeated-contract-days")
+    keys, _ = broadcast_if_small(repeated.select(*[F.col(c).alias(f"_{c}") for c in KEY]))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]
+    clean = passing.join(keys, same, "left_anti").unionByName(one_copy(passing.join(keys, same, "left_semi")))
+    repeats = repeated.select(*KEY, F.explode(F.array_repeat(F.lit("repeat"), (F.col("_n") - 1).cast("int")))
+                              .alias("reason"))
+    return clean, failed.unionByName(repeats)
 
 
 # Jobs over a data-set folder -------------------------------------------------

@@ -5,6 +5,7 @@ import pytest
 
 from support import assert_same_rows, duck
 from tapekit.operators import merchandise, performance, reconcile
+from tapekit.sources.dataset import read_tables
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -20,6 +21,11 @@ def test_matches_sql(spark, request, folder, job, sql):
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
+def test_large_accounts_are_paired_in_parts(spark, small):
+    tables = read_tables(spark, small, "loan_accounts", "collateral_links", "loan_collateral")
+    assert_same_rows(merchandise.product_affinity(*tables, paired_products=1), duck(small), merchandise.PRODUCT_AFFINITY_SQL)
+
+
 def test_forecast_follows_the_observed_moves(spark):
     """Half of the current contracts became delinquent, and delinquent ones never moved."""
     days = [("a", 1, 10.0), ("b", 1, 10.0), ("a", 2, 10.0), ("b", 2, 60.0), ("b", 2, 60.0)]
