@@ -169,9 +169,9 @@ def _fit_on(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the labelled documents that are not held out, with their length column if they have one."""
     metadata = tuple(c for c in ("n_chars",) if c in docs.columns)
     known = labels.where(~_held_out()).select(F.col("doc_id").alias("_labelled"), F.col("quality").alias("_quality"))
-    joined = docs.join(known, docs["doc_id"] == known["_labelled"])
-    return fit_quality(joined.select(docs["doc_id"], docs["text"], *[docs[m] for m in metadata], F.col("_quality").alias("quality")),
-                       metadata=metadata)
+    read = docs.select("doc_id", "text", *metadata)
+    joined = read.join(known, read["doc_id"] == known["_labelled"])
+    return fit_quality(joined.select(*read.columns, F.col("_quality").alias("quality")), metadata=metadata)
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:

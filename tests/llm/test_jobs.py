@@ -4,10 +4,13 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tapekit.llm import exact_dedup, language, licenses, quality
+from tapekit.llm import (bitplanes, decontaminate, exact_dedup, hyperminhash, language, licenses, packing, quality,
+                         simhash, urlfilter, vector_codes, warc, whitening)
 
 # Made-up words of two made-up languages.
 WORDS = {"aa": "bala dara fana gala hana jara kala lama".split(), "ee": "bele dere fene gele hene jere kele leme".split()}
@@ -90,3 +93,43 @@ def test_copies_and_licences_match_plain_python(spark, scratch):
         assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
         own = r.labels.split(",") if r.labels else []
         assert own == sorted(set(own)) and {label for _, label in places} <= set(own)
+
+
+# Names that the operations give to columns of their own.
+CLASHING = ("_key _label _chosen _of _n _place _row _group _rank _first _in_group _labelled _quality words index word at "
+            "base own label score suffix host path rule verdict features weight probability blocked_share length piece "
+            "start ids gram texts lang_pred held_out predicted keep_id kept group_size fingerprint component_id n "
+            "payload_digest record_type refers_to chunk item_id seed hash vector code component cluster").split()
+
+
+@pytest.mark.parametrize("job,table", [
+    (bitplanes.token_files_job, "documents"), (decontaminate.decontamination_job, "documents"),
+    (exact_dedup.exact_dedup_job, "documents"), (hyperminhash.overlap_job, "documents"),
+    (language.language_job, "documents"), (licenses.license_job, "documents"), (packing.packing_job, "documents"),
+    (quality.quality_job, "documents"), (simhash.simhash_job, "documents"), (urlfilter.url_filter_job, "pages"),
+    (vector_codes.vector_code_job, "embeddings"), (warc.warc_job, "pages"), (whitening.whitening_job, "embeddings"),
+], ids=lambda v: getattr(v, "__name__", v))
+def test_other_columns_do_not_matter(spark, odd, scratch, job, table):
+    """A table with columns named like an operation's own gives the rows it gives without them."""
+    for name in {table, "labels", "benchmark"}:
+        rows = spark.read.parquet(f"{odd}/{name}.parquet").coalesce(1)
+        rows.write.parquet(f"{scratch}/plain/{name}.parquet")
+        extra = [F.lit(f"other {c}").alias(c) for c in CLASHING if c not in rows.columns]
+        rows.select("*", *extra).write.parquet(f"{scratch}/more/{name}.parquet")
+    plain, more = (job(spark, f"{scratch}/{kind}") for kind in ("plain", "more"))
+    assert plain.columns == more.columns
+    # Sequence numbers may differ where rows repeat an id.
+    compared = [c for c, kind in plain.dtypes if kind not in ("double", "float") and c not in ("sequence_id", "offset")]
+    assert Counter(map(str, plain.select(compared).collect())) == Counter(map(str, more.select(compared).collect()))
+
+
+def test_filters_carry_other_columns_along(spark, odd):
+    """Dropping rows looks at the text alone and returns all columns as they were."""
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    labels, benchmark = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("labels", "benchmark"))
+    more = docs.select("*", *[F.lit(f"other {c}").alias(c) for c in CLASHING if c not in docs.columns])
+    for drop in (exact_dedup.drop_copies, simhash.drop_near_duplicates, lambda d: quality.drop_low_quality(d, labels),
+                 lambda d: decontaminate.drop_contaminated(d, benchmark)):
+        kept = drop(more)
+        assert kept.columns == more.columns
+        assert Counter(r.text for r in kept.select("text").collect()) == Counter(r.text for r in drop(docs).select("text").collect())
