@@ -20,6 +20,7 @@ from tapekit.functions.joins import broadcast_if_small, materialize
 from tapekit.policy import TAPE_REPORT_COLUMNS
 from tapekit.session import new_work_dir
 from tapekit.sources.dataset import read_table
+from tapekit.sources.warehouse import unsorted_partitions
 
 KEY = ("as_of_date", "orderid")
 SALE = ("soldto", "soldpool", "soldamt")
@@ -150,9 +151,10 @@ def validate_rows(tape: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rules, first failure wins: null_client, null_days, negative_spv, then
     repeat for every copy of a contract-day after the one kept. Repeats are
-    found on the two key columns alone, and only their rows are shuffled to be
-    de-duplicated; all others are written by the task that read them, so a
-    tape stored by day stays clustered by day.
+    found on the two key columns alone. Their rows are set aside with a number
+    each, and the lowest number of a contract-day stays, so no task has to
+    compare or hold whole rows. All others are written by the task that read
+    them, so a tape stored by day stays clustered by day.
     """
     reason = (F.when(F.col("contracthostid").isNull(), "null_client")
               .when(F.col("pcpddays").isNull(), "null_days")
@@ -163,7 +165,12 @@ def validate_rows(tape: DataFrame) -> tuple[DataFrame, DataFrame]:
                            "repeated-contract-days")
     keys, _ = broadcast_if_small(repeated.select(*[F.col(c).alias(f"_{c}") for c in KEY]))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]
-    clean = passing.join(keys, same, "left_anti").unionByName(one_copy(passing.join(keys, same, "left_semi")))
+    copies = materialize(tape.sparkSession, passing.join(keys, same, "left_semi")
+                         .withColumn("_copy", F.monotonically_increasing_id()), "repeated-rows")
+    first = materialize(tape.sparkSession, copies.groupBy(*KEY).agg(F.min("_copy").alias("_copy")).select("_copy"),
+                        "kept-copies")
+    kept = copies.join(broadcast_if_small(first)[0], "_copy", "left_semi").drop("_copy")
+    clean = passing.join(keys, same, "left_anti").unionByName(kept)
     repeats = repeated.select(*KEY, F.explode(F.array_repeat(F.lit("repeat"), (F.col("_n") - 1).cast("int")))
                               .alias("reason"))
     return clean, failed.unionByName(repeats)
@@ -202,7 +209,8 @@ def tape_row_validation_job(spark: SparkSession, root: str, work_dir: str | None
     """Write the validated tape and the quarantine; return the quarantine."""
     base = work_dir or new_work_dir(spark, "tape-validation")
     clean, quarantine = validate_rows(read_table(spark, root, "loan_tape"))
-    clean.write.mode("errorifexists").partitionBy("as_of_date").parquet(f"{base}/validated_tape")
+    with unsorted_partitions(spark):
+        clean.write.mode("errorifexists").partitionBy("as_of_date").parquet(f"{base}/validated_tape")
     quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")
 

@@ -27,6 +27,9 @@ from pyspark.sql.types import StructType
 from tapekit.functions.joins import pin
 from tapekit.session import unique_name
 
+# Partitions that a writing task keeps open; each takes a few megabytes of buffers.
+OPEN_PARTITIONS = 32
+
 
 def quote_name(name: str) -> str:
     """A table name that SQL text can hold."""
@@ -47,6 +50,17 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def unsorted_partitions(spark: SparkSession):
+    """Write partitioned tables inside this block without sorting each task's rows.
+
+    To write one partition after the other, Spark sorts all rows of a task,
+    which then takes memory for all of them. Here a task keeps the files of
+    its partitions open instead, and sorts only the rows of partitions beyond
+    :data:`OPEN_PARTITIONS`.
+    """
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS))
+
+
 def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,
                  partition_by: tuple[str, ...] = ()) -> None:
     """Create an external Parquet table unless the catalog already has ``name``.
@@ -68,7 +82,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None
     A dynamic partition overwrite: other partitions stay, and ``df`` may read
     ``table`` itself (the new files are committed after the old are read).
     """
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), unsorted_partitions(spark):
         align_to_table(spark, df, table).write.insertInto(table, overwrite=True)
 
 
@@ -108,7 +122,8 @@ def create_table_from(df: DataFrame, name: str, location: str,
     writer = df.write.format("parquet").option("path", location).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    with unsorted_partitions(df.sparkSession):
+        writer.saveAsTable(name)
 
 
 def attach_table(spark: SparkSession, name: str, location: str, partitioned: bool) -> DataFrame:
@@ -141,7 +156,8 @@ def insert_by_name(spark: SparkSession, df: DataFrame, table: str, overwrite: bo
     With ``overwrite`` and dynamic partition overwrite (the session setting),
     only the partitions present in ``df`` are replaced.
     """
-    align_to_table(spark, df, table).write.insertInto(table, overwrite=overwrite)
+    with unsorted_partitions(spark):
+        align_to_table(spark, df, table).write.insertInto(table, overwrite=overwrite)
 
 
 def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
@@ -171,7 +187,7 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str) -> int:
     align_to_table(spark, observed, table).createOrReplaceTempView(view)
     try:
         # Static mode: every partition goes, not only those the new rows touch.
-        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"), unsorted_partitions(spark):
             spark.sql(f"INSERT OVERWRITE TABLE {quote_name(table)} SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)

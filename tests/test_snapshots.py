@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, duck
 from tapekit.operators import snapshots as sn
+from tapekit.session import unique_name
 from tapekit.sources.dataset import read_table
+from tapekit.sources.warehouse import create_table, insert_by_name, unsorted_partitions
+from test_physical_plans import plan_text
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -36,6 +39,26 @@ def test_validation_partitions_rows(spark, odd):
     assert clean.groupBy("as_of_date", "orderid").count().where(F.col("count") > 1).count() == 0
 
 
+def test_validation_keeps_whole_rows_out_of_memory(spark, scratch):
+    day, text = dt.date(2026, 1, 5), "as_of_date date, orderid string, contracthostid string, pcpddays int, spv double"
+    rows = [(day, "a", "h", 0, 1.0), (day, "b", "h", 0, 1.0), (day, "b", "h", 0, 1.0), (day, "b", "h", 0, 1.0)]
+    clean, quarantine = sn.validate_rows(spark.createDataFrame(rows, text))
+    assert sorted(r.orderid for r in clean.collect()) == ["a", "b"]
+    assert [r.reason for r in quarantine.collect()] == ["repeat", "repeat"]
+    assert "Aggregate" not in plan_text(clean)
+
+
+def test_partitions_are_written_without_sorting_whole_tasks(spark, scratch):
+    table, rows = unique_name("tape"), spark.range(200).selectExpr("id", "id % 40 AS day")
+    create_table(spark, table, rows.schema, f"{scratch}/tape", ("day",))
+    insert = f"EXPLAIN INSERT INTO {table} SELECT id, id % 40 FROM range(200)"
+    assert "Sort" in spark.sql(insert).first()[0]
+    with unsorted_partitions(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    insert_by_name(spark, rows, table)      # more partitions than a task keeps open
+    assert sorted(map(tuple, spark.table(table).collect())) == [(i, i % 40) for i in range(200)]
+
+
 def test_day_diff_on_built_rows(spark):
     d1, d2, d3 = dt.date(2026, 1, 5), dt.date(2026, 1, 6), dt.date(2026, 1, 8)
     rows = [(d1, "a", "X", None, None), (d1, "b", "X", "P", None), (d1, "c", None, None, None),
