@@ -1,6 +1,7 @@
 """Corpus operations on small tables that the tests build, with odd rows among them."""
 
 import base64
+import gc
 import hashlib
 import os
 import random
@@ -430,3 +431,28 @@ def test_encoder_confirms_words_that_share_a_hash(monkeypatch, texts):
     column = pa.array([t or "" for t in texts.values()])
     got = [ids for part in slices(column) for ids in own.encode(part)]
     assert [g.tolist() for g in got] == [ids[:-1].tolist() for ids in encoded(texts, 0).values()]
+
+
+def encode_all(encoder, texts):
+    return [ids.tolist() for part in slices(pa.array(texts)) for ids in encoder.encode(part)]
+
+
+def test_encoder_keeps_no_object_per_word():
+    # Each object that stays slows every later run of the garbage collector. The words are made up.
+    own, words = tokens.Encoder(load_spec()), [f"w{''.join(chr(97 + int(d)) for d in str(i))}" for i in range(20_000)]
+    encode_all(own, ["warm up"])
+    gc.collect()
+    before = len(gc.get_objects())
+    encode_all(own, [" ".join(words)])
+    gc.collect()
+    assert len(gc.get_objects()) - before < 1000
+
+
+def test_encoder_takes_words_of_any_characters():
+    # Made-up words: letters that fold to other scripts, joined marks, control characters and special tokens.
+    words = ["\u023ab", "\u0130stanbul", "\u0181a'll", "e\u0301t", "e\u0301\u00a0x", "na\u00efve,", "x\u0000y", "\u6f22\u5b57",
+             "<|endoftext|>a", "<|", "\u00ad", "\U0001f642a", "Stra\u00dfe's", "12ab!", "\ud7ff", "\u2028", "\u0085z", "don't",
+             "\u0149", "\u01c5"]
+    texts = [" ".join(words), "", " ", *words, " \n".join(reversed(words)), "plain words"]
+    whole = Tokenizer.from_str(load_spec())
+    assert encode_all(tokens.Encoder(load_spec()), texts) == [whole.encode(t, add_special_tokens=False).ids for t in texts]
